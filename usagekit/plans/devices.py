@@ -52,8 +52,12 @@ def profiles_between(profiles: DataFrame, start: dt.date, days: int = 1) -> Data
     """Rows with ctime in [start, start + days): a half-open range on the bare column, pushed to the scan."""
     lo = dt.datetime.combine(start, dt.time())
     hi = lo + dt.timedelta(days=days)
-    return profiles.where((F.col("ctime") >= F.lit(lo).cast("timestamp_ntz"))
-                          & (F.col("ctime") < F.lit(hi).cast("timestamp_ntz")))
+    return profiles.where((F.col("ctime") >= _ntz(lo)) & (F.col("ctime") < _ntz(hi)))
+
+
+def _ntz(value: dt.datetime):
+    """A zone-less timestamp literal (independent of the session time zone)."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
 
 
 def profiles_of_day(spark: SparkSession, tables_dir: str, as_of: dt.date = dt.date(2026, 3, 28),
@@ -74,7 +78,7 @@ def new_device_report(spark: SparkSession, tables_dir: str, run_date: dt.date =
                      .alias("f"))
                 .select("device_id", "f.*"))
     kept = earliest.join(seen, "device_id", "left_anti")
-    return kept.select(*cols, F.lit(run_ts).cast("timestamp_ntz").alias("run_ts"))
+    return kept.select(*cols, _ntz(run_ts).alias("run_ts"))
 
 
 def channel_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,3 +92,11 @@ def device_event_profile_cogroup(spark: SparkSession, tables_dir: str) -> DataFr
     pr = _profiles(spark, tables_dir).select("device_id", "id")
     return cogroup(ev, pr, ["device_id"], "enter_time", "id", ("event_times", "profile_ids"),
                    distinct_right=True)
+
+
+# Reference SQL (DuckDB) for events per device, day and hour code.
+DEVICE_HOUR_COUNTS_SQL = """
+SELECT device_id, CAST(enter_time AS DATE) AS day, 'd' || strftime(enter_time, '%H') AS hour_code,
+       CAST(count(*) AS BIGINT) AS events
+FROM device_events WHERE enter_time IS NOT NULL GROUP BY ALL
+"""

@@ -13,6 +13,12 @@ from usagekit.plans.usage import kept_reports
 from usagekit.schemas import REPORT_ARRAYS, REPORT_SCALARS, report_schema
 from usagekit.sources.tables import read_table
 
+def epoch_millis_utc(ms: str):
+    """Epoch milliseconds as a zone-less UTC wall-clock timestamp (session zone plays no part)."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_add("MILLISECOND", F.col(ms), epoch)
+
+
 QUARANTINE_REASONS = ["null_value", "not_json", "no_time", "bad_time", "no_user"]
 
 
@@ -88,7 +94,7 @@ def report_event_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.select(*POSITION, F.col("pos").cast("int").alias("pos"),
                        F.col("appKey").alias("app_key"), F.col("e.eventId").alias("event_id"),
                        F.col("e.time").alias("event_ms"),
-                       F.timestamp_millis("e.time").cast("timestamp_ntz").alias("event_time"))
+                       epoch_millis_utc("e.time").alias("event_time"))
 
 
 def _timed(spark: SparkSession, tables_dir: str, strings: list[str] | None = None) -> DataFrame:
@@ -236,3 +242,17 @@ def page_view_durations_with_app(spark: SparkSession, tables_dir: str) -> DataFr
         .where("app_key IS NOT NULL AND duration_ms IS NOT NULL")
 
 
+
+
+# Reference SQL (DuckDB) for the report count per hour.
+REPORTS_PER_HOUR_SQL = """
+WITH rec AS (
+  SELECT topic_partition, msg_offset, value FROM report_messages
+  QUALIFY row_number() OVER (PARTITION BY topic_partition, msg_offset ORDER BY value) = 1
+), t AS (
+  SELECT try_strptime(json_extract_string(value, '$.reportTime'), '%Y-%m-%d %H:%M:%S') AS ts FROM rec
+  WHERE json_valid(value) AND json_type(CASE WHEN json_valid(value) THEN value END) = 'OBJECT'
+)
+SELECT date_trunc('hour', ts) AS hour_start, CAST(count(*) AS BIGINT) AS reports FROM t
+WHERE ts IS NOT NULL GROUP BY ALL
+"""

@@ -108,3 +108,14 @@ def metrics_to_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
         "app_channel", "bucket", "value")
     key = F.concat_ws("#", metric_row_key(metrics), F.col("bucket"))
     return to_messages(payload.withColumn("_key", key), "_key", [c for c in payload.columns])
+
+
+# Reference SQL (DuckDB) for the store jobs.
+METRIC_CELLS_LATEST_SQL = """
+SELECT row_key, family, qualifier, version, value FROM metric_cells
+QUALIFY row_number() OVER (PARTITION BY row_key, family, qualifier ORDER BY version DESC) = 1
+"""
+
+DISTINCT_ROW_KEYS_SQL = """
+SELECT row_key, CAST(count(*) AS BIGINT) AS cells FROM metric_cells GROUP BY row_key
+"""

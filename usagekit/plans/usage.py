@@ -268,3 +268,105 @@ def daily_metric_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum(F.when(F.col("metric") == "new_user", F.col("value")).otherwise(0)).alias("new_users"),
         F.sum(F.when(F.col("metric") == "start_times", F.col("value")).otherwise(0)).alias("starts"))
     return wide.select(*keys, *[F.col(c).cast("bigint") for c in ("active_users", "new_users", "starts")])
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# The same definitions as plain SQL over the landed tables, used by the tests
+# as an independent statement of what the jobs compute.
+
+KEPT_REPORTS_SQL = """
+WITH rec AS (
+  SELECT topic_partition, msg_offset, arrival_ts, value FROM report_messages
+  QUALIFY row_number() OVER (PARTITION BY topic_partition, msg_offset ORDER BY value) = 1
+), obj AS (
+  SELECT * FROM rec
+  WHERE json_valid(value) AND json_type(CASE WHEN json_valid(value) THEN value END) = 'OBJECT'
+), fields AS (
+  SELECT topic_partition, msg_offset, arrival_ts, value,
+    try_strptime(json_extract_string(value, '$.reportTime'), '%Y-%m-%d %H:%M:%S') AS report_time,
+    json_extract_string(value, '$.appKey') AS app_key,
+    json_extract_string(value, '$.pkgId') AS pkg_id,
+    json_extract_string(value, '$.clientIdMd5') AS client_id_md5,
+    json_extract_string(value, '$.appVersion') AS v,
+    json_extract_string(value, '$.appChannel') AS c
+  FROM obj
+), kept AS (
+  SELECT topic_partition, msg_offset, arrival_ts, value, report_time, app_key, pkg_id, client_id_md5,
+    CASE WHEN v IS NULL OR v IN ('', 'null') THEN 'null' ELSE v END AS app_version,
+    CASE WHEN c IS NULL OR c IN ('', 'null') THEN 'null' ELSE c END AS app_channel,
+    CAST(report_time AS DATE) AS day, strftime(report_time, '%H') AS hour
+  FROM fields
+  WHERE report_time IS NOT NULL AND CAST(report_time AS DATE) = CAST(arrival_ts AS DATE)
+    AND app_key IS NOT NULL AND pkg_id IS NOT NULL AND client_id_md5 IS NOT NULL
+), hour_first AS (
+  SELECT * FROM kept QUALIFY row_number() OVER (
+    PARTITION BY app_key, pkg_id, client_id_md5, day, hour ORDER BY report_time, msg_offset, topic_partition) = 1
+), day_first AS (
+  SELECT * FROM kept QUALIFY row_number() OVER (
+    PARTITION BY app_key, pkg_id, client_id_md5, day ORDER BY report_time, msg_offset, topic_partition) = 1
+), user_first AS (
+  SELECT * FROM kept QUALIFY row_number() OVER (
+    PARTITION BY app_key, pkg_id, client_id_md5 ORDER BY report_time, msg_offset, topic_partition) = 1
+), fresh AS (
+  SELECT u.* FROM user_first u ANTI JOIN user_registry r
+    ON u.app_key = r.app_key AND u.pkg_id = r.pkg_id AND u.client_id_md5 = r.client_id_md5
+), new_hourly AS (
+  SELECT app_key, day, pkg_id, app_version, app_channel, hour AS bucket, count(*) AS users
+  FROM fresh GROUP BY ALL
+), start_rows AS (
+  SELECT app_key, day, pkg_id, app_version, app_channel,
+    try_strptime(unnest(json_extract_string(value, '$.starts[*].time')), '%Y-%m-%d %H:%M:%S') AS st
+  FROM kept
+), start_hourly AS (
+  SELECT app_key, day, pkg_id, app_version, app_channel, strftime(st, '%H') AS bucket, count(*) AS starts
+  FROM start_rows WHERE CAST(st AS DATE) = day GROUP BY ALL
+)
+"""
+
+HOURLY_ACTIVE_USERS_SQL = KEPT_REPORTS_SQL + """
+SELECT app_key, day, pkg_id, app_version, app_channel, hour, CAST(count(*) AS BIGINT) AS users
+FROM hour_first GROUP BY ALL
+"""
+
+DAILY_ACTIVE_USERS_SQL = KEPT_REPORTS_SQL + """
+SELECT app_key, day, pkg_id, app_version, app_channel, CAST(count(*) AS BIGINT) AS users
+FROM day_first GROUP BY ALL
+"""
+
+FIRST_ACTIVE_HOUR_SQL = KEPT_REPORTS_SQL + """
+SELECT app_key, day, pkg_id, app_version, app_channel, hour, CAST(count(*) AS BIGINT) AS users
+FROM day_first GROUP BY ALL
+"""
+
+NEW_USERS_SQL = KEPT_REPORTS_SQL + """
+SELECT app_key, day, pkg_id, app_version, app_channel, bucket, CAST(users AS BIGINT) AS users FROM new_hourly
+UNION ALL
+SELECT app_key, day, pkg_id, app_version, app_channel, 'all', CAST(sum(users) AS BIGINT) FROM new_hourly GROUP BY ALL
+"""
+
+APP_STARTS_SQL = KEPT_REPORTS_SQL + """
+SELECT app_key, day, pkg_id, app_version, app_channel, bucket, CAST(starts AS BIGINT) AS starts FROM start_hourly
+UNION ALL
+SELECT app_key, day, pkg_id, app_version, app_channel, 'all', CAST(sum(starts) AS BIGINT) FROM start_hourly GROUP BY ALL
+"""
+
+REPORT_DAILY_METRICS_SQL = KEPT_REPORTS_SQL + """
+SELECT app_key, 'active_user' AS metric, day, pkg_id, app_version, app_channel, hour AS bucket,
+       CAST(count(*) AS BIGINT) AS value FROM hour_first GROUP BY ALL
+UNION ALL
+SELECT app_key, 'active_user', day, pkg_id, app_version, app_channel, 'all', CAST(count(*) AS BIGINT)
+FROM day_first GROUP BY ALL
+UNION ALL
+SELECT app_key, 'active_user_uniq', day, pkg_id, app_version, app_channel, hour, CAST(count(*) AS BIGINT)
+FROM day_first GROUP BY ALL
+UNION ALL
+SELECT app_key, 'new_user', day, pkg_id, app_version, app_channel, bucket, CAST(users AS BIGINT) FROM new_hourly
+UNION ALL
+SELECT app_key, 'new_user', day, pkg_id, app_version, app_channel, 'all', CAST(sum(users) AS BIGINT)
+FROM new_hourly GROUP BY ALL
+UNION ALL
+SELECT app_key, 'start_times', day, pkg_id, app_version, app_channel, bucket, CAST(starts AS BIGINT) FROM start_hourly
+UNION ALL
+SELECT app_key, 'start_times', day, pkg_id, app_version, app_channel, 'all', CAST(sum(starts) AS BIGINT)
+FROM start_hourly GROUP BY ALL
+"""
