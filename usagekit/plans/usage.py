@@ -125,36 +125,53 @@ def new_user_counts(users: DataFrame, registry: DataFrame) -> DataFrame:
 
 def start_counts(kept_with_starts: DataFrame) -> DataFrame:
     """Launches listed in ``starts`` dated on the report's day, by launch hour and 'all'."""
-    starts = (kept_with_starts
-              .select(*DIMS, "day", F.explode("starts").alias("s"))
-              .select(*DIMS, "day", parse_time(F.col("s.time")).alias("start_time"))
-              .where(F.to_date("start_time") == F.col("day")))
-    hourly = (starts.groupBy(*DIMS, "day", F.date_format("start_time", "HH").alias("bucket"))
-              .agg(F.count(F.lit(1)).alias("starts")))
-    return _with_all_bucket(hourly, "starts")
+    return _with_all_bucket(start_hourly(kept_with_starts), "starts")
 
 
-def _metric_rows(df: DataFrame, metric: str, value: str, bucket: str | Column) -> DataFrame:
+def metric_rows(df: DataFrame, metric: str, value: str, bucket: str | Column) -> DataFrame:
     b = F.col(bucket) if isinstance(bucket, str) else bucket
     return df.select("app_key", F.lit(metric).alias("metric"), "day", "pkg_id", "app_version",
                      "app_channel", b.alias("bucket"), F.col(value).cast("bigint").alias("value"))
 
 
+def start_hourly(kept_with_starts: DataFrame) -> DataFrame:
+    """Launch counts per dims, day and launch hour (no 'all' bucket yet)."""
+    starts = (kept_with_starts
+              .select(*DIMS, "day", F.explode("starts").alias("s"))
+              .select(*DIMS, "day", parse_time(F.col("s.time")).alias("start_time"))
+              .where(F.to_date("start_time") == F.col("day")))
+    return (starts.groupBy(*DIMS, "day", F.date_format("start_time", "HH").alias("bucket"))
+            .agg(F.count(F.lit(1)).alias("starts")))
+
+
 def daily_metrics(kept: DataFrame, kept_starts: DataFrame, registry: DataFrame) -> DataFrame:
     """All metric rows: active_user (HH, all), active_user_uniq (HH), new_user and start_times (HH, all).
 
     ``kept`` feeds user attribution (copies allowed); ``kept_starts`` is the
     distinct kept reports carrying the ``starts`` array (see :func:`kept_reports`).
     """
-    hours = hour_firsts(kept)
+    return metrics_from_parts(hour_firsts(kept), start_hourly(kept_starts), registry, partial=False)
+
+
+def metrics_from_parts(hours: DataFrame, starts_hourly: DataFrame, registry: DataFrame,
+                       partial: bool = True) -> DataFrame:
+    """Metric rows from hourly firsts and hourly launch counts.
+
+    With ``partial`` the inputs may hold partial results (e.g. one set per
+    micro-batch): hourly firsts are re-reduced by minimum and launch counts by
+    sum, so the result does not depend on how the reports were split.
+    """
+    if partial:
+        hours = hour_firsts(hours)
+        starts_hourly = starts_hourly.groupBy(*DIMS, "day", "bucket").agg(F.sum("starts").alias("starts"))
     days = day_firsts(hours)
     users = user_firsts(days)
     parts = [
-        _metric_rows(hourly_active(hours), "active_user", "users", "hour"),
-        _metric_rows(daily_active(days), "active_user", "users", F.lit(ALL_BUCKET)),
-        _metric_rows(first_hour_active(days), "active_user_uniq", "users", "hour"),
-        _metric_rows(new_user_counts(users, registry), "new_user", "users", "bucket"),
-        _metric_rows(start_counts(kept_starts), "start_times", "starts", "bucket"),
+        metric_rows(hourly_active(hours), "active_user", "users", "hour"),
+        metric_rows(daily_active(days), "active_user", "users", F.lit(ALL_BUCKET)),
+        metric_rows(first_hour_active(days), "active_user_uniq", "users", "hour"),
+        metric_rows(new_user_counts(users, registry), "new_user", "users", "bucket"),
+        metric_rows(_with_all_bucket(starts_hourly, "starts"), "start_times", "starts", "bucket"),
     ]
     out = parts[0]
     for p in parts[1:]:
