@@ -51,11 +51,11 @@ def balance_classes(df: DataFrame, label: str = "label", factor: int = 5) -> Dat
     """
     counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy()
-    counts = counts.select(label, "_n", F.max("_n").over(w).alias("_M"), F.min("_n").over(w).alias("_m"))
-    counts = counts.withColumn("_top", F.when(F.col("_n") == F.col("_M"), F.col(label)))
+    counts = counts.select(label, "_n", F.max("_n").over(w).alias("_big"), F.min("_n").over(w).alias("_small"))
+    counts = counts.withColumn("_top", F.when(F.col("_n") == F.col("_big"), F.col(label)))
     counts = counts.withColumn("_maj", F.max("_top").over(w))
     reps = counts.select(label, F.when(F.col(label) == F.col("_maj"), F.lit(factor))
-                         .otherwise(F.floor(F.lit(factor) * F.col("_M") / F.col("_m"))).cast("int").alias("_k"))
+                         .otherwise(F.floor(F.lit(factor) * F.col("_big") / F.col("_small"))).cast("int").alias("_k"))
     joined = df.join(F.broadcast(reps), label)
     return joined.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_k")))).drop("_k")
 

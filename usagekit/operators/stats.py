@@ -58,10 +58,10 @@ def chi_square_fit(df: DataFrame, category: str | Column, weight: str | Column |
     sum((O - E)^2 / E) with E = n / k equals k * sum(O^2) / n - n.
     """
     w = F.lit(1) if weight is None else (F.col(weight) if isinstance(weight, str) else weight)
-    counts = df.groupBy(category).agg(F.sum(w).cast("double").alias("o"))
-    one = counts.agg(F.count(F.lit(1)).alias("k"), F.sum("o").alias("n"), F.sum(F.col("o") ** 2).alias("s2"))
-    stat = F.col("k") * F.col("s2") / F.col("n") - F.col("n")
-    out = one.select(stat.alias("statistic"), (F.col("k") - 1).cast("int").alias("df"))
+    counts = df.groupBy(category).agg(F.sum(w).cast("double").alias("_o"))
+    one = counts.agg(F.count(F.lit(1)).alias("_k"), F.sum("_o").alias("_n"), F.sum(F.col("_o") ** 2).alias("_s2"))
+    stat = F.col("_k") * F.col("_s2") / F.col("_n") - F.col("_n")
+    out = one.select(stat.alias("statistic"), (F.col("_k") - 1).cast("int").alias("df"))
     return out.select("statistic", "df", chi2_p_value(F.col("statistic"), F.col("df")).alias("p_value"))
 
 
@@ -73,17 +73,17 @@ def chi_square_independence(df: DataFrame, a: str, b: str, group: list[str] | No
     ``group`` runs one test per group (e.g. per feature of a long table).
     """
     g = group or []
-    cells = df.groupBy(*g, a, b).agg(F.count(F.lit(1)).cast("double").alias("o"))
-    rows = cells.groupBy(*g, a).agg(F.sum("o").alias("r"))
-    cols = cells.groupBy(*g, b).agg(F.sum("o").alias("c"))
+    cells = df.groupBy(*g, a, b).agg(F.count(F.lit(1)).cast("double").alias("_o"))
+    rows = cells.groupBy(*g, a).agg(F.sum("_o").alias("_rt"))
+    cols = cells.groupBy(*g, b).agg(F.sum("_o").alias("_ct"))
     joined = cells.join(rows, [*g, a]).join(cols, [*g, b])
     parts = joined.groupBy(*g).agg(
-        F.sum(F.col("o") * F.col("o") / (F.col("r") * F.col("c"))).alias("q"),
-        F.sum("o").alias("n"),
-        F.count_distinct(a).alias("ka"), F.count_distinct(b).alias("kb"))
-    stat = F.col("n") * F.col("q") - F.col("n")
+        F.sum(F.col("_o") * F.col("_o") / (F.col("_rt") * F.col("_ct"))).alias("_q"),
+        F.sum("_o").alias("_n"),
+        F.count_distinct(a).alias("_ka"), F.count_distinct(b).alias("_kb"))
+    stat = F.col("_n") * F.col("_q") - F.col("_n")
     out = parts.select(*g, stat.alias("statistic"),
-                       ((F.col("ka") - 1) * (F.col("kb") - 1)).cast("int").alias("df"))
+                       ((F.col("_ka") - 1) * (F.col("_kb") - 1)).cast("int").alias("df"))
     return out.select(*g, "statistic", "df", chi2_p_value(F.col("statistic"), F.col("df")).alias("p_value"))
 
 
