@@ -52,7 +52,7 @@ def attribution(spark):
     registry = spark.createDataFrame([], "row_key STRING, app_key STRING, pkg_id STRING, client_id_md5 STRING, "
                                          "client_id STRING, reg_date DATE, app_version STRING, app_channel STRING")
     kept = usage.kept_reports(raw, arrays=["starts"])
-    return usage.daily_metrics(kept, kept, registry)
+    return usage.daily_metrics(kept, registry)
 
 
 def test_attribution_case(attribution):

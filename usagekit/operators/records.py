@@ -41,7 +41,10 @@ def parse_records(df: DataFrame, schema: T.StructType, value: str = "value",
     """
     keep = POSITION if keep is None else keep
     fields = [f.name for f in schema.fields if f.name != CORRUPT]
-    parsed = df.select(*keep, decode_json(value, schema).alias("_p"))
+    # The decode sits in a one-element generator: filters on decoded fields
+    # stay above it instead of being pushed below with the decode inlined
+    # into every predicate, so each payload is parsed exactly once.
+    parsed = df.select(*keep, F.explode(F.array(decode_json(value, schema))).alias("_p"))
     return parsed.select(*keep, *[F.col("_p")[f].alias(f) for f in fields],
                          is_object("_p").alias("is_object"))
 

@@ -136,21 +136,25 @@ def metric_rows(df: DataFrame, metric: str, value: str, bucket: str | Column) ->
 
 def start_hourly(kept_with_starts: DataFrame) -> DataFrame:
     """Launch counts per dims, day and launch hour (no 'all' bucket yet)."""
+    # explode_outer adds no inferred filter on ``starts``, so this branch reads
+    # the same deduplicated decode as the user branches (one shared exchange).
     starts = (kept_with_starts
-              .select(*DIMS, "day", F.explode("starts").alias("s"))
+              .select(*DIMS, "day", F.explode_outer("starts").alias("s"))
               .select(*DIMS, "day", parse_time(F.col("s.time")).alias("start_time"))
               .where(F.to_date("start_time") == F.col("day")))
     return (starts.groupBy(*DIMS, "day", F.date_format("start_time", "HH").alias("bucket"))
             .agg(F.count(F.lit(1)).alias("starts")))
 
 
-def daily_metrics(kept: DataFrame, kept_starts: DataFrame, registry: DataFrame) -> DataFrame:
+def daily_metrics(kept: DataFrame, registry: DataFrame) -> DataFrame:
     """All metric rows: active_user (HH, all), active_user_uniq (HH), new_user and start_times (HH, all).
 
-    ``kept`` feeds user attribution (copies allowed); ``kept_starts`` is the
-    distinct kept reports carrying the ``starts`` array (see :func:`kept_reports`).
+    ``kept`` is the distinct kept reports carrying the ``starts`` array (see
+    :func:`kept_reports`). Every metric branches off that one deduplicated
+    decode, so the branches share its shuffle (AQE reuses the exchange) and
+    the raw topic is scanned and decoded once.
     """
-    return metrics_from_parts(hour_firsts(kept), start_hourly(kept_starts), registry, partial=False)
+    return metrics_from_parts(hour_firsts(kept), start_hourly(kept), registry, partial=False)
 
 
 def metrics_from_parts(hours: DataFrame, starts_hourly: DataFrame, registry: DataFrame,
@@ -166,10 +170,13 @@ def metrics_from_parts(hours: DataFrame, starts_hourly: DataFrame, registry: Dat
         starts_hourly = starts_hourly.groupBy(*DIMS, "day", "bucket").agg(F.sum("starts").alias("starts"))
     days = day_firsts(hours)
     users = user_firsts(days)
+    uniq = first_hour_active(days)
+    # Each user-day has exactly one first hour, so the day's users are the sum over its first hours.
+    daily = uniq.groupBy(*DIMS, "day").agg(F.sum("users").alias("users"))
     parts = [
         metric_rows(hourly_active(hours), "active_user", "users", "hour"),
-        metric_rows(daily_active(days), "active_user", "users", F.lit(ALL_BUCKET)),
-        metric_rows(first_hour_active(days), "active_user_uniq", "users", "hour"),
+        metric_rows(daily, "active_user", "users", F.lit(ALL_BUCKET)),
+        metric_rows(uniq, "active_user_uniq", "users", "hour"),
         metric_rows(new_user_counts(users, registry), "new_user", "users", "bucket"),
         metric_rows(_with_all_bucket(starts_hourly, "starts"), "start_times", "starts", "bucket"),
     ]
@@ -218,8 +225,7 @@ def report_daily_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flagship: every daily usage counter per app, package, version and channel."""
     raw = read_table(spark, tables_dir, "report_messages")
     registry = read_table(spark, tables_dir, "user_registry")
-    return daily_metrics(kept_reports(raw, distinct=False),
-                         kept_reports(raw, arrays=["starts"]), registry).select(*METRIC_COLUMNS)
+    return daily_metrics(kept_reports(raw, arrays=["starts"]), registry).select(*METRIC_COLUMNS)
 
 
 def hourly_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
