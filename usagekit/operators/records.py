@@ -31,6 +31,22 @@ def is_object(parsed: str | Column) -> Column:
     return p.isNotNull() & p[CORRUPT].isNull()
 
 
+def spread_for_decode(df: DataFrame) -> DataFrame:
+    """Spread a batch input over all cores when its scan has fewer splits than cores.
+
+    JSON decoding is the costly step; an input with a few large splits (for
+    example one file with one row group) would decode in a few tasks. A large
+    input already has many more splits than cores and is left as it is, so
+    no data is shuffled on a cluster.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def parse_records(df: DataFrame, schema: T.StructType, value: str = "value",
                   keep: list[str] | None = None) -> DataFrame:
     """Decode ``value`` into top-level columns plus ``is_object``.
@@ -44,7 +60,7 @@ def parse_records(df: DataFrame, schema: T.StructType, value: str = "value",
     # The decode sits in a one-element generator: filters on decoded fields
     # stay above it instead of being pushed below with the decode inlined
     # into every predicate, so each payload is parsed exactly once.
-    parsed = df.select(*keep, F.explode(F.array(decode_json(value, schema))).alias("_p"))
+    parsed = spread_for_decode(df).select(*keep, F.explode(F.array(decode_json(value, schema))).alias("_p"))
     return parsed.select(*keep, *[F.col("_p")[f].alias(f) for f in fields],
                          is_object("_p").alias("is_object"))
 

@@ -35,21 +35,21 @@ def correlation(df: DataFrame, x: Column, y: Column) -> DataFrame:
 
 
 def correlation_matrix(df: DataFrame, columns: dict[int | str, Column]) -> DataFrame:
-    """Pearson correlation of every ordered pair in one aggregation pass."""
+    """Pearson correlation of every ordered pair of columns.
+
+    The covariance is accumulated by a distributed tree aggregation
+    (``pyspark.ml.stat.Correlation``); only the k x k matrix, bounded by the
+    number of columns, reaches the driver.
+    """
+    from pyspark.ml.functions import array_to_vector
+    from pyspark.ml.stat import Correlation
+
     names = list(columns)
-    aggs = [F.corr(columns[names[i]], columns[names[j]]).alias(f"c{i}_{j}")
-            for i in range(len(names)) for j in range(i + 1, len(names))]
-    wide = df.agg(*aggs)
-    rows = []
-    for i, a in enumerate(names):
-        for j, b in enumerate(names):
-            if i == j:
-                val = F.lit(1.0)
-            else:
-                lo, hi = min(i, j), max(i, j)
-                val = F.col(f"c{lo}_{hi}")
-            rows.append(F.struct(F.lit(a).alias("i"), F.lit(b).alias("j"), val.alias("pearson")))
-    return wide.select(F.inline(F.array(*rows)))
+    vecs = df.select(array_to_vector(F.array(*[c.cast("double") for c in columns.values()])).alias("_v"))
+    matrix = Correlation.corr(vecs, "_v").first()[0].toArray()
+    rows = [(a, b, float(matrix[i][j])) for i, a in enumerate(names) for j, b in enumerate(names)]
+    key = "INT" if all(isinstance(n, int) for n in names) else "STRING"
+    return df.sparkSession.createDataFrame(rows, f"i {key}, j {key}, pearson DOUBLE")
 
 
 def chi_square_fit(df: DataFrame, category: str | Column, weight: str | Column | None = None) -> DataFrame:

@@ -219,11 +219,11 @@ def flag_known_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """HyperLogLog++ estimate of distinct users per app and day (2% relative deviation)."""
+    """HyperLogLog++ estimate of distinct users per app and day (1% relative standard deviation)."""
     kept = kept_reports(_reports(spark, tables_dir), distinct=False)
     user = F.concat_ws("\u0001", "app_key", "pkg_id", "client_id_md5")
     return kept.groupBy("app_key", "day").agg(
-        F.approx_count_distinct(user, 0.02).cast("double").alias("users_estimate"))
+        F.approx_count_distinct(user, 0.01).cast("double").alias("users_estimate"))
 
 
 def approx_page_view_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
