@@ -100,3 +100,24 @@ SELECT device_id, CAST(enter_time AS DATE) AS day, 'd' || strftime(enter_time, '
        CAST(count(*) AS BIGINT) AS events
 FROM device_events WHERE enter_time IS NOT NULL GROUP BY ALL
 """
+
+# Reference SQL (DuckDB): earliest profile per device, minus devices seen on the baseline day.
+NEW_DEVICE_REPORT_SQL = """
+WITH first AS (
+  SELECT * FROM device_profiles
+  QUALIFY row_number() OVER (PARTITION BY device_id ORDER BY ctime, id) = 1
+), seen AS (
+  SELECT DISTINCT device_id FROM device_profiles
+  WHERE ctime >= TIMESTAMP '2026-03-22 00:00:00' AND ctime < TIMESTAMP '2026-03-23 00:00:00'
+)
+SELECT device_id, id, device_type, app_key, app_version, app_channel, city, user_id, ctime,
+       TIMESTAMP '2026-03-28 02:00:00' AS run_ts
+FROM first WHERE device_id NOT IN (SELECT device_id FROM seen)
+"""
+
+# Reference SQL (DuckDB): distinct devices per app and channel.
+CHANNEL_DEVICES_SQL = """
+SELECT app_key, app_channel, list_sort(list(DISTINCT device_id)) AS devices,
+       CAST(count(DISTINCT device_id) AS BIGINT) AS n
+FROM device_events GROUP BY app_key, app_channel
+"""

@@ -36,3 +36,19 @@ def blacklist_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_blacklist(requests: DataFrame, path: str) -> None:
     """Tab-separated lines: label, ip, phone, channel, code type, date."""
     write_text(requests, path, BLACKLIST_COLUMNS, sep="\t")
+
+# Reference SQL (DuckDB): blacklist requests following the marker in the log text.
+BLACKLIST_EXTRACT_SQL = """
+WITH o AS (
+  SELECT line_no, json_extract_string(line, '$.log') AS log FROM service_logs
+  WHERE json_valid(line) AND json_type(CASE WHEN json_valid(line) THEN line END) = 'OBJECT'
+), r AS (
+  SELECT line_no, log,
+    regexp_replace(substr(log, strpos(log, ': 黑名单请求:') + length(': 黑名单请求:')), '^\\s+|\\s+$', '', 'g') AS req
+  FROM o WHERE strpos(log, ': 黑名单请求:') > 0
+)
+SELECT line_no, '黑名单请求' AS label, json_extract_string(req, '$.ipAddr') AS ip_addr,
+       json_extract_string(req, '$.cphone') AS cphone, json_extract_string(req, '$.channelType') AS channel_type,
+       json_extract_string(req, '$.yzmType') AS yzm_type, substr(log, 1, 10) AS enter_date
+FROM r WHERE json_valid(req) AND json_type(CASE WHEN json_valid(req) THEN req END) = 'OBJECT'
+"""

@@ -256,3 +256,84 @@ WITH rec AS (
 SELECT date_trunc('hour', ts) AS hour_start, CAST(count(*) AS BIGINT) AS reports FROM t
 WHERE ts IS NOT NULL GROUP BY ALL
 """
+
+# Reference SQL (DuckDB): every distinct record with its first rejection reason.
+REPORT_QUARANTINE_SQL = """
+WITH rec AS (
+  SELECT topic_partition, msg_offset, value FROM report_messages
+  QUALIFY row_number() OVER (PARTITION BY topic_partition, msg_offset ORDER BY value) = 1
+), j AS (
+  SELECT *, json_valid(value) AND json_type(CASE WHEN json_valid(value) THEN value END) = 'OBJECT' AS obj
+  FROM rec
+)
+SELECT topic_partition, msg_offset, value,
+  CASE WHEN value IS NULL THEN 'null_value'
+       WHEN NOT obj THEN 'not_json'
+       WHEN json_extract_string(CASE WHEN obj THEN value END, '$.reportTime') IS NULL THEN 'no_time'
+       WHEN try_strptime(json_extract_string(CASE WHEN obj THEN value END, '$.reportTime'),
+                         '%Y-%m-%d %H:%M:%S') IS NULL THEN 'bad_time'
+       WHEN json_extract_string(CASE WHEN obj THEN value END, '$.appKey') IS NULL
+         OR json_extract_string(CASE WHEN obj THEN value END, '$.pkgId') IS NULL
+         OR json_extract_string(CASE WHEN obj THEN value END, '$.clientIdMd5') IS NULL THEN 'no_user'
+  END AS reason
+FROM j
+"""
+
+# Reference SQL (DuckDB): distinct clients per day and hour, d00..d23.
+HOURLY_CLIENT_MATRIX_SQL = """
+WITH rec AS (
+  SELECT value FROM report_messages
+  WHERE json_valid(value) AND json_type(CASE WHEN json_valid(value) THEN value END) = 'OBJECT'
+), t AS (
+  SELECT try_strptime(json_extract_string(value, '$.reportTime'), '%Y-%m-%d %H:%M:%S') AS ts,
+         json_extract_string(value, '$.clientId') AS c FROM rec
+), p AS (
+  SELECT DISTINCT CAST(ts AS DATE) AS day, CAST(hour(ts) AS INTEGER) AS h, c FROM t
+  WHERE ts IS NOT NULL AND c IS NOT NULL
+)
+SELECT day, """ + ", ".join(f"CAST(count(*) FILTER (WHERE h = {h}) AS BIGINT) AS d{h:02d}" for h in range(24)) + """
+FROM p GROUP BY day
+"""
+
+# Reference SQL (DuckDB): registered and reporting users side by side.
+REGISTRY_ACTIVITY_FULL_JOIN_SQL = """
+WITH rec AS (
+  SELECT value FROM report_messages
+  QUALIFY row_number() OVER (PARTITION BY topic_partition, msg_offset ORDER BY value) = 1
+), u AS (
+  SELECT json_extract_string(value, '$.appKey') AS app_key, json_extract_string(value, '$.pkgId') AS pkg_id,
+         json_extract_string(value, '$.clientIdMd5') AS client_id_md5
+  FROM rec WHERE json_valid(value) AND json_type(CASE WHEN json_valid(value) THEN value END) = 'OBJECT'
+), c AS (
+  SELECT app_key, pkg_id, client_id_md5, count(*) AS reports FROM u
+  WHERE app_key IS NOT NULL AND pkg_id IS NOT NULL AND client_id_md5 IS NOT NULL GROUP BY ALL
+)
+SELECT coalesce(r.app_key, c.app_key) AS app_key, coalesce(r.pkg_id, c.pkg_id) AS pkg_id,
+       coalesce(r.client_id_md5, c.client_id_md5) AS client_id_md5, r.reg_date,
+       CAST(coalesce(c.reports, 0) AS BIGINT) AS reports
+FROM user_registry r FULL JOIN c
+  ON r.app_key = c.app_key AND r.pkg_id = c.pkg_id AND r.client_id_md5 = c.client_id_md5
+"""
+
+# Reference SQL (DuckDB): one row per page visit with durations and order flags.
+PAGE_VIEW_DURATIONS_SQL = """
+WITH rec AS (
+  SELECT topic_partition, msg_offset, value FROM report_messages
+  WHERE json_valid(value) AND json_type(CASE WHEN json_valid(value) THEN value END) = 'OBJECT'
+  QUALIFY row_number() OVER (PARTITION BY topic_partition, msg_offset ORDER BY value) = 1
+), h AS (
+  SELECT topic_partition, msg_offset, unnest(range(CAST(json_array_length(value, '$.histories') AS BIGINT))) AS pos, value
+  FROM rec
+), v AS (
+  SELECT topic_partition, msg_offset, CAST(pos AS INTEGER) AS pos,
+    json_extract_string(value, '$.histories[' || pos || '].page') AS page,
+    TRY_CAST(json_extract(value, '$.histories[' || pos || '].enterTime') AS BIGINT) AS enter_ms,
+    TRY_CAST(json_extract(value, '$.histories[' || pos || '].exitTime') AS BIGINT) AS exit_ms
+  FROM h
+)
+SELECT topic_partition, msg_offset, pos, page, enter_ms, exit_ms,
+  CASE WHEN enter_ms >= 0 AND exit_ms IS NOT NULL THEN exit_ms - enter_ms END AS duration_ms,
+  CASE WHEN enter_ms >= 0 AND exit_ms IS NOT NULL THEN CAST(trunc((exit_ms - enter_ms) / 1000) AS BIGINT) END AS duration_s,
+  CASE WHEN enter_ms IS NOT NULL AND exit_ms IS NOT NULL THEN exit_ms > enter_ms END AS exit_after_enter
+FROM v
+"""

@@ -393,3 +393,30 @@ UNION ALL
 SELECT app_key, 'start_times', day, pkg_id, app_version, app_channel, 'all', CAST(sum(starts) AS BIGINT)
 FROM start_hourly GROUP BY ALL
 """
+
+USER_REGISTRY_UPDATE_SQL = KEPT_REPORTS_SQL.replace(
+    "json_extract_string(value, '$.clientIdMd5') AS client_id_md5,",
+    "json_extract_string(value, '$.clientIdMd5') AS client_id_md5, json_extract_string(value, '$.clientId') AS client_id,"
+).replace("SELECT topic_partition, msg_offset, arrival_ts, value, report_time, app_key, pkg_id, client_id_md5,",
+          "SELECT topic_partition, msg_offset, arrival_ts, value, report_time, app_key, pkg_id, client_id_md5, client_id,"
+          ) + """
+SELECT row_key, app_key, pkg_id, client_id_md5, client_id, reg_date, app_version, app_channel FROM user_registry
+UNION ALL
+SELECT app_key || '#' || pkg_id || '#' || client_id_md5, app_key, pkg_id, client_id_md5, client_id, day,
+       app_version, app_channel
+FROM fresh
+"""
+
+PACKAGE_DICTIONARY_UPDATE_SQL = KEPT_REPORTS_SQL + """
+, pkg_first AS (
+  SELECT pkg_id, json_extract_string(value, '$.appName') AS n, json_extract_string(value, '$.deviceType') AS t,
+         app_key AS k
+  FROM kept QUALIFY row_number() OVER (PARTITION BY pkg_id ORDER BY report_time, msg_offset, topic_partition) = 1
+)
+SELECT pkg_id, app_name, app_platform, product_key FROM package_dict
+UNION ALL
+SELECT pkg_id, CASE WHEN n IS NULL OR n IN ('', 'null') THEN 'null' ELSE n END,
+       CASE WHEN t IS NULL OR t IN ('', 'null') THEN 'null' ELSE t END,
+       CASE WHEN k IS NULL OR k IN ('', 'null') THEN 'null' ELSE k END
+FROM pkg_first WHERE pkg_id NOT IN (SELECT pkg_id FROM package_dict)
+"""
