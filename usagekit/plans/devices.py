@@ -121,3 +121,10 @@ SELECT app_key, app_channel, list_sort(list(DISTINCT device_id)) AS devices,
        CAST(count(DISTINCT device_id) AS BIGINT) AS n
 FROM device_events GROUP BY app_key, app_channel
 """
+
+# Reference SQL (DuckDB): event counts per day, d00..d23.
+HOURLY_EVENT_MATRIX_SQL = """
+SELECT CAST(enter_time AS DATE) AS day, """ + ", ".join(
+    f"CAST(count(*) FILTER (WHERE hour(enter_time) = {h}) AS BIGINT) AS d{h:02d}" for h in range(24)) + """
+FROM device_events WHERE enter_time IS NOT NULL GROUP BY 1
+"""

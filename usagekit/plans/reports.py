@@ -337,3 +337,46 @@ SELECT topic_partition, msg_offset, pos, page, enter_ms, exit_ms,
   CASE WHEN enter_ms IS NOT NULL AND exit_ms IS NOT NULL THEN exit_ms > enter_ms END AS exit_after_enter
 FROM v
 """
+
+_TIMED_REPORTS_SQL = """
+WITH rec AS (
+  SELECT topic_partition, msg_offset, arrival_ts, value FROM report_messages
+  WHERE json_valid(value) AND json_type(CASE WHEN json_valid(value) THEN value END) = 'OBJECT'
+  QUALIFY row_number() OVER (PARTITION BY topic_partition, msg_offset ORDER BY value) = 1
+), t AS (
+  SELECT *, try_strptime(json_extract_string(value, '$.reportTime'), '%Y-%m-%d %H:%M:%S') AS report_time FROM rec
+)
+"""
+
+# Reference SQL (DuckDB): calendar fields with the ISO week and week-year.
+REPORT_CALENDAR_KEYS_SQL = _TIMED_REPORTS_SQL + """
+SELECT topic_partition, msg_offset, report_time, CAST(year(report_time) AS INTEGER) AS year,
+       CAST(quarter(report_time) AS INTEGER) AS quarter, strftime(report_time, '%m') AS month,
+       strftime(report_time, '%d') AS day, strftime(report_time, '%H') AS hour,
+       strftime(report_time, '%V') AS iso_week, CAST(isoyear(report_time) AS INTEGER) AS iso_year
+FROM t WHERE report_time IS NOT NULL
+"""
+
+# Reference SQL (DuckDB): report time shifted by an hour, a day, a week and a calendar month.
+REPORT_SHIFTED_PERIODS_SQL = _TIMED_REPORTS_SQL + """
+SELECT topic_partition, msg_offset, report_time, report_time - INTERVAL 1 HOUR AS last_hour,
+       report_time - INTERVAL 1 DAY AS last_day, report_time - INTERVAL 7 DAY AS last_week,
+       report_time - INTERVAL 1 MONTH AS last_month, CAST(report_time - INTERVAL 1 DAY AS DATE) AS prev_date
+FROM t WHERE report_time IS NOT NULL
+"""
+
+# Reference SQL (DuckDB): reports of registered users with days since registration.
+REGISTERED_USER_REPORTS_SQL = _TIMED_REPORTS_SQL + """
+SELECT t.topic_partition, t.msg_offset, r.row_key, r.reg_date, CAST(t.report_time AS DATE) AS report_day,
+       CAST(date_diff('day', r.reg_date, CAST(t.report_time AS DATE)) AS INTEGER) AS days_since
+FROM t JOIN user_registry r
+  ON json_extract_string(t.value, '$.appKey') = r.app_key AND json_extract_string(t.value, '$.pkgId') = r.pkg_id
+ AND json_extract_string(t.value, '$.clientIdMd5') = r.client_id_md5
+WHERE t.report_time IS NOT NULL
+"""
+
+# Reference SQL (DuckDB): reports dated on their arrival day.
+SAME_DAY_REPORTS_SQL = _TIMED_REPORTS_SQL + """
+SELECT topic_partition, msg_offset, arrival_ts, report_time, json_extract_string(value, '$.clientIdMd5') AS client_id_md5
+FROM t WHERE report_time IS NOT NULL AND CAST(report_time AS DATE) = CAST(arrival_ts AS DATE)
+"""

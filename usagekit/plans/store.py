@@ -119,3 +119,27 @@ QUALIFY row_number() OVER (PARTITION BY row_key, family, qualifier ORDER BY vers
 DISTINCT_ROW_KEYS_SQL = """
 SELECT row_key, CAST(count(*) AS BIGINT) AS cells FROM metric_cells GROUP BY row_key
 """
+
+# Reference SQL (DuckDB): cells whose row key matches the default pattern.
+METRIC_CELLS_KEY_REGEX_SQL = """
+SELECT * FROM metric_cells WHERE regexp_matches(row_key, '#new_user#2026-02-1[0-9]#')
+"""
+
+# Reference SQL (DuckDB): the store without rows whose key ends in '#null'.
+METRIC_ROWS_DELETED_SQL = """
+SELECT * FROM metric_cells WHERE NOT regexp_matches(row_key, '#null$')
+"""
+
+# Reference SQL (DuckDB): statistics of current integer counters per key prefix.
+METRIC_KEY_STATS_SQL = """
+WITH cur AS (
+  SELECT row_key, value FROM metric_cells WHERE family = 'd'
+  QUALIFY row_number() OVER (PARTITION BY row_key, family, qualifier ORDER BY version DESC) = 1
+), v AS (
+  SELECT split_part(row_key, '#', 1) AS group_key, TRY_CAST(value AS BIGINT) AS x FROM cur
+  WHERE regexp_full_match(value, '[+-]?[0-9]+')
+)
+SELECT group_key, CAST(count(x) AS BIGINT) AS n, avg(x) AS mean, stddev_pop(x) AS stddev_pop,
+       min(x) AS min_value, max(x) AS max_value
+FROM v WHERE x IS NOT NULL GROUP BY group_key
+"""
