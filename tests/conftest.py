@@ -16,7 +16,9 @@ from usagekit.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", "usagekit-tests", {"spark.sql.shuffle.partitions": "8"})
+    warehouse = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    session = build_session("local[4]", "usagekit-tests", {"spark.sql.shuffle.partitions": "8",
+                                                          "spark.sql.warehouse.dir": warehouse})
     session.sparkContext.setLogLevel("ERROR")
     if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))

@@ -37,3 +37,27 @@ def try_long(c: str | Column) -> Column:
 
 def two_digit_hour(ts: str | Column) -> Column:
     return F.date_format(col_of(ts), "HH")
+
+
+def day_window(ts: str | Column, as_of, offset_days: int = 0) -> Column:
+    """ts in [as_of - offset_days, as_of - offset_days + 1 day): a half-open range on the bare column.
+
+    Keeping the column bare lets Parquet statistics and partition pruning
+    apply; the bounds are zone-less literals.
+    """
+    import datetime as dt
+    start = dt.datetime.combine(as_of - dt.timedelta(days=offset_days), dt.time())
+    end = start + dt.timedelta(days=1)
+    c = col_of(ts)
+    lo = F.lit(start.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
+    hi = F.lit(end.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
+    return (c >= lo) & (c < hi)
+
+
+def rate_percent(condition: Column, scale: int = 2) -> Column:
+    """Aggregate: percentage of rows meeting a condition, rounded half up; null for no rows."""
+    hits = F.count_if(condition).cast("decimal(38,0)")
+    rows = F.count(F.lit(1)).cast("decimal(38,0)")
+    unit = 10 ** scale
+    scaled = F.floor((hits * (200 * unit) + rows) / (rows * 2))
+    return F.when(rows > 0, (scaled / unit).cast(f"decimal({scale + 3},{scale})"))
