@@ -87,3 +87,76 @@ def test_sink_schema_when_empty(spark, scratch):
     df = read_batches(spark, os.path.join(scratch, "nothing"), T.StructType([T.StructField("a", T.LongType())]))
     assert df.count() == 0 and df.columns == ["a", "batch_id"]
     assert F is not None
+
+
+# ------------------------------------------------------------------ report streams
+
+REPORT = "msg_offset BIGINT, topic_partition INT, arrival_ts TIMESTAMP_NTZ, msg_key STRING, value STRING"
+
+
+def _report_rows():
+    """Made-up report records over three days, with a copy, a late record and a non-object."""
+    import datetime as dt
+    import json
+    rows, off = [], 0
+    for day in (10, 11, 12):
+        for hour, user, version, starts in ((9, "u1", "v1", [f"2026-03-{day} 08:59:00"]), (9, "u1", "v2", []),
+                                            (10, "u2", "v2", [f"2026-03-{day} 10:01:00", "2026-01-01 00:00:00"]),
+                                            (11, "u3", "", [])):
+            off += 1
+            t = f"2026-03-{day} {hour:02d}:{off % 60:02d}:00"
+            payload = {"reportTime": t, "appKey": "appA", "pkgId": f"pkg{off % 2}", "appVersion": version,
+                       "appChannel": "c1", "clientId": f"client-{user}", "clientIdMd5": f"md5-{user}",
+                       "appName": "Test App", "deviceType": "ios", "starts": [{"time": s} for s in starts]}
+            rows.append((off, off % 3, dt.datetime(2026, 3, day, hour, 59), None, json.dumps(payload)))
+    rows.append(rows[0])
+    rows.append((999, 0, dt.datetime(2026, 3, 12, 12), None, "[1,2]"))
+    return rows
+
+
+def test_report_stream_equals_batch_across_restart(spark, scratch):
+    from usagekit.plans import usage
+    from usagekit.streaming import reports as sreports
+    rows = _report_rows()
+    src, work = os.path.join(scratch, "src"), os.path.join(scratch, "work")
+    days = sorted({r[2].date() for r in rows})
+    registry = spark.createDataFrame([("appA#pkg0#md5-u3", "appA", "pkg0", "md5-u3", "client-u3",
+                                       days[0], "v0", "c1")],
+                                     "row_key STRING, app_key STRING, pkg_id STRING, client_id_md5 STRING, "
+                                     "client_id STRING, reg_date DATE, app_version STRING, app_channel STRING")
+
+    def stream():
+        return spark.readStream.schema(REPORT).option("maxFilesPerTrigger", "1").parquet(src)
+
+    for i, day in enumerate(days):
+        part = [r for r in rows if r[2].date() == day]
+        spark.createDataFrame(part, REPORT).coalesce(1).write.mode("append").parquet(src)
+        if i != 1:   # the second day's file waits for the restart
+            run_to_end(sreports.start_report_metrics(stream(), work))
+    got = sreports.read_report_metrics(spark, work, registry)
+    raw = spark.createDataFrame(rows, REPORT)
+    expected = usage.daily_metrics(usage.kept_reports(raw, arrays=["starts"]), registry)
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+    grown = sreports.read_registry(spark, work, registry)
+    assert grown.count() == grown.select("row_key").distinct().count() == 4
+
+
+def test_active_user_state_is_evicted(spark, scratch):
+    from usagekit.streaming import reports as sreports
+    rows = _report_rows()
+    src, work = os.path.join(scratch, "src"), os.path.join(scratch, "work")
+    for day in sorted({r[2].date() for r in rows}):
+        spark.createDataFrame([r for r in rows if r[2].date() == day], REPORT).coalesce(1) \
+            .write.mode("append").parquet(src)
+    stream = spark.readStream.schema(REPORT).option("maxFilesPerTrigger", "1").parquet(src)
+    query = sreports.start_active_users(stream, work, delay="1 hour")
+    run_to_end(query)
+    progress = [p for p in query.recentProgress if p["stateOperators"]]
+    assert any(p["stateOperators"][0]["numRowsRemoved"] > 0 for p in progress)
+    from usagekit.plans import usage
+    metrics = sreports.read_active_users(spark, work)
+    registry = spark.createDataFrame([], "app_key STRING, pkg_id STRING, client_id_md5 STRING")
+    raw = spark.createDataFrame(rows, REPORT)
+    batch = usage.daily_metrics(usage.kept_reports(raw, arrays=["starts"]), registry) \
+        .where(F.col("metric").isin("active_user", "active_user_uniq"))
+    assert metrics.exceptAll(batch).count() == 0 and batch.exceptAll(metrics).count() == 0
