@@ -267,3 +267,25 @@ def test_messages_parse_back(spark):
 
 def test_schema_types():
     assert isinstance(usage.METRIC_COLUMNS, list) and T.StringType()
+
+
+def test_page_rank_with_salted_hubs(spark):
+    """Salting a hub's edges over many buckets leaves every rank unchanged."""
+    rows = [("A", "B"), ("A", "C"), ("B", "A"), ("B", "C"), ("C", "A"), ("C", "B"), ("C", "D"), ("D", "C")]
+    rows += [("H", f"p{i}") for i in range(40)] + [(f"p{i}", "H") for i in range(0, 40, 3)] + [("A", "H")]
+    edges = spark.createDataFrame(rows, "src STRING, dst STRING")
+    plain = {r.page: r.rank for r in page_rank(edges, iterations=12).collect()}
+    salted = {r.page: r.rank for r in page_rank(edges, iterations=12, edges_per_task=3).collect()}
+    assert plain.keys() == salted.keys()
+    assert all(abs(plain[k] - salted[k]) < 1e-9 for k in plain)
+
+
+def test_running_total_with_hot_value(spark):
+    df = spark.createDataFrame([(1.0 if i % 3 == 0 else float(i), 1) for i in range(3000)], "x DOUBLE, w INT")
+    counts = df.groupBy("x").agg(F.sum("w").alias("c")).repartition(5)
+    out = sorted((r.x, r.cum, r.n) for r in relational.running_total(counts, ["x"], "c", "cum", total="n").collect())
+    running, expected = 0, []
+    for x, c in sorted((r.x, r.c) for r in counts.collect()):
+        running += c
+        expected.append((x, float(running), 3000.0))
+    assert out == expected

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from usagekit.functions.distributions import chi2_p_value, kolmogorov_p_value, normal_cdf, t_p_value
-from usagekit.operators.relational import ranked
+from usagekit.operators.relational import running_total
 
 
 def column_summary(df: DataFrame, columns: dict[int | str, Column]) -> DataFrame:
@@ -90,14 +90,18 @@ def chi_square_independence(df: DataFrame, a: str, b: str, group: list[str] | No
 def ks_statistic(df: DataFrame, value: Column, cdf: Callable[[Column], Column]) -> DataFrame:
     """One-sample KS statistic D against a CDF given as a column function, plus n.
 
-    Values are ranked globally (range partitioned, no single-task window);
-    at each value the gap is checked just before (i-1)/n and at i/n.
+    Values are first counted per distinct value (a partial aggregation, so a
+    value shared by a third of the rows is one row), then cumulative counts
+    run over the sorted distinct values without a single-task window. At a
+    value with count c and cumulative count C the gap is checked just before
+    it, F - (C - c)/n, and at it, C/n - F.
     """
-    vals = df.select(value.cast("double").alias("x")).where("x IS NOT NULL")
-    withn = ranked(vals, ["x"], "i", total="n")
+    vals = df.select(value.cast("double").alias("x")).where("x IS NOT NULL AND NOT isnan(x)")
+    counts = vals.groupBy("x").agg(F.count(F.lit(1)).alias("c"))
+    cum = running_total(counts, ["x"], "c", "cum", total="n")
     f = cdf(F.col("x"))
-    gap = F.greatest(f - (F.col("i") - 1) / F.col("n"), F.col("i") / F.col("n") - f)
-    return withn.agg(F.max("n").alias("n"), F.max(gap).alias("statistic"))
+    gap = F.greatest(f - (F.col("cum") - F.col("c")) / F.col("n"), F.col("cum") / F.col("n") - f)
+    return cum.agg(F.max("n").cast("bigint").alias("n"), F.max(gap).alias("statistic"))
 
 
 def ks_normal(df: DataFrame, value: Column, mean: float = 0.0, std: float = 1.0) -> DataFrame:
