@@ -8,6 +8,7 @@ the regularised incomplete gamma and beta functions.
 from __future__ import annotations
 
 import math
+import sys
 
 import numpy as np
 import pandas as pd
@@ -16,6 +17,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType
 
+from pyspark import cloudpickle
+
+# Ship these helpers to Python workers by value, so tasks need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _EPS = 1e-15
 _TINY = 1e-300
 
