@@ -289,3 +289,24 @@ def test_running_total_with_hot_value(spark):
         running += c
         expected.append((x, float(running), 3000.0))
     assert out == expected
+
+
+def test_wall_clock_survives_session_zone(spark):
+    """A time inside a daylight-saving gap of the session zone keeps its hour and keys."""
+    from usagekit.functions.calendar import time_keys
+    from usagekit.functions.columns import hour_start, hour_text, parse_time, time_text
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([("2026-03-08 02:30:15",), ("2026-02-30 01:00:00",), ("2026-03-08 2:30:15",),
+                                    ("2026-03-08 02:30:60",)], "t STRING")
+        keys = time_keys("ts")
+        out = df.select(parse_time("t").alias("ts")).select(
+            "ts", hour_text("ts").alias("h"), time_text("ts").alias("txt"), hour_start("ts").alias("hs"),
+            keys["minute_key"].alias("mk")).collect()
+        assert out[0].ts == dt.datetime(2026, 3, 8, 2, 30, 15) and out[0].h == "02"
+        assert out[0].txt == "2026-03-08 02:30:15" and out[0].hs == dt.datetime(2026, 3, 8, 2, 0)
+        assert out[0].mk == "202603080230"
+        assert [r.ts for r in out[1:]] == [None, None, None]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from usagekit.functions.columns import col_of
+from usagekit.functions.columns import col_of, date_text, hour_text, pad2
 
 
 def calendar_fields(ts: str | Column) -> dict[str, Column]:
@@ -16,9 +16,9 @@ def calendar_fields(ts: str | Column) -> dict[str, Column]:
     return {
         "year": F.year(t),
         "quarter": F.quarter(t),
-        "month": F.date_format(t, "MM"),
-        "day": F.date_format(t, "dd"),
-        "hour": F.date_format(t, "HH"),
+        "month": pad2(F.month(t)),
+        "day": pad2(F.dayofmonth(t)),
+        "hour": hour_text(t),
         "iso_week": F.lpad(F.weekofyear(t).cast("string"), 2, "0"),
         "iso_year": F.year(thursday),
     }
@@ -29,9 +29,9 @@ def time_keys(ts: str | Column) -> dict[str, Column]:
     t = col_of(ts)
     return {
         "day": F.to_date(t),
-        "day_key": F.date_format(t, "yyyyMMdd"),
-        "hour_key": F.date_format(t, "yyyy-MM-dd_HH"),
-        "minute_key": F.date_format(t, "yyyyMMddHHmm"),
+        "day_key": date_text(t, "yyyyMMdd"),
+        "hour_key": F.concat(date_text(t), F.lit("_"), hour_text(t)),
+        "minute_key": F.concat(date_text(t, "yyyyMMdd"), hour_text(t), pad2(F.minute(t))),
     }
 
 

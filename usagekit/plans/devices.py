@@ -8,6 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from usagekit.functions.columns import hour_text
 from usagekit.operators.relational import cogroup, collect_and_count, ranked
 from usagekit.plans.reports import hour_matrix
 from usagekit.sources.tables import read_table
@@ -24,7 +25,7 @@ def _profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def device_hour_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     ev = _events(spark, tables_dir).where("enter_time IS NOT NULL")
     return ev.groupBy("device_id", F.to_date("enter_time").alias("day"),
-                      F.concat(F.lit("d"), F.date_format("enter_time", "HH")).alias("hour_code")) \
+                      F.concat(F.lit("d"), hour_text("enter_time")).alias("hour_code")) \
         .agg(F.count(F.lit(1)).alias("events"))
 
 
@@ -36,7 +37,7 @@ def write_device_hour_counts(counts: DataFrame, path: str) -> None:
 def hourly_event_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     ev = _events(spark, tables_dir).where("enter_time IS NOT NULL")
     counts = ev.groupBy(F.to_date("enter_time").alias("day"),
-                        F.concat(F.lit("d"), F.date_format("enter_time", "HH")).alias("hour_code")) \
+                        F.concat(F.lit("d"), hour_text("enter_time")).alias("hour_code")) \
         .agg(F.count(F.lit(1)).alias("n"))
     return hour_matrix(counts)
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from usagekit.functions.calendar import calendar_fields, durations, shifted_periods
-from usagekit.functions.columns import blank_label, parse_time, row_key
+from usagekit.functions.columns import blank_label, hour_start, hour_text, parse_time
 from usagekit.operators.records import POSITION, distinct_positions, parse_records, report_records
 from usagekit.plans.usage import kept_reports
 from usagekit.schemas import REPORT_ARRAYS, REPORT_SCALARS, report_schema
@@ -125,7 +125,7 @@ def same_day_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reports_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     recs = _timed(spark, tables_dir)
-    return recs.groupBy(F.date_trunc("hour", "report_time").cast("timestamp_ntz").alias("hour_start")) \
+    return recs.groupBy(hour_start("report_time").alias("hour_start")) \
         .agg(F.count(F.lit(1)).alias("reports"))
 
 
@@ -135,7 +135,7 @@ def reports_by_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
               "appChannel": "app_channel", "deviceType": "device_type"}
     recs = _timed(spark, tables_dir, list(fields))
     return (recs.groupBy(F.to_date("report_time").alias("day"),
-                         F.date_format("report_time", "HH").alias("hour"),
+                         hour_text("report_time").alias("hour"),
                          *[blank_label(k).alias(v) for k, v in fields.items()])
             .agg(F.count(F.lit(1)).alias("reports")))
 
@@ -147,7 +147,7 @@ def hourly_client_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     timed = recs.select(parse_time("reportTime").alias("t"), "clientId") \
         .where("t IS NOT NULL AND clientId IS NOT NULL")
     pairs = timed.select(F.to_date("t").alias("day"),
-                         F.concat(F.lit("d"), F.date_format("t", "HH")).alias("hour_code"),
+                         F.concat(F.lit("d"), hour_text("t")).alias("hour_code"),
                          "clientId").distinct()
     return hour_matrix(pairs.groupBy("day", "hour_code").agg(F.count(F.lit(1)).alias("n")))
 

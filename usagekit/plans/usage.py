@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from usagekit.functions.columns import blank_label, parse_time, row_key
+from usagekit.functions.columns import blank_label, hour_text, parse_time, row_key
 from usagekit.operators.records import POSITION, report_records
 from usagekit.sources.tables import read_table
 
@@ -60,7 +60,7 @@ def kept_reports(raw: DataFrame, extra: dict[str, str] | None = None,
         & F.col("client_id_md5").isNotNull()
     )
     return kept.withColumn("day", F.to_date("report_time")).withColumn(
-        "hour", F.date_format("report_time", "HH"))
+        "hour", hour_text("report_time"))
 
 
 def _first(*fields: str) -> Column:
@@ -142,7 +142,7 @@ def start_hourly(kept_with_starts: DataFrame) -> DataFrame:
               .select(*DIMS, "day", F.explode_outer("starts").alias("s"))
               .select(*DIMS, "day", parse_time(F.col("s.time")).alias("start_time"))
               .where(F.to_date("start_time") == F.col("day")))
-    return (starts.groupBy(*DIMS, "day", F.date_format("start_time", "HH").alias("bucket"))
+    return (starts.groupBy(*DIMS, "day", hour_text("start_time").alias("bucket"))
             .agg(F.count(F.lit(1)).alias("starts")))
 
 

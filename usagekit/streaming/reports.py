@@ -196,7 +196,7 @@ def read_counter_lookup(spark: SparkSession, work_dir: str) -> DataFrame:
 
 # Reports per day, hour and labelled dimensions of one micro-batch alone.
 BATCH_DIMENSION_SQL = """
-SELECT to_date(report_time) AS day, date_format(report_time, 'HH') AS hour,
+SELECT to_date(report_time) AS day, lpad(CAST(hour(report_time) AS STRING), 2, '0') AS hour,
        app_key, pkg_id, app_version, app_channel, device_type, count(*) AS reports
 FROM reports_batch
 GROUP BY 1, 2, 3, 4, 5, 6, 7
