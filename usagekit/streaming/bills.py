@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from usagekit.operators.records import POSITION, parse_records
 from usagekit.plans.bills import BILL_DETAIL_COLUMNS, bill_details
 from usagekit.schemas import ACTION_SCHEMA
-from usagekit.streaming.sinks import read_batches, write_batch
+from usagekit.streaming.sinks import has_rows, read_batches, write_batch
 
 BILL_DETAIL_SCHEMA = T.StructType([T.StructField("topic_partition", T.IntegerType()),
                                    T.StructField("msg_offset", T.LongType())]
@@ -32,6 +32,8 @@ def start_bill_etl(stream: DataFrame, work_dir: str, delay: str = "1 day",
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
+            if not has_rows(batch):
+                return
             write_batch(bill_details(batch.where("is_object")), details, batch_id)
             write_batch(batch.where("NOT is_object").select(*POSITION, "value"), rejected, batch_id)
         finally:

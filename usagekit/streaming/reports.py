@@ -25,7 +25,7 @@ from usagekit.plans.usage import (METRIC_COLUMNS, ORDER, USER, metric_rows, dail
                                   first_hour_active, hour_firsts, hourly_active, kept_reports, metrics_from_parts,
                                   new_user_counts, package_additions, registry_additions, start_hourly, user_firsts)
 from usagekit.functions.columns import row_key, try_long
-from usagekit.streaming.sinks import read_batches, write_batch
+from usagekit.streaming.sinks import has_rows, read_batches, write_batch
 
 ARRIVAL_DELAY = "1 day"
 
@@ -74,6 +74,8 @@ def write_report_parts(batch: DataFrame, batch_id: int, work_dir: str) -> None:
     p = _paths(work_dir)
     batch = batch.persist()
     try:
+        if not has_rows(batch):
+            return
         write_batch(hour_firsts(batch, ("client_id",)), p["hour_firsts"], batch_id)
         write_batch(start_hourly(batch), p["starts"], batch_id)
         firsts = batch.groupBy("pkg_id").agg(F.min(F.struct(*ORDER, "app_name", "device_type", "app_key")).alias("f"))

@@ -19,6 +19,11 @@ def write_batch(df: DataFrame, sink: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_path(sink, batch_id))
 
 
+def has_rows(batch: DataFrame) -> bool:
+    """False for the no-data batches a stream runs only to advance its watermark."""
+    return not batch.isEmpty()
+
+
 def read_batches(spark: SparkSession, sink: str, schema: T.StructType, before: int | None = None) -> DataFrame:
     """All rows written so far (optionally only by batches before ``before``), with ``batch_id``."""
     full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
