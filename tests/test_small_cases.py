@@ -310,3 +310,10 @@ def test_wall_clock_survives_session_zone(spark):
         assert [r.ts for r in out[1:]] == [None, None, None]
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_percentages_half_up_and_zero_denominator(spark):
+    from usagekit.plans.bills import percent_half_up
+    df = spark.createDataFrame([(1, 8), (2, 0), (1, 3), (123449, 1000000)], "p LONG, w LONG")
+    got = [None if r.x is None else str(r.x) for r in df.select(percent_half_up("p", "w").alias("x")).collect()]
+    assert got == ["12.50", None, "33.33", "12.34"]
