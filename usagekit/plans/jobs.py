@@ -99,3 +99,26 @@ def direction_ensemble_report(spark: SparkSession, tables_dir: str) -> DataFrame
     votes = models.direction_ensemble(spark, tables_dir)
     truth = votes.withColumn("truth", F.when(F.col("label") == 1, 1).otherwise(-1))
     return class_precision_recall(truth, "truth", "vote")
+
+
+def write_keyed(df: DataFrame, key: str, path: str) -> str:
+    """Write a table laid out by key: hash-partitioned on it and sorted within each file."""
+    df.repartition(key).sortWithinPartitions(key).write.mode("overwrite").parquet(path)
+    return path
+
+
+def write_registry_update(spark: SparkSession, tables_dir: str, path: str) -> str:
+    """The grown user registry as a keyed table (by row_key) in a new folder."""
+    return write_keyed(usage.user_registry_update(spark, tables_dir), "row_key", path)
+
+
+def write_dictionary_update(spark: SparkSession, tables_dir: str, path: str) -> str:
+    """The grown package dictionary as a keyed table (by pkg_id) in a new folder."""
+    return write_keyed(usage.package_dictionary_update(spark, tables_dir), "pkg_id", path)
+
+
+def write_metric_messages(spark: SparkSession, tables_dir: str, folder: str | None = None,
+                          servers: str | None = None, topic: str | None = None) -> None:
+    """Send the flagship's rows as keyed JSON messages to a topic, or as JSON lines to a folder."""
+    from usagekit.sources.messages import write_messages
+    write_messages(store.metrics_to_messages(spark, tables_dir), servers, topic, folder)

@@ -52,3 +52,14 @@ SELECT line_no, '黑名单请求' AS label, json_extract_string(req, '$.ipAddr')
        json_extract_string(req, '$.yzmType') AS yzm_type, substr(log, 1, 10) AS enter_date
 FROM r WHERE json_valid(req) AND json_type(CASE WHEN json_valid(req) THEN req END) = 'OBJECT'
 """
+
+
+def log_lines_from_text(spark: SparkSession, path: str) -> DataFrame:
+    """Container log files read as text lines, with a line id unique within this read."""
+    from usagekit.sources.files import read_text
+    return read_text(spark, path).select(F.monotonically_increasing_id().alias("line_no"), F.col("value").alias("line"))
+
+
+def blacklist_from_text(spark: SparkSession, path: str) -> DataFrame:
+    """Blacklist requests straight from raw log files."""
+    return blacklist_requests(log_lines_from_text(spark, path))
