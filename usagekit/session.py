@@ -44,12 +44,16 @@ def shared_dir(spark: SparkSession) -> str:
     write under this folder, so lost executors never take the data with them.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    try:
+        context = spark.sparkContext
+    except Exception:
+        context = None
+    if not path and context is not None:
+        path = context.getCheckpointDir()
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(path)
+    if context is not None and context.getCheckpointDir() is None:
+        context.setCheckpointDir(path)
     return path
 
 
