@@ -83,3 +83,13 @@ def test_word_counts_case_sensitive(spark, odd):
     assert "" not in words
     for w, r in words.items():
         assert r.display == f"{w.upper()}:{r.n}"
+
+
+def test_wide_metrics_match_daily_totals(spark, odd):
+    keys = ["app_key", "day", "pkg_id", "app_version", "app_channel"]
+    m = usage.report_daily_metrics(spark, odd).where("bucket = 'all'")
+    ref = m.groupBy(*keys).agg(*[F.sum(F.when(F.col("metric") == k, F.col("value")).otherwise(0)).cast("bigint").alias(n)
+                                 for k, n in (("active_user", "active_users"), ("new_user", "new_users"),
+                                              ("start_times", "starts"))])
+    wide = usage.daily_metric_wide(spark, odd)
+    assert wide.exceptAll(ref).count() == 0 and ref.exceptAll(wide).count() == 0

@@ -279,18 +279,25 @@ def package_dictionary_update(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def daily_metric_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Active users, new users and launches side by side per dims and day, 0 where absent."""
-    metrics = report_daily_metrics(spark, tables_dir)
+    """Active users, new users and launches side by side per dims and day, 0 where absent.
+
+    Only the three day totals are computed (no hourly buckets), from one
+    shared decode, and set side by side with one conditional aggregation
+    instead of outer joins.
+    """
+    kept = kept_reports(read_table(spark, tables_dir, "report_messages"), arrays=["starts"])
+    registry = read_table(spark, tables_dir, "user_registry")
     keys = ["app_key", "day", "pkg_id", "app_version", "app_channel"]
-    wanted = metrics.where(
-        ((F.col("metric") == "active_user") & (F.col("bucket") == ALL_BUCKET))
-        | ((F.col("metric") == "new_user") & (F.col("bucket") == ALL_BUCKET))
-        | ((F.col("metric") == "start_times") & (F.col("bucket") == ALL_BUCKET)))
-    wide = wanted.groupBy(*keys).agg(
-        F.sum(F.when(F.col("metric") == "active_user", F.col("value")).otherwise(0)).alias("active_users"),
-        F.sum(F.when(F.col("metric") == "new_user", F.col("value")).otherwise(0)).alias("new_users"),
-        F.sum(F.when(F.col("metric") == "start_times", F.col("value")).otherwise(0)).alias("starts"))
-    return wide.select(*keys, *[F.col(c).cast("bigint") for c in ("active_users", "new_users", "starts")])
+    days = day_firsts(hour_firsts(kept))
+    active = daily_active(days).select(*keys, F.lit("a").alias("m"), F.col("users").alias("v"))
+    fresh = user_firsts(days).join(registry.select(*USER), on=USER, how="left_anti")
+    new = _count_by(fresh, None, "users").select(*keys, F.lit("n").alias("m"), F.col("users").alias("v"))
+    starts = start_hourly(kept).groupBy(*keys).agg(F.sum("starts").alias("v")).select(*keys, F.lit("s").alias("m"), "v")
+    tall = active.unionByName(new).unionByName(starts)
+    wide = tall.groupBy(*keys).agg(
+        *[F.sum(F.when(F.col("m") == tag, F.col("v")).otherwise(0)).cast("bigint").alias(name)
+          for tag, name in (("a", "active_users"), ("n", "new_users"), ("s", "starts"))])
+    return wide.select(*keys, "active_users", "new_users", "starts")
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
