@@ -23,6 +23,7 @@ def _profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def device_hour_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events per device, day and hour code (d00-d23)."""
     ev = _events(spark, tables_dir).where("enter_time IS NOT NULL")
     return ev.groupBy("device_id", F.to_date("enter_time").alias("day"),
                       F.concat(F.lit("d"), hour_text("enter_time")).alias("hour_code")) \
@@ -35,6 +36,7 @@ def write_device_hour_counts(counts: DataFrame, path: str) -> None:
 
 
 def hourly_event_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per day with event counts in d00-d23."""
     ev = _events(spark, tables_dir).where("enter_time IS NOT NULL")
     counts = ev.groupBy(F.to_date("enter_time").alias("day"),
                         F.concat(F.lit("d"), hour_text("enter_time")).alias("hour_code")) \
@@ -63,6 +65,7 @@ def _ntz(value: dt.datetime):
 
 def profiles_of_day(spark: SparkSession, tables_dir: str, as_of: dt.date = dt.date(2026, 3, 28),
                     offset_days: int = 6) -> DataFrame:
+    """Device profiles of the day offset_days before as_of."""
     day = as_of - dt.timedelta(days=offset_days)
     return profiles_between(_profiles(spark, tables_dir), day).select("id", "device_id", "app_key", "ctime")
 
@@ -83,6 +86,7 @@ def new_device_report(spark: SparkSession, tables_dir: str, run_date: dt.date =
 
 
 def channel_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct devices per app and channel, with their number."""
     ev = _events(spark, tables_dir)
     return collect_and_count(ev, ["app_key", "app_channel"], "device_id", "devices", distinct=True)
 

@@ -89,6 +89,7 @@ def rewrite_store(spark: SparkSession, tables_dir: str, out_dir: str, row_patter
 
 
 def write_new_device_report(spark: SparkSession, tables_dir: str, out_dir: str) -> str:
+    """Write the new-device report to a table folder."""
     devices.new_device_report(spark, tables_dir).write.mode("overwrite").parquet(out_dir)
     return out_dir
 

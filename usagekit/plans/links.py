@@ -10,6 +10,7 @@ from usagekit.sources.tables import read_table
 
 
 def page_rank(spark: SparkSession, tables_dir: str, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+    """Ranks of pages from the distinct page-to-page links (20 rounds by default)."""
     shared_dir(spark)
     links = read_table(spark, tables_dir, "page_links")
     return rank_pages(links, "src_page", "dst_page", iterations, damping)

@@ -30,6 +30,7 @@ def blacklist_requests(lines: DataFrame, marker: str = BLACKLIST_MARKER, label:
 
 
 def blacklist_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Blacklist requests found in the service log table."""
     return blacklist_requests(read_table(spark, tables_dir, "service_logs"))
 
 

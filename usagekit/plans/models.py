@@ -53,10 +53,12 @@ def _features(i: int):
 
 
 def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each labelled point's subset: 'test' when point_id % 10 < 3, else 'train'."""
     return ml.holdout_split(_labelled(spark, tables_dir)).select("point_id", "subset")
 
 
 def interaction_features(spark: SparkSession, tables_dir: str, a: int = 4, b: int = 5) -> DataFrame:
+    """Two features and their product as one vector per point."""
     return ml.interaction(_points(spark, tables_dir), _features(a), _features(b)).select("point_id", "label", "x")
 
 
@@ -72,10 +74,12 @@ def standardize_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def balance_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labelled points repeated so both classes weigh about the same."""
     return ml.balance_classes(_labelled(spark, tables_dir)).select("point_id", F.col("copy").cast("int"), "label")
 
 
 def pca_projection(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """Standardized features projected on their first k principal components."""
     pts = ml.with_vector(_points(spark, tables_dir))
     scaled = _scaler().fit(pts).transform(pts)
     model = PCA(k=k, inputCol="scaled_vec", outputCol="pc_vec").fit(scaled)
@@ -86,6 +90,7 @@ def pca_projection(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFram
 
 
 def multiclass_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten-class logistic regression of class_label, scored on held-out points."""
     train, test = _split(spark, tables_dir)
     lr = LogisticRegression(featuresCol="vec", labelCol="class_label", family="multinomial",
                             maxIter=200, regParam=0.001)
@@ -104,6 +109,7 @@ def _probability_of_one(col: str = "probability"):
 
 
 def binary_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """L2 logistic regression of the label, probabilities on held-out points."""
     train, test = _split(spark, tables_dir)
     model = binary_logistic_estimator().fit(train)
     return model.transform(test).select("point_id", "label", _probability_of_one().alias("probability"),
@@ -119,6 +125,7 @@ def binary_logistic_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def decision_tree_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entropy decision tree (depth 5, categorical features 0-3) on held-out points."""
     train, test = _split(spark, tables_dir, categorical=True)
     tree = DecisionTreeClassifier(featuresCol="vec", labelCol="label", impurity="entropy", maxDepth=5,
                                   maxBins=32, seed=SEED)
@@ -135,6 +142,7 @@ def decision_tree_text(spark: SparkSession, tables_dir: str) -> str:
 
 
 def forest_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Random forest of 3 entropy trees (depth 3) on held-out points."""
     train, test = _split(spark, tables_dir, categorical=True)
     rf = RandomForestClassifier(featuresCol="vec", labelCol="label", numTrees=3, impurity="entropy",
                                 maxDepth=3, maxBins=32, seed=SEED)
@@ -142,6 +150,7 @@ def forest_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def forest_regressor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Random forest regression (3 trees, depth 2) of the label on held-out points."""
     train, test = _split(spark, tables_dir)
     rf = RandomForestRegressor(featuresCol="vec", labelCol="label", numTrees=3, impurity="variance",
                                maxDepth=2, maxBins=32, seed=SEED)
@@ -160,15 +169,18 @@ def _votes(spark: SparkSession, tables_dir: str, threshold: float = 0.6) -> Data
 
 
 def agreement_vote(spark: SparkSession, tables_dir: str, threshold: float = 0.6) -> DataFrame:
+    """Votes of two stand-in scores and their abstaining agreement."""
     return _votes(spark, tables_dir, threshold).select("point_id", "vote1", "vote2", "vote")
 
 
 def classification_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accuracy, error and micro-averaged precision, recall and F-measure."""
     pts = _labelled(spark, tables_dir).withColumn("prediction", F.when(_features(4) > 0, 1.0).otherwise(0.0))
     return ml.classification_summary(pts, "label", "prediction")
 
 
 def class_precision_recall(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-class precision and recall of the agreement votes."""
     votes = _votes(spark, tables_dir).where("label IS NOT NULL")
     votes = votes.withColumn("truth", F.when(F.col("label") == 1, 1).otherwise(-1))
     return ml.class_precision_recall(votes, "truth", "vote")
@@ -215,6 +227,7 @@ def direction_ensemble_fit(train: DataFrame, k: int = 5) -> PipelineModel:
 
 
 def direction_votes(model: PipelineModel, points: DataFrame, threshold: float = 0.6) -> DataFrame:
+    """Score points with a fitted ensemble and vote +1, -1 or 0."""
     scored = model.transform(points)
     v1 = ml.vote(_probability_of_one("lr_probability"), threshold)
     v2 = ml.vote(F.col("rf_score"), threshold)
@@ -240,21 +253,25 @@ def _feature_columns():
 
 
 def feature_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean, sample variance and non-zero count of each feature."""
     out = column_summary(_points(spark, tables_dir), _feature_columns())
     return out.select(F.col("feature").cast("int"), "mean", "variance", F.col("nonzeros").cast("bigint"))
 
 
 def feature_correlation(spark: SparkSession, tables_dir: str, x: int = 4, y: int = 5) -> DataFrame:
+    """Pearson correlation of two features."""
     out = correlation(_points(spark, tables_dir), _features(x), _features(y))
     return out.select(F.lit(x).cast("int").alias("x"), F.lit(y).cast("int").alias("y"), "n", "pearson")
 
 
 def feature_correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pearson correlation of every pair of features."""
     out = correlation_matrix(_points(spark, tables_dir), _feature_columns())
     return out.select(F.col("i").cast("int"), F.col("j").cast("int"), "pearson")
 
 
 def feature_chi2_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chi-square test of each categorical feature against the label."""
     pts = _labelled(spark, tables_dir)
     long = pts.select("label", F.posexplode(F.slice("features", 1, 4)).alias("feature", "value"))
     out = chi_square_independence(long, "value", "label", group=["feature"])
@@ -263,11 +280,13 @@ def feature_chi2_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feature_ks_normal(spark: SparkSession, tables_dir: str, feature: int = 4, mean: float = 0.0,
                       std: float = 1.0) -> DataFrame:
+    """Kolmogorov-Smirnov test of a feature against a normal distribution."""
     return ks_normal(_points(spark, tables_dir), _features(feature), mean, std)
 
 
 def feature_kernel_density(spark: SparkSession, tables_dir: str, feature: int = 4, bandwidth: float = 3.0,
                            points: tuple[float, ...] = (-1.0, 2.0, 5.0)) -> DataFrame:
+    """Gaussian kernel density of a feature at given points."""
     return kernel_density(_points(spark, tables_dir), _features(feature), list(points), bandwidth)
 
 

@@ -36,6 +36,7 @@ def decode_reports(raw: DataFrame) -> DataFrame:
 
 
 def parse_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct report records decoded: scalars, parsed time and nested arrays."""
     return decode_reports(_reports(spark, tables_dir))
 
 
@@ -53,6 +54,7 @@ def quarantine(raw: DataFrame) -> DataFrame:
 
 
 def report_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct report record with its rejection reason (null when valid)."""
     return quarantine(_reports(spark, tables_dir))
 
 
@@ -69,6 +71,7 @@ def app_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def page_view_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per page visit in report histories, with durations and order flag."""
     recs = report_records(_reports(spark, tables_dir), ["appKey"], ["histories"], keep=POSITION)
     views = recs.select(*POSITION, "appKey", F.posexplode("histories").alias("pos", "h"))
     d = durations("h.enterTime", "h.exitTime")
@@ -80,6 +83,7 @@ def page_view_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def report_start_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per launch in a report's starts list."""
     recs = report_records(_reports(spark, tables_dir), ["clientIdMd5"], ["starts"], keep=POSITION)
     rows = recs.select(*POSITION, "clientIdMd5", F.posexplode("starts").alias("pos", "s"))
     return rows.select(*POSITION, F.col("pos").cast("int").alias("pos"),
@@ -89,6 +93,7 @@ def report_start_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def report_event_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per in-app event in a report's events list."""
     recs = report_records(_reports(spark, tables_dir), ["appKey"], ["events"], keep=POSITION)
     rows = recs.select(*POSITION, "appKey", F.posexplode("events").alias("pos", "e"))
     return rows.select(*POSITION, F.col("pos").cast("int").alias("pos"),
@@ -105,12 +110,14 @@ def _timed(spark: SparkSession, tables_dir: str, strings: list[str] | None = Non
 
 
 def report_calendar_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calendar fields of each report time, ISO week and week-year included."""
     recs = _timed(spark, tables_dir)
     cal = calendar_fields("report_time")
     return recs.select(*POSITION, "report_time", *[c.alias(n) for n, c in cal.items()])
 
 
 def report_shifted_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each report time shifted back by an hour, a day, a week and a month."""
     recs = _timed(spark, tables_dir)
     sh = shifted_periods("report_time")
     return recs.select(*POSITION, "report_time", *[c.alias(n) for n, c in sh.items()])
@@ -124,6 +131,7 @@ def same_day_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reports_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid reports per hour of report time."""
     recs = _timed(spark, tables_dir)
     return recs.groupBy(hour_start("report_time").alias("hour_start")) \
         .agg(F.count(F.lit(1)).alias("reports"))
@@ -163,6 +171,7 @@ def hour_matrix(counts: DataFrame) -> DataFrame:
 
 
 def reports_with_package(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reports with their package dictionary fields (null for unknown packages)."""
     recs = report_records(_reports(spark, tables_dir), ["pkgId"], [], keep=POSITION)
     packages = read_table(spark, tables_dir, "package_dict")
     joined = recs.join(packages, recs["pkgId"] == packages["pkg_id"], "left")
@@ -175,6 +184,7 @@ def _registry(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def registered_user_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reports of registered users with days since registration."""
     recs = _timed(spark, tables_dir, ["appKey", "pkgId", "clientIdMd5"])
     reg = _registry(spark, tables_dir)
     joined = recs.join(reg, (recs["appKey"] == reg["app_key"]) & (recs["pkgId"] == reg["pkg_id"])
@@ -185,6 +195,7 @@ def registered_user_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def inactive_registered_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registered users without any valid report."""
     recs = report_records(_reports(spark, tables_dir), ["reportTime", "appKey", "pkgId", "clientIdMd5"],
                           [], keep=POSITION, distinct=False)
     active = recs.where(parse_time("reportTime").isNotNull()).select(
@@ -204,6 +215,7 @@ def _reporting_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def registry_activity_full_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registered and reporting users side by side: registration date and report count."""
     keys = ["app_key", "pkg_id", "client_id_md5"]
     counts = _reporting_users(spark, tables_dir).groupBy(*keys).agg(F.count(F.lit(1)).alias("reports"))
     reg = _registry(spark, tables_dir).select(*keys, "reg_date")
@@ -212,6 +224,7 @@ def registry_activity_full_join(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def flag_known_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each reporting user flagged as present in the registry or not."""
     keys = ["app_key", "pkg_id", "client_id_md5"]
     users = _reporting_users(spark, tables_dir).distinct()
     known = _registry(spark, tables_dir).select(*keys).distinct().withColumn("known", F.lit(True))
@@ -227,6 +240,7 @@ def approx_daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def approx_page_view_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of page-view duration per app."""
     views = page_view_durations_with_app(spark, tables_dir)
     return views.groupBy("app_key").agg(
         F.count(F.lit(1)).alias("views"),
@@ -235,6 +249,7 @@ def approx_page_view_quantiles(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def page_view_durations_with_app(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Page-view durations with their app key (views without either dropped)."""
     recs = report_records(_reports(spark, tables_dir), ["appKey"], ["histories"], keep=POSITION)
     views = recs.select(F.col("appKey").alias("app_key"), F.explode("histories").alias("h"))
     d = durations("h.enterTime", "h.exitTime")

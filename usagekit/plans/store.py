@@ -20,14 +20,17 @@ def _cells(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def distinct_row_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct store row key with its number of cells."""
     return _cells(spark, tables_dir).groupBy("row_key").agg(F.count(F.lit(1)).alias("cells"))
 
 
 def metric_cells_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current version of every store cell."""
     return latest_cells(_cells(spark, tables_dir))
 
 
 def metric_cells_to_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current hour and day counters of each store key as one typed row."""
     quals = {q: f"h{q}" for q in HOUR_QUALIFIERS}
     quals["all"] = "all_count"
     return cells_to_rows(_cells(spark, tables_dir), "d", quals)
@@ -44,6 +47,7 @@ def counter_stats(cells: DataFrame) -> DataFrame:
 
 
 def metric_key_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Statistics of current integer counters per app (key prefix)."""
     return counter_stats(_cells(spark, tables_dir))
 
 
@@ -55,20 +59,24 @@ def stats_to_cells(stats: DataFrame, version: int) -> DataFrame:
 
 
 def metric_cells_key_range(spark: SparkSession, tables_dir: str, start: str = "k", stop: str = "r") -> DataFrame:
+    """Store cells with start <= row_key < stop in byte order."""
     return scan_key_range(_cells(spark, tables_dir), start, stop)
 
 
 def metric_cells_key_regex(spark: SparkSession, tables_dir: str,
                            pattern: str = "#new_user#2026-02-1[0-9]#") -> DataFrame:
+    """Store cells whose row key contains a match of a pattern."""
     return scan_key_regex(_cells(spark, tables_dir), pattern)
 
 
 def metric_rows_deleted(spark: SparkSession, tables_dir: str, pattern: str = "#null$") -> DataFrame:
+    """The store without the rows whose key matches a pattern."""
     return delete_rows(_cells(spark, tables_dir), pattern=pattern)
 
 
 def metric_cells_column_deleted(spark: SparkSession, tables_dir: str,
                                 targets: list[tuple[str, str]] | None = None) -> DataFrame:
+    """The store without every version of the named cells."""
     return delete_cells(_cells(spark, tables_dir), targets or [("m", "updated_by")])
 
 
@@ -79,12 +87,14 @@ def metric_cells(metrics: DataFrame, write_ms: int = DEFAULT_WRITE_MS) -> DataFr
 
 
 def daily_metric_row_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store row keys of the daily metrics with their number of buckets."""
     metrics = report_daily_metrics(spark, tables_dir)
     return metrics.groupBy(metric_row_key(metrics).alias("row_key")).agg(
         F.count(F.lit(1)).alias("buckets"))
 
 
 def metric_rows_to_cells(spark: SparkSession, tables_dir: str, write_ms: int = DEFAULT_WRITE_MS) -> DataFrame:
+    """Daily metric rows as store cells for a bulk write."""
     return metric_cells(report_daily_metrics(spark, tables_dir), write_ms).select(*CELL_COLUMNS)
 
 

@@ -104,14 +104,17 @@ def _with_all_bucket(hourly: DataFrame, value: str) -> DataFrame:
 
 
 def hourly_active(hours: DataFrame) -> DataFrame:
+    """Users per dims, day and hour from hourly firsts."""
     return _count_by(hours, "hour", "users")
 
 
 def daily_active(days: DataFrame) -> DataFrame:
+    """Users per dims and day from daily firsts."""
     return _count_by(days, None, "users")
 
 
 def first_hour_active(days: DataFrame) -> DataFrame:
+    """Users per dims, day and hour of their first report that day."""
     return _count_by(days, "hour", "users")
 
 
@@ -129,6 +132,7 @@ def start_counts(kept_with_starts: DataFrame) -> DataFrame:
 
 
 def metric_rows(df: DataFrame, metric: str, value: str, bucket: str | Column) -> DataFrame:
+    """Counts as metric-table rows (metric name, bucket, value)."""
     b = F.col(bucket) if isinstance(bucket, str) else bucket
     return df.select("app_key", F.lit(metric).alias("metric"), "day", "pkg_id", "app_version",
                      "app_channel", b.alias("bucket"), F.col(value).cast("bigint").alias("value"))
@@ -229,24 +233,28 @@ def report_daily_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hourly_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active users per day and hour under the dims of their first report in the hour."""
     hours = hour_firsts(_kept(spark, tables_dir))
     return hourly_active(hours).select("app_key", "day", "pkg_id", "app_version", "app_channel",
                                        "hour", F.col("users").cast("bigint"))
 
 
 def daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active users per day under the dims of their first report that day."""
     days = day_firsts(hour_firsts(_kept(spark, tables_dir)))
     return daily_active(days).select("app_key", "day", "pkg_id", "app_version", "app_channel",
                                      F.col("users").cast("bigint"))
 
 
 def first_active_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily active users by the hour of their first report that day."""
     days = day_firsts(hour_firsts(_kept(spark, tables_dir)))
     return first_hour_active(days).select("app_key", "day", "pkg_id", "app_version",
                                           "app_channel", "hour", F.col("users").cast("bigint"))
 
 
 def new_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users absent from the registry, counted at their first report, by hour and 'all'."""
     users = user_firsts(day_firsts(hour_firsts(_kept(spark, tables_dir))))
     registry = read_table(spark, tables_dir, "user_registry")
     return new_user_counts(users, registry).select(
@@ -255,6 +263,7 @@ def new_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def app_starts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Launches dated on the report's day, by launch hour and 'all'."""
     kept = _kept(spark, tables_dir, arrays=["starts"], distinct=True)
     return start_counts(kept).select("app_key", "day", "pkg_id", "app_version", "app_channel",
                                      "bucket", F.col("starts").cast("bigint"))

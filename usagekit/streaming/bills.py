@@ -45,8 +45,10 @@ def start_bill_etl(stream: DataFrame, work_dir: str, delay: str = "1 day",
 
 
 def read_bill_details(spark: SparkSession, work_dir: str) -> DataFrame:
+    """The bill-detail table written by the stream so far."""
     return read_batches(spark, os.path.join(work_dir, "bill_detail"), BILL_DETAIL_SCHEMA).drop("batch_id")
 
 
 def read_bill_quarantine(spark: SparkSession, work_dir: str) -> DataFrame:
+    """Records the stream set aside as not JSON objects."""
     return read_batches(spark, os.path.join(work_dir, "quarantine"), QUARANTINE_SCHEMA)

@@ -69,6 +69,7 @@ def start_word_counters(lines: DataFrame, work_dir: str, available_now: bool = T
 
 
 def read_word_counters(spark: SparkSession, work_dir: str) -> DataFrame:
+    """Current word counters: the sum of every batch's increments."""
     inc = read_batches(spark, os.path.join(work_dir, "increments"), WORD_SCHEMA)
     return inc.groupBy("word").agg(F.sum("n").cast("bigint").alias("n"))
 

@@ -113,6 +113,7 @@ def read_registry(spark: SparkSession, work_dir: str, registry: DataFrame) -> Da
 
 
 def read_dictionary(spark: SparkSession, work_dir: str, packages: DataFrame) -> DataFrame:
+    """The starting package dictionary plus every package the stream saw first."""
     p = _paths(work_dir)
     firsts = read_batches(spark, p["package_firsts"], PACKAGE_FIRST_SCHEMA).drop("batch_id")
     added = package_additions(firsts, packages)
@@ -120,6 +121,7 @@ def read_dictionary(spark: SparkSession, work_dir: str, packages: DataFrame) ->
 
 
 def read_new_user_metrics(spark: SparkSession, work_dir: str, registry: DataFrame) -> DataFrame:
+    """new_user metric rows from what the stream has written so far."""
     p = _paths(work_dir)
     hours = read_batches(spark, p["hour_firsts"], HOUR_FIRST_SCHEMA).drop("batch_id")
     users = user_firsts(day_firsts(hour_firsts(hours)))
@@ -188,6 +190,7 @@ def start_counter_lookup(stream: DataFrame, cells: DataFrame, work_dir: str,
 
 
 def read_counter_lookup(spark: SparkSession, work_dir: str) -> DataFrame:
+    """Streamed reports with their prior-period counters, as written so far."""
     schema = T.StructType([T.StructField("topic_partition", T.IntegerType()),
                            T.StructField("msg_offset", T.LongType()),
                            T.StructField("prior_key", T.StringType()), T.StructField("prior_users", T.LongType())])
@@ -230,6 +233,7 @@ def start_batch_sql(stream: DataFrame, work_dir: str, sql: str = BATCH_DIMENSION
 
 
 def read_batch_sql(spark: SparkSession, work_dir: str) -> DataFrame:
+    """All rows the per-batch SQL produced, with their batch ids."""
     schema = T.StructType([T.StructField("day", T.DateType()), T.StructField("hour", T.StringType()),
                            *[T.StructField(c, T.StringType()) for c in
                              ("app_key", "pkg_id", "app_version", "app_channel", "device_type")],
