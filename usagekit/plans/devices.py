@@ -133,3 +133,19 @@ SELECT CAST(enter_time AS DATE) AS day, """ + ", ".join(
     f"CAST(count(*) FILTER (WHERE hour(enter_time) = {h}) AS BIGINT) AS d{h:02d}" for h in range(24)) + """
 FROM device_events WHERE enter_time IS NOT NULL GROUP BY 1
 """
+
+# Reference SQL (DuckDB): profiles of the day six days before 2026-03-28.
+PROFILES_OF_DAY_SQL = """
+SELECT id, device_id, app_key, ctime FROM device_profiles
+WHERE ctime >= TIMESTAMP '2026-03-22 00:00:00' AND ctime < TIMESTAMP '2026-03-23 00:00:00'
+"""
+
+# Reference SQL (DuckDB): per device, sorted event times and distinct profile ids.
+DEVICE_EVENT_PROFILE_COGROUP_SQL = """
+WITH ids AS (SELECT device_id FROM device_events UNION SELECT device_id FROM device_profiles),
+ev AS (SELECT device_id, list_sort(list(enter_time) FILTER (WHERE enter_time IS NOT NULL)) AS t
+       FROM device_events GROUP BY device_id),
+pr AS (SELECT device_id, list_sort(list(DISTINCT id)) AS p FROM device_profiles GROUP BY device_id)
+SELECT ids.device_id, coalesce(ev.t, []) AS event_times, coalesce(pr.p, []) AS profile_ids
+FROM ids LEFT JOIN ev USING (device_id) LEFT JOIN pr USING (device_id)
+"""

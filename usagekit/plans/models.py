@@ -290,3 +290,46 @@ def feature_kernel_density(spark: SparkSession, tables_dir: str, feature: int =
     return kernel_density(_points(spark, tables_dir), _features(feature), list(points), bandwidth)
 
 
+
+
+# Reference SQL (DuckDB) for the deterministic point jobs.
+TRAIN_TEST_SPLIT_SQL = """
+SELECT point_id, CASE WHEN point_id % 10 < 3 THEN 'test' ELSE 'train' END AS subset
+FROM labelled_points WHERE label IS NOT NULL
+"""
+
+AGREEMENT_VOTE_SQL = """
+WITH s AS (
+  SELECT point_id, 1 / (1 + exp(-features[5])) AS s1, 1 / (1 + exp(-features[6])) AS s2 FROM labelled_points
+), v AS (
+  SELECT point_id, CAST(CASE WHEN s1 > 0.6 THEN 1 WHEN s1 < 0.4 THEN -1 ELSE 0 END AS INTEGER) AS vote1,
+         CAST(CASE WHEN s2 > 0.6 THEN 1 WHEN s2 < 0.4 THEN -1 ELSE 0 END AS INTEGER) AS vote2 FROM s
+)
+SELECT point_id, vote1, vote2, CAST(CASE WHEN vote1 = vote2 THEN vote1 ELSE 0 END AS INTEGER) AS vote FROM v
+"""
+
+CLASSIFICATION_METRICS_SQL = """
+WITH p AS (
+  SELECT label, CASE WHEN features[5] > 0 THEN 1.0 ELSE 0.0 END AS prediction FROM labelled_points
+  WHERE label IS NOT NULL
+)
+SELECT CAST(count(*) AS BIGINT) AS n, avg(CAST(label = prediction AS DOUBLE)) AS accuracy,
+       1 - avg(CAST(label = prediction AS DOUBLE)) AS error, avg(CAST(label = prediction AS DOUBLE)) AS precision,
+       avg(CAST(label = prediction AS DOUBLE)) AS recall, avg(CAST(label = prediction AS DOUBLE)) AS f_measure
+FROM p
+"""
+
+INTERACTION_FEATURES_SQL = """
+SELECT point_id, label, [features[5], features[6], features[5] * features[6]] AS x FROM labelled_points
+"""
+
+FEATURE_SUMMARY_SQL = """
+WITH f AS (SELECT unnest(range(12)) AS i, features FROM labelled_points)
+SELECT CAST(i AS INTEGER) AS feature, avg(features[i + 1]) AS mean, var_samp(features[i + 1]) AS variance,
+       CAST(count(*) FILTER (WHERE features[i + 1] <> 0) AS BIGINT) AS nonzeros
+FROM f GROUP BY i
+"""
+
+FEATURE_CORRELATION_SQL = """
+SELECT 4 AS x, 5 AS y, CAST(count(*) AS BIGINT) AS n, corr(features[5], features[6]) AS pearson FROM labelled_points
+"""

@@ -395,3 +395,81 @@ SAME_DAY_REPORTS_SQL = _TIMED_REPORTS_SQL + """
 SELECT topic_partition, msg_offset, arrival_ts, report_time, json_extract_string(value, '$.clientIdMd5') AS client_id_md5
 FROM t WHERE report_time IS NOT NULL AND CAST(report_time AS DATE) = CAST(arrival_ts AS DATE)
 """
+
+_OBJECT_REPORTS_SQL = """
+WITH rec AS (
+  SELECT topic_partition, msg_offset, arrival_ts, value FROM report_messages
+  WHERE json_valid(value) AND json_type(CASE WHEN json_valid(value) THEN value END) = 'OBJECT'
+  QUALIFY row_number() OVER (PARTITION BY topic_partition, msg_offset ORDER BY value) = 1
+)
+"""
+
+# Reference SQL (DuckDB): reports per day, hour and labelled dimensions.
+REPORTS_BY_DIMENSION_SQL = _TIMED_REPORTS_SQL + """
+, d AS (
+  SELECT report_time, """ + ", ".join(
+    f"CASE WHEN json_extract_string(value, '$.{k}') IS NULL OR json_extract_string(value, '$.{k}') IN ('', 'null') "
+    f"THEN 'null' ELSE json_extract_string(value, '$.{k}') END AS {v}"
+    for k, v in (("appKey", "app_key"), ("pkgId", "pkg_id"), ("appVersion", "app_version"),
+                 ("appChannel", "app_channel"), ("deviceType", "device_type"))) + """
+  FROM t WHERE report_time IS NOT NULL
+)
+SELECT CAST(report_time AS DATE) AS day, strftime(report_time, '%H') AS hour, app_key, pkg_id, app_version,
+       app_channel, device_type, CAST(count(*) AS BIGINT) AS reports
+FROM d GROUP BY ALL
+"""
+
+# Reference SQL (DuckDB): reports with their package dictionary fields.
+REPORTS_WITH_PACKAGE_SQL = _OBJECT_REPORTS_SQL + """
+SELECT r.topic_partition, r.msg_offset, json_extract_string(r.value, '$.pkgId') AS pkg_id,
+       p.app_name, p.app_platform, p.product_key
+FROM rec r LEFT JOIN package_dict p ON json_extract_string(r.value, '$.pkgId') = p.pkg_id
+"""
+
+# Reference SQL (DuckDB): registered users without a valid report.
+INACTIVE_REGISTERED_USERS_SQL = _TIMED_REPORTS_SQL + """
+SELECT row_key, app_key, pkg_id, reg_date FROM user_registry r
+WHERE NOT EXISTS (
+  SELECT 1 FROM t WHERE t.report_time IS NOT NULL AND json_extract_string(t.value, '$.appKey') = r.app_key
+    AND json_extract_string(t.value, '$.pkgId') = r.pkg_id
+    AND json_extract_string(t.value, '$.clientIdMd5') = r.client_id_md5)
+"""
+
+# Reference SQL (DuckDB): reporting users flagged against the registry.
+FLAG_KNOWN_USERS_SQL = _OBJECT_REPORTS_SQL + """
+, u AS (
+  SELECT DISTINCT json_extract_string(value, '$.appKey') AS app_key, json_extract_string(value, '$.pkgId') AS pkg_id,
+         json_extract_string(value, '$.clientIdMd5') AS client_id_md5 FROM rec
+)
+SELECT u.app_key, u.pkg_id, u.client_id_md5,
+       EXISTS (SELECT 1 FROM user_registry r WHERE r.app_key = u.app_key AND r.pkg_id = u.pkg_id
+               AND r.client_id_md5 = u.client_id_md5) AS known
+FROM u WHERE app_key IS NOT NULL AND pkg_id IS NOT NULL AND client_id_md5 IS NOT NULL
+"""
+
+# Reference SQL (DuckDB): one row per launch in the starts list.
+REPORT_START_ROWS_SQL = _OBJECT_REPORTS_SQL + """
+, s AS (
+  SELECT topic_partition, msg_offset, json_extract_string(value, '$.clientIdMd5') AS client_id_md5,
+         unnest(range(CAST(coalesce(json_array_length(value, '$.starts'), 0) AS BIGINT))) AS pos, value
+  FROM rec
+)
+SELECT topic_partition, msg_offset, CAST(pos AS INTEGER) AS pos, client_id_md5,
+       json_extract_string(value, '$.starts[' || pos || '].time') AS start_text,
+       try_strptime(json_extract_string(value, '$.starts[' || pos || '].time'), '%Y-%m-%d %H:%M:%S') AS start_time
+FROM s
+"""
+
+# Reference SQL (DuckDB): one row per in-app event.
+REPORT_EVENT_ROWS_SQL = _OBJECT_REPORTS_SQL + """
+, e AS (
+  SELECT topic_partition, msg_offset, json_extract_string(value, '$.appKey') AS app_key,
+         unnest(range(CAST(coalesce(json_array_length(value, '$.events'), 0) AS BIGINT))) AS pos, value
+  FROM rec
+)
+SELECT topic_partition, msg_offset, CAST(pos AS INTEGER) AS pos, app_key,
+       json_extract_string(value, '$.events[' || pos || '].eventId') AS event_id,
+       TRY_CAST(json_extract(value, '$.events[' || pos || '].time') AS BIGINT) AS event_ms,
+       make_timestamp(TRY_CAST(json_extract(value, '$.events[' || pos || '].time') AS BIGINT) * 1000) AS event_time
+FROM e
+"""

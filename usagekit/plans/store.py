@@ -153,3 +153,27 @@ SELECT group_key, CAST(count(x) AS BIGINT) AS n, avg(x) AS mean, stddev_pop(x) A
        min(x) AS min_value, max(x) AS max_value
 FROM v WHERE x IS NOT NULL GROUP BY group_key
 """
+
+# Reference SQL (DuckDB): current hour and day counters of each key as one row.
+METRIC_CELLS_TO_ROWS_SQL = """
+WITH cur AS (
+  SELECT row_key, qualifier, value FROM metric_cells WHERE family = 'd'
+  QUALIFY row_number() OVER (PARTITION BY row_key, family, qualifier ORDER BY version DESC) = 1
+), v AS (
+  SELECT row_key, qualifier,
+         CASE WHEN regexp_full_match(value, '[+-]?[0-9]+') THEN TRY_CAST(value AS BIGINT) END AS x FROM cur
+)
+SELECT row_key, """ + ", ".join(f"max(x) FILTER (WHERE qualifier = '{h:02d}') AS h{h:02d}" for h in range(24)) + """,
+       max(x) FILTER (WHERE qualifier = 'all') AS all_count
+FROM v GROUP BY row_key
+"""
+
+# Reference SQL (DuckDB): the store without every version of the default removed cells.
+METRIC_CELLS_COLUMN_DELETED_SQL = """
+SELECT * FROM metric_cells WHERE NOT (family = 'm' AND qualifier = 'updated_by')
+"""
+
+# Reference SQL (DuckDB): the default key range (byte order).
+METRIC_CELLS_KEY_RANGE_SQL = """
+SELECT * FROM metric_cells WHERE row_key >= 'k' AND row_key < 'r'
+"""
