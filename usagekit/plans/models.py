@@ -333,3 +333,47 @@ FROM f GROUP BY i
 FEATURE_CORRELATION_SQL = """
 SELECT 4 AS x, 5 AS y, CAST(count(*) AS BIGINT) AS n, corr(features[5], features[6]) AS pearson FROM labelled_points
 """
+
+BALANCE_CLASSES_SQL = """
+WITH c AS (SELECT label, count(*) AS n FROM labelled_points WHERE label IS NOT NULL GROUP BY label),
+m AS (SELECT max(n) AS big, min(n) AS small, max(label) FILTER (WHERE n = (SELECT max(n) FROM c)) AS maj FROM c),
+k AS (SELECT c.label, CASE WHEN c.label = m.maj THEN 5 ELSE CAST(floor(5 * m.big / m.small) AS INTEGER) END AS k FROM c, m)
+SELECT p.point_id, CAST(unnest(range(1, k.k + 1)) AS INTEGER) AS copy, p.label
+FROM labelled_points p JOIN k ON p.label = k.label
+"""
+
+CLASS_PRECISION_RECALL_SQL = """
+WITH s AS (
+  SELECT label, 1 / (1 + exp(-features[5])) AS s1, 1 / (1 + exp(-features[6])) AS s2 FROM labelled_points
+  WHERE label IS NOT NULL
+), v AS (
+  SELECT CASE WHEN label = 1 THEN 1 ELSE -1 END AS truth,
+         CASE WHEN s1 > 0.6 THEN 1 WHEN s1 < 0.4 THEN -1 ELSE 0 END AS v1,
+         CASE WHEN s2 > 0.6 THEN 1 WHEN s2 < 0.4 THEN -1 ELSE 0 END AS v2 FROM s
+), w AS (SELECT truth, CASE WHEN v1 = v2 THEN v1 ELSE 0 END AS vote FROM v),
+c AS (SELECT 1 AS class UNION ALL SELECT -1)
+SELECT CAST(c.class AS INTEGER) AS class,
+       CAST(count(*) FILTER (WHERE w.vote = c.class) AS BIGINT) AS predicted,
+       CAST(count(*) FILTER (WHERE w.vote = c.class AND w.truth = c.class) AS BIGINT) AS correct,
+       CAST(count(*) FILTER (WHERE w.truth = c.class) AS BIGINT) AS actual,
+       CAST(count(*) FILTER (WHERE w.vote = c.class AND w.truth = c.class) AS DOUBLE)
+         / nullif(count(*) FILTER (WHERE w.vote = c.class), 0) AS precision,
+       CAST(count(*) FILTER (WHERE w.vote = c.class AND w.truth = c.class) AS DOUBLE)
+         / nullif(count(*) FILTER (WHERE w.truth = c.class), 0) AS recall
+FROM c, w GROUP BY c.class
+"""
+
+FEATURE_KERNEL_DENSITY_SQL = """
+WITH p AS (SELECT unnest([-1.0, 2.0, 5.0]) AS point)
+SELECT p.point, avg(exp(-pow((p.point - l.features[5]) / 3.0, 2) / 2) / (3.0 * sqrt(2 * pi()))) AS density
+FROM p, labelled_points l GROUP BY p.point
+"""
+
+FEATURE_CORRELATION_MATRIX_SQL = """
+WITH f AS (SELECT features FROM labelled_points), ij AS (
+  SELECT a.i, b.j FROM (SELECT unnest(range(12)) AS i) a, (SELECT unnest(range(12)) AS j) b
+)
+SELECT CAST(i AS INTEGER) AS i, CAST(j AS INTEGER) AS j,
+       CASE WHEN i = j THEN 1.0 ELSE corr(features[i + 1], features[j + 1]) END AS pearson
+FROM ij, f GROUP BY i, j
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from usagekit.functions.columns import try_long
 from usagekit.operators.keyed import (CELL_COLUMNS, add_counters, cells_to_rows, delete_cells, delete_rows,
                                       latest_cells, rows_to_cells, scan_key_range, scan_key_regex)
+from usagekit.plans import usage
 from usagekit.plans.usage import metric_row_key, report_daily_metrics
 from usagekit.sources.tables import read_table
 
@@ -177,3 +178,33 @@ SELECT * FROM metric_cells WHERE NOT (family = 'm' AND qualifier = 'updated_by')
 METRIC_CELLS_KEY_RANGE_SQL = """
 SELECT * FROM metric_cells WHERE row_key >= 'k' AND row_key < 'r'
 """
+
+_METRIC_KEYS_SQL = "WITH m AS (" + usage.REPORT_DAILY_METRICS_SQL + """), k AS (
+  SELECT app_key || '#' || metric || '#' || strftime(day, '%Y-%m-%d') || '#' || pkg_id || '#' || app_version
+         || '#' || app_channel AS row_key, bucket, value FROM m
+)
+"""
+
+# Reference SQL (DuckDB): store keys of the daily metrics with their bucket counts.
+DAILY_METRIC_ROW_KEYS_SQL = _METRIC_KEYS_SQL + "SELECT row_key, CAST(count(*) AS BIGINT) AS buckets FROM k GROUP BY row_key"
+
+# Reference SQL (DuckDB): daily metric rows as 'd' cells at the default write time.
+METRIC_ROWS_TO_CELLS_SQL = _METRIC_KEYS_SQL + """
+SELECT row_key, 'd' AS family, bucket AS qualifier, CAST(1775000000000 AS BIGINT) AS version,
+       CAST(value AS VARCHAR) AS value FROM k
+"""
+
+# Reference SQL (DuckDB): stored counters plus the daily metrics' counts.
+ADD_METRIC_COUNTERS_SQL = _METRIC_KEYS_SQL + """
+, cur AS (
+  SELECT row_key, qualifier, value FROM metric_cells WHERE family = 'd'
+  QUALIFY row_number() OVER (PARTITION BY row_key, family, qualifier ORDER BY version DESC) = 1
+), both_sides AS (
+  SELECT row_key, qualifier,
+         coalesce(CASE WHEN regexp_full_match(value, '[+-]?[0-9]+') THEN TRY_CAST(value AS BIGINT) END, 0) AS c
+  FROM cur
+  UNION ALL
+  SELECT row_key, bucket, value FROM k
+)
+SELECT row_key, qualifier, CAST(sum(c) AS BIGINT) AS counter FROM both_sides GROUP BY ALL
+"""

@@ -436,3 +436,11 @@ SELECT pkg_id, CASE WHEN n IS NULL OR n IN ('', 'null') THEN 'null' ELSE n END,
        CASE WHEN k IS NULL OR k IN ('', 'null') THEN 'null' ELSE k END
 FROM pkg_first WHERE pkg_id NOT IN (SELECT pkg_id FROM package_dict)
 """
+
+DAILY_METRIC_WIDE_SQL = "WITH m AS (" + REPORT_DAILY_METRICS_SQL + """)
+SELECT app_key, day, pkg_id, app_version, app_channel,
+       CAST(sum(CASE WHEN metric = 'active_user' THEN value ELSE 0 END) AS BIGINT) AS active_users,
+       CAST(sum(CASE WHEN metric = 'new_user' THEN value ELSE 0 END) AS BIGINT) AS new_users,
+       CAST(sum(CASE WHEN metric = 'start_times' THEN value ELSE 0 END) AS BIGINT) AS starts
+FROM m WHERE bucket = 'all' GROUP BY ALL
+"""
