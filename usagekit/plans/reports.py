@@ -473,3 +473,7 @@ SELECT topic_partition, msg_offset, CAST(pos AS INTEGER) AS pos, app_key,
        make_timestamp(TRY_CAST(json_extract(value, '$.events[' || pos || '].time') AS BIGINT) * 1000) AS event_time
 FROM e
 """
+
+# Reference SQL (DuckDB): the 31 scalar profile fields of each record.
+APP_PROFILES_SQL = _OBJECT_REPORTS_SQL + "SELECT topic_partition, msg_offset, " + ", ".join(
+    f"json_extract_string(value, '$.{f}') AS \"{f}\"" for f in REPORT_SCALARS) + " FROM rec"
