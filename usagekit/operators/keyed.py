@@ -26,7 +26,9 @@ def with_row_key(df: DataFrame, columns: list[str | Column], sep: str = "#", nam
 def rows_to_cells(df: DataFrame, key: str | Column, family: str, qualifier: str | Column,
                   value: str | Column, version: int | Column) -> DataFrame:
     """One cell per row: (row_key, family, qualifier, version, value as text)."""
-    c = lambda x: F.col(x) if isinstance(x, str) else x
+    def c(x: str | Column) -> Column:
+        return F.col(x) if isinstance(x, str) else x
+
     v = version if isinstance(version, Column) else F.lit(version).cast("bigint")
     return df.select(c(key).alias("row_key"), F.lit(family).alias("family"), c(qualifier).alias("qualifier"),
                      v.alias("version"), c(value).cast("string").alias("value"))
