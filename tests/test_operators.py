@@ -116,3 +116,23 @@ def test_jdbc_round_trip(spark):
 def test_scan_key_regex(spark, pattern, expected):
     t = spark.createDataFrame([("r1",), ("r1",), ("r2",), ("x2",)], "row_key STRING")
     assert keyed.scan_key_regex(t, pattern).count() == expected
+
+
+def test_quarantine_records(spark):
+    from usagekit.operators.records import quarantine_records
+    from usagekit.schemas import json_schema
+    # Made-up records: valid, missing a required field, not JSON, null.
+    rows = [(0, 1, '{"a": "x", "b": "y"}'), (0, 2, '{"a": "x"}'), (0, 3, '[1,2]'), (0, 4, None)]
+    df = spark.createDataFrame(rows, "topic_partition INT, msg_offset BIGINT, value STRING")
+    out = {r.msg_offset: r.reason for r in quarantine_records(df, json_schema(["a", "b"]), ["a", "b"]).collect()}
+    assert out == {1: None, 2: "missing:b", 3: "not_json", 4: "null_value"}
+
+
+def test_weighted_dimension_counts(spark, data_root):
+    from usagekit.plans import reports
+    tables = os.path.join(data_root, "sf0.001")
+    base = reports.reports_by_dimension(spark, tables).agg(F.sum("reports")).first()[0]
+    dims = {"pkgId": "pkg_id", "appVersion": "app_version", "appChannel": "app_channel"}
+    doubled = reports.reports_by_dimension(spark, tables, dims=dims, weight=2)
+    assert doubled.columns == ["day", "hour", "pkg_id", "app_version", "app_channel", "reports"]
+    assert doubled.agg(F.sum("reports")).first()[0] == 2 * base

@@ -90,3 +90,19 @@ def report_records(raw: DataFrame, strings: list[str], arrays: list[str] | None
 def explode_nested(df: DataFrame, array: str, keep: list[str]) -> DataFrame:
     """One row per element of a nested array, with its 0-based ``pos``."""
     return df.select(*keep, F.posexplode(array).alias("pos", "_e")).select(*keep, "pos", "_e.*")
+
+
+def quarantine_records(df: DataFrame, schema: T.StructType, required: list[str], value: str = "value",
+                       keep: list[str] | None = None) -> DataFrame:
+    """Decode records and name the first reason each is rejected (null for valid rows).
+
+    Reasons: 'null_value', 'not_json', then 'missing:<field>' for the first
+    required field that is absent or null. Valid and rejected rows together
+    are exactly the input rows, so callers split them with one filter.
+    """
+    keep = POSITION if keep is None else keep
+    parsed = parse_records(df, schema, value=value, keep=[*keep, value])
+    reason = F.when(F.col(value).isNull(), F.lit("null_value")).when(~F.col("is_object"), F.lit("not_json"))
+    for field in required:
+        reason = reason.when(F.col(field).isNull(), F.lit(f"missing:{field}"))
+    return parsed.withColumn("reason", reason).drop("is_object")

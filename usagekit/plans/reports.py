@@ -137,15 +137,23 @@ def reports_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("reports"))
 
 
-def reports_by_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Reports (not users) per day, hour and labelled dimensions."""
-    fields = {"appKey": "app_key", "pkgId": "pkg_id", "appVersion": "app_version",
-              "appChannel": "app_channel", "deviceType": "device_type"}
+DIMENSION_FIELDS = {"appKey": "app_key", "pkgId": "pkg_id", "appVersion": "app_version",
+                    "appChannel": "app_channel", "deviceType": "device_type"}
+
+
+def reports_by_dimension(spark: SparkSession, tables_dir: str, dims: dict[str, str] | None = None,
+                         weight: int = 1) -> DataFrame:
+    """Reports (not users) per day, hour and labelled dimensions, each report counting ``weight``.
+
+    ``dims`` maps payload fields to output names (all five by default); a
+    variant that drops the app key and counts 2 per report passes both.
+    """
+    fields = DIMENSION_FIELDS if dims is None else dims
     recs = _timed(spark, tables_dir, list(fields))
     return (recs.groupBy(F.to_date("report_time").alias("day"),
                          hour_text("report_time").alias("hour"),
                          *[blank_label(k).alias(v) for k, v in fields.items()])
-            .agg(F.count(F.lit(1)).alias("reports")))
+            .agg((F.count(F.lit(1)) * weight).alias("reports")))
 
 
 def hourly_client_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
