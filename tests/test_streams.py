@@ -160,3 +160,15 @@ def test_active_user_state_is_evicted(spark, scratch):
     batch = usage.daily_metrics(usage.kept_reports(raw, arrays=["starts"]), registry) \
         .where(F.col("metric").isin("active_user", "active_user_uniq"))
     assert metrics.exceptAll(batch).count() == 0 and batch.exceptAll(metrics).count() == 0
+
+
+def test_ab_test_rows_for_batches_without_trials(spark, scratch):
+    src, work = os.path.join(scratch, "src"), os.path.join(scratch, "work")
+    rows = [(0, "trials", 0, "true,1.0"), (1, "trials", 0, "false,2.0"), (2, "words", 1, "no trials here"),
+            (3, "trials", 2, "true,1.5"), (4, "trials", 2, "false,2.5")]
+    _write_chunks(spark, src, rows, 3)
+    run_to_end(sfeeds.start_ab_test(_stream(spark, src), work))
+    out = sfeeds.read_ab_test(spark, work).orderBy("batch_no").collect()
+    assert [r.batch_no for r in out] == [0, 1, 2]
+    assert (out[1].n_treat, out[1].n_ctrl) == (1, 1) and out[1].t is None
+    assert (out[2].n_treat, out[2].n_ctrl) == (2, 2) and out[2].t is not None and out[2].stop

@@ -93,8 +93,13 @@ def start_ab_test(lines: DataFrame, work_dir: str, available_now: bool = True) -
     def add(batch: DataFrame, batch_id: int) -> None:
         tr = parse_trials(batch.where(F.col("feed") == "trials"))
         mom = tr.groupBy("batch_no", "treated").agg(
-            F.count(F.lit(1)).alias("n"), F.sum("x").alias("s"), F.sum(F.col("x") * F.col("x")).alias("ss"))
-        write_batch(mom, sink, batch_id)
+            F.count(F.lit(1)).cast("bigint").alias("n"), F.sum("x").alias("s"),
+            F.sum(F.col("x") * F.col("x")).alias("ss"))
+        # Every data batch seen counts as processed, even one without trial lines.
+        seen = batch.select("batch_no").distinct().select(
+            "batch_no", F.lit(None).cast("boolean").alias("treated"), F.lit(0).cast("bigint").alias("n"),
+            F.lit(0.0).alias("s"), F.lit(0.0).alias("ss"))
+        write_batch(mom.unionByName(seen), sink, batch_id)
 
     return _start(lines, add, os.path.join(work_dir, "checkpoint"), available_now)
 
@@ -118,7 +123,8 @@ def read_ab_test(spark: SparkSession, work_dir: str, alpha: float = 0.05, max_ba
     tested = welch_t(stats).withColumn("_k", F.row_number().over(Window.orderBy("batch_no")))
     hit = F.coalesce(F.col("p_value") < alpha, F.lit(False))
     first_hit = F.min(F.when(hit, F.col("_k"))).over(Window.partitionBy())
-    last = F.least(F.coalesce(first_hit, F.lit(max_batches)), F.lit(max_batches))
+    rows = F.max("_k").over(Window.partitionBy())
+    last = F.least(F.coalesce(first_hit, F.lit(max_batches)), F.lit(max_batches), rows)
     out = tested.withColumn("_last", last).where(F.col("_k") <= F.col("_last"))
     return out.select("batch_no", "n_treat", "n_ctrl", "mean_treat", "mean_ctrl", "t", "df", "p_value",
                       (F.col("_k") == F.col("_last")).alias("stop"))
