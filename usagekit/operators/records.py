@@ -31,23 +31,26 @@ def is_object(parsed: str | Column) -> Column:
     return p.isNotNull() & p[CORRUPT].isNull()
 
 
-def spread_for_decode(df: DataFrame) -> DataFrame:
-    """Spread a batch input over all cores when its scan has fewer splits than cores.
+SPREAD_LIMIT = 64
+
+
+def spread_for_decode(df: DataFrame, limit: int = SPREAD_LIMIT) -> DataFrame:
+    """Spread a small batch input over up to ``limit`` tasks when its scan has fewer splits.
 
     JSON decoding is the costly step; an input with a few large splits (for
-    example one file with one row group) would decode in a few tasks. A large
-    input already has many more splits than cores and is left as it is, so
-    no data is shuffled on a cluster.
+    example one file with one row group) would decode in a few tasks. Inputs
+    with ``limit`` splits or more, which covers every large input, are left as
+    they are, so big scans are never reshuffled.
     """
     if df.isStreaming:
         return df
     try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
+        target = min(df.sparkSession.sparkContext.defaultParallelism, limit)
         splits = df.rdd.getNumPartitions()
     except Exception:
         # Sessions without a local context (Spark Connect) leave the input as it is.
         return df
-    return df if splits >= cores else df.repartition(cores)
+    return df if splits >= target else df.repartition(target)
 
 
 def parse_records(df: DataFrame, schema: T.StructType, value: str = "value",
