@@ -139,6 +139,13 @@ def test_report_stream_equals_batch_across_restart(spark, scratch):
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
     grown = sreports.read_registry(spark, work, registry)
     assert grown.count() == grown.select("row_key").distinct().count() == 4
+    packages = spark.createDataFrame([("pkg1", "Known", "ios", "appA")],
+                                     "pkg_id STRING, app_name STRING, app_platform STRING, product_key STRING")
+    kept = usage.kept_reports(raw, extra={"appName": "app_name", "deviceType": "device_type"})
+    batch_dict = packages.unionByName(usage.package_additions(kept, packages))
+    stream_dict = sreports.read_dictionary(spark, work, packages)
+    assert stream_dict.exceptAll(batch_dict).count() == 0 and batch_dict.exceptAll(stream_dict).count() == 0
+    assert sorted(r.pkg_id for r in stream_dict.collect()) == ["pkg0", "pkg1"]
 
 
 def test_active_user_state_is_evicted(spark, scratch):
