@@ -146,6 +146,8 @@ def test_report_stream_equals_batch_across_restart(spark, scratch):
     stream_dict = sreports.read_dictionary(spark, work, packages)
     assert stream_dict.exceptAll(batch_dict).count() == 0 and batch_dict.exceptAll(stream_dict).count() == 0
     assert sorted(r.pkg_id for r in stream_dict.collect()) == ["pkg0", "pkg1"]
+    rejected = [(r.msg_offset, r.reason) for r in sreports.read_report_quarantine(spark, work).collect()]
+    assert rejected == [(999, "not_json")]
 
 
 def test_active_user_state_is_evicted(spark, scratch):

@@ -40,7 +40,7 @@ def parse_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decode_reports(_reports(spark, tables_dir))
 
 
-def quarantine(raw: DataFrame) -> DataFrame:
+def quarantine(raw: DataFrame, distinct: bool = True) -> DataFrame:
     """Every distinct record with the first reason it is rejected, or a null reason when valid."""
     parsed = parse_records(raw, report_schema(["reportTime", "appKey", "pkgId", "clientIdMd5"], []),
                            keep=[*POSITION, "value"])
@@ -50,7 +50,8 @@ def quarantine(raw: DataFrame) -> DataFrame:
               .when(parse_time("reportTime").isNull(), "bad_time")
               .when(F.col("appKey").isNull() | F.col("pkgId").isNull()
                     | F.col("clientIdMd5").isNull(), "no_user"))
-    return distinct_positions(parsed.select(*POSITION, "value", reason.alias("reason")))
+    checked = parsed.select(*POSITION, "value", reason.alias("reason"))
+    return distinct_positions(checked) if distinct else checked
 
 
 def report_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:

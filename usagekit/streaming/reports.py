@@ -59,8 +59,11 @@ def _dedup_positions(stream: DataFrame, delay: str = ARRIVAL_DELAY) -> DataFrame
 
 def kept_report_stream(stream: DataFrame, delay: str = ARRIVAL_DELAY) -> DataFrame:
     """Distinct kept reports of a report stream, with client id, app name, device type and starts."""
-    deduped = _dedup_positions(stream, delay).drop("_arrival")
-    return kept_reports(deduped, extra={"clientId": "client_id", "appName": "app_name", "deviceType": "device_type"},
+    return _kept_with_fields(_dedup_positions(stream, delay).drop("_arrival"))
+
+
+def _kept_with_fields(records: DataFrame) -> DataFrame:
+    return kept_reports(records, extra={"clientId": "client_id", "appName": "app_name", "deviceType": "device_type"},
                         arrays=["starts"], distinct=False)
 
 
@@ -69,26 +72,34 @@ def _paths(work_dir: str) -> dict[str, str]:
             ("hour_firsts", "starts", "package_firsts", "checkpoint", "quarantine")}
 
 
-def write_report_parts(batch: DataFrame, batch_id: int, work_dir: str) -> None:
-    """One micro-batch: hourly firsts (with client id), hourly launch counts and package firsts."""
+def write_report_parts(raw_batch: DataFrame, batch_id: int, work_dir: str) -> None:
+    """One micro-batch of distinct records: rejected records with their reason go to the
+    quarantine sink; kept reports give hourly firsts (with client id), hourly launch counts
+    and package firsts."""
+    from usagekit.plans.reports import quarantine
     p = _paths(work_dir)
-    batch = batch.persist()
+    raw_batch = raw_batch.persist()
+    batch = None
     try:
-        if not has_rows(batch):
+        if not has_rows(raw_batch):
             return
+        write_batch(quarantine(raw_batch, distinct=False).where("reason IS NOT NULL"), p["quarantine"], batch_id)
+        batch = _kept_with_fields(raw_batch).persist()
         write_batch(hour_firsts(batch, ("client_id",)), p["hour_firsts"], batch_id)
         write_batch(start_hourly(batch), p["starts"], batch_id)
         firsts = batch.groupBy("pkg_id").agg(F.min(F.struct(*ORDER, "app_name", "device_type", "app_key")).alias("f"))
         write_batch(firsts.select("pkg_id", "f.*"), p["package_firsts"], batch_id)
     finally:
-        batch.unpersist()
+        if batch is not None:
+            batch.unpersist()
+        raw_batch.unpersist()
 
 
 def start_report_metrics(stream: DataFrame, work_dir: str, available_now: bool = True) -> StreamingQuery:
     """Start the streaming flagship: every micro-batch writes its partial results."""
     p = _paths(work_dir)
-    kept = kept_report_stream(stream)
-    writer = (kept.writeStream.foreachBatch(lambda df, bid: write_report_parts(df, bid, work_dir))
+    records = _dedup_positions(stream).drop("_arrival")
+    writer = (records.writeStream.foreachBatch(lambda df, bid: write_report_parts(df, bid, work_dir))
               .option("checkpointLocation", p["checkpoint"]))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")
     return writer.start()
@@ -102,6 +113,16 @@ def read_report_metrics(spark: SparkSession, work_dir: str, registry: DataFrame)
     return metrics_from_parts(hours, starts, registry).select(*METRIC_COLUMNS)
 
 
+QUARANTINE_SCHEMA = T.StructType([T.StructField("topic_partition", T.IntegerType()),
+                                  T.StructField("msg_offset", T.LongType()), T.StructField("value", T.StringType()),
+                                  T.StructField("reason", T.StringType())])
+
+
+def read_report_quarantine(spark: SparkSession, work_dir: str) -> DataFrame:
+    """Records the stream rejected, with the first reason each was rejected."""
+    return read_batches(spark, _paths(work_dir)["quarantine"], QUARANTINE_SCHEMA).drop("batch_id")
+
+
 def read_registry(spark: SparkSession, work_dir: str, registry: DataFrame) -> DataFrame:
     """The starting registry plus every user the stream saw first."""
     p = _paths(work_dir)
