@@ -4,9 +4,10 @@ The report topic arrives as a stream of (topic_partition, msg_offset,
 arrival_ts, value) rows. Copies of a delivery are dropped with a watermark on
 arrival time, so that dedup state is evicted once a day has closed. Each
 micro-batch writes its rejected records (with the reason) and its partial
-results (hourly firsts, launch counts, package firsts) under ``batch_id=N``; readers re-reduce them with min and sum, so the
-final tables equal the batch jobs whatever the batch boundaries, and a
-replayed batch only rewrites its own folder.
+results (hourly firsts, launch counts, package firsts) under ``batch_id=N``;
+readers re-reduce them with min and sum, so the final tables equal the batch
+jobs whatever the batch boundaries, and a replayed batch only rewrites its own
+folder.
 """
 
 from __future__ import annotations
