@@ -3,7 +3,7 @@ calendar keys, time shifts, report counts and joins to the registry and dictiona
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from usagekit.functions.calendar import calendar_fields, durations, shifted_periods
@@ -40,17 +40,25 @@ def parse_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decode_reports(_reports(spark, tables_dir))
 
 
+def rejection_reason(value: str = "value") -> Column:
+    """First reason a decoded report is rejected, or null when it is valid.
+
+    Needs the ``is_object`` flag and the reportTime, appKey, pkgId and
+    clientIdMd5 fields of :func:`parse_records`.
+    """
+    return (F.when(F.col(value).isNull(), "null_value")
+            .when(~F.col("is_object"), "not_json")
+            .when(F.col("reportTime").isNull(), "no_time")
+            .when(parse_time("reportTime").isNull(), "bad_time")
+            .when(F.col("appKey").isNull() | F.col("pkgId").isNull()
+                  | F.col("clientIdMd5").isNull(), "no_user"))
+
+
 def quarantine(raw: DataFrame, distinct: bool = True) -> DataFrame:
     """Every distinct record with the first reason it is rejected, or a null reason when valid."""
     parsed = parse_records(raw, report_schema(["reportTime", "appKey", "pkgId", "clientIdMd5"], []),
                            keep=[*POSITION, "value"])
-    reason = (F.when(F.col("value").isNull(), "null_value")
-              .when(~F.col("is_object"), "not_json")
-              .when(F.col("reportTime").isNull(), "no_time")
-              .when(parse_time("reportTime").isNull(), "bad_time")
-              .when(F.col("appKey").isNull() | F.col("pkgId").isNull()
-                    | F.col("clientIdMd5").isNull(), "no_user"))
-    checked = parsed.select(*POSITION, "value", reason.alias("reason"))
+    checked = parsed.select(*POSITION, "value", rejection_reason().alias("reason"))
     return distinct_positions(checked) if distinct else checked
 
 

@@ -40,9 +40,20 @@ def kept_reports(raw: DataFrame, extra: dict[str, str] | None = None,
     attribution takes a minimum, which copies cannot change, so it skips the
     deduplicating shuffle.
     """
+    recs = report_records(raw, kept_fields(extra), arrays, distinct=distinct)
+    return kept_from_records(recs, extra, arrays)
+
+
+def kept_fields(extra: dict[str, str] | None = None) -> list[str]:
+    """Payload fields a kept report needs, plus the named extras."""
+    strings = ["reportTime", "appKey", "pkgId", "appVersion", "appChannel", "clientIdMd5", *(extra or {})]
+    return list(dict.fromkeys(strings))
+
+
+def kept_from_records(recs: DataFrame, extra: dict[str, str] | None = None,
+                      arrays: list[str] | None = None) -> DataFrame:
+    """Kept reports from already decoded JSON-object records (see :func:`kept_reports`)."""
     extra = extra or {}
-    strings = ["reportTime", "appKey", "pkgId", "appVersion", "appChannel", "clientIdMd5", *extra]
-    recs = report_records(raw, list(dict.fromkeys(strings)), arrays, distinct=distinct)
     out = recs.select(
         *POSITION, "arrival_ts",
         parse_time("reportTime").alias("report_time"),

@@ -22,9 +22,10 @@ from pyspark.sql.streaming import StreamingQuery
 from usagekit.functions.columns import blank_label
 from usagekit.operators.keyed import latest_cells
 from usagekit.operators.records import POSITION
-from usagekit.plans.usage import (METRIC_COLUMNS, ORDER, USER, metric_rows, daily_active, day_firsts,
-                                  first_hour_active, hour_firsts, hourly_active, kept_reports, metrics_from_parts,
-                                  new_user_counts, package_additions, registry_additions, start_hourly, user_firsts)
+from usagekit.plans.usage import (METRIC_COLUMNS, ORDER, USER, daily_active, day_firsts, first_hour_active,
+                                  hour_firsts, hourly_active, kept_fields, kept_from_records, kept_reports,
+                                  metric_rows, metrics_from_parts, new_user_counts, package_additions,
+                                  registry_additions, start_hourly, user_firsts)
 from usagekit.functions.columns import row_key, try_long
 from usagekit.streaming.sinks import has_rows, read_batches, write_batch
 
@@ -64,8 +65,7 @@ def kept_report_stream(stream: DataFrame, delay: str = ARRIVAL_DELAY) -> DataFra
 
 
 def _kept_with_fields(records: DataFrame) -> DataFrame:
-    return kept_reports(records, extra={"clientId": "client_id", "appName": "app_name", "deviceType": "device_type"},
-                        arrays=["starts"], distinct=False)
+    return kept_reports(records, extra=KEPT_EXTRA, arrays=["starts"], distinct=False)
 
 
 def _paths(work_dir: str) -> dict[str, str]:
@@ -73,19 +73,26 @@ def _paths(work_dir: str) -> dict[str, str]:
             ("hour_firsts", "starts", "package_firsts", "checkpoint", "quarantine")}
 
 
+KEPT_EXTRA = {"clientId": "client_id", "appName": "app_name", "deviceType": "device_type"}
+
+
 def write_report_parts(raw_batch: DataFrame, batch_id: int, work_dir: str) -> None:
-    """One micro-batch of distinct records: rejected records with their reason go to the
-    quarantine sink; kept reports give hourly firsts (with client id), hourly launch counts
-    and package firsts."""
-    from usagekit.plans.reports import quarantine
+    """One micro-batch of distinct records, decoded once: rejected records with their reason go
+    to the quarantine sink; kept reports give hourly firsts (with client id), hourly launch
+    counts and package firsts."""
+    from usagekit.plans.reports import rejection_reason
+    from usagekit.operators.records import parse_records
+    from usagekit.schemas import report_schema
     p = _paths(work_dir)
-    raw_batch = raw_batch.persist()
+    schema = report_schema(kept_fields(KEPT_EXTRA), ["starts"])
+    decoded = parse_records(raw_batch, schema, keep=[*POSITION, "arrival_ts", "value"]).persist()
     batch = None
     try:
-        if not has_rows(raw_batch):
+        if not has_rows(decoded):
             return
-        write_batch(quarantine(raw_batch, distinct=False).where("reason IS NOT NULL"), p["quarantine"], batch_id)
-        batch = _kept_with_fields(raw_batch).persist()
+        rejected = decoded.select(*POSITION, "value", rejection_reason().alias("reason")).where("reason IS NOT NULL")
+        write_batch(rejected, p["quarantine"], batch_id)
+        batch = kept_from_records(decoded.where("is_object"), KEPT_EXTRA, ["starts"]).persist()
         write_batch(hour_firsts(batch, ("client_id",)), p["hour_firsts"], batch_id)
         write_batch(start_hourly(batch), p["starts"], batch_id)
         firsts = batch.groupBy("pkg_id").agg(F.min(F.struct(*ORDER, "app_name", "device_type", "app_key")).alias("f"))
@@ -93,7 +100,7 @@ def write_report_parts(raw_batch: DataFrame, batch_id: int, work_dir: str) -> No
     finally:
         if batch is not None:
             batch.unpersist()
-        raw_batch.unpersist()
+        decoded.unpersist()
 
 
 def start_report_metrics(stream: DataFrame, work_dir: str, available_now: bool = True) -> StreamingQuery:
