@@ -95,7 +95,7 @@ def cosines(rows: np.ndarray, mean: np.ndarray, scale: np.ndarray) -> np.ndarray
     return np.hstack([np.sqrt(2 / FEATURES) * np.cos(scaled @ directions + shift), np.ones((len(rows), 1))])
 
 
-def isotonic(at: np.ndarray, ones: np.ndarray, rows: np.ndarray) -> np.ndarray:
+def isotonic(ones: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """The non-decreasing means closest to ``ones / rows``: neighbours that fall are pooled."""
     pools: list[list[float]] = []
     for one, n in zip(ones, rows):
@@ -138,32 +138,35 @@ def fit_quality(statistics: DataFrame, labels: DataFrame) -> QualityModel | None
     sums[cells["k"]] = cells["v"]
     sums = sums.reshape(size, size + 1)
     weights = np.linalg.solve(sums[:, :size] + PENALTY * np.eye(size), sums[:, size])
-    model = QualityModel(mean, scale, weights, np.array([0.0, 1.0]), np.array([0.0, 1.0]))
-    step = F.round((F.greatest(F.lit(-0.5), F.least(F.lit(1.5), model.score(F.col("statistics"))))) * STEPS)
-    # The bins of the raw score bound what reaches this process.
-    model.at, model.value = np.array([-1.0, 2.0]), np.array([-1.0, 2.0])
+    # Until it is calibrated the model returns the raw score, within these ends.
+    ends = np.array([-0.5, 1.5])
+    model = QualityModel(mean, scale, weights, ends, ends)
+    step = F.round(model.score(F.col("statistics")) * STEPS)
+    # The steps bound what reaches this process.
     bins = (rows.where("fold = 1").groupBy(step.alias("step")).agg(F.sum("y").alias("ones"), F.count("*").alias("n"))
             .orderBy("step").toPandas())
     if len(bins):
         model.at = bins["step"].to_numpy() / STEPS
-        # Half a row of each label keeps the ends away from certainty.
-        model.value = isotonic(model.at, bins["ones"].to_numpy(float), bins["n"].to_numpy(float))
+        model.value = isotonic(bins["ones"].to_numpy(float), bins["n"].to_numpy(float))
     else:
-        model.at, model.value = np.array([0.0, 1.0]), np.array([0.0, 1.0])
+        model.at = model.value = np.array([0.0, 1.0])
     return model
 
 
-def with_quality(rows: DataFrame, model: QualityModel | None, score: str = "score") -> DataFrame:
-    """Add the score of each row's ``statistics``; without a model every score is 0.5."""
-    return rows.withColumn(score, model.score(F.col("statistics")) if model else F.lit(0.5))
+def score_documents(docs: DataFrame, labels: DataFrame, keep: list[str]) -> DataFrame:
+    """The columns ``keep`` of every row of ``docs`` (doc_id, text, ...) with its quality ``score``.
+
+    An earlier column named score is replaced. Without any label every score is 0.5.
+    """
+    ship_package(docs.sparkSession)
+    names = [c for c in keep if c != "score"]
+    rows = saved(docs.select(*names, F.col("doc_id").alias("_doc"), document_statistics(F.col("text")).alias("_statistics")), "statistics")
+    model = fit_quality(rows.select(F.col("_doc").alias("doc_id"), F.col("_statistics").alias("statistics")), labels)
+    return rows.select(*names, (model.score(F.col("_statistics")) if model else F.lit(0.5)).alias("score"))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score of every document and the verdict at the standard threshold."""
-    ship_package(spark)
-    docs = read_table(spark, tables_dir, "documents")
-    rows = saved(docs.select("doc_id", document_statistics(F.col("text")).alias("statistics")), "statistics")
-    model = fit_quality(rows, read_table(spark, tables_dir, "labels"))
-    return with_quality(rows, model).select(
-        "doc_id", (id_remainder(F.col("doc_id"), FOLDS) == 0).alias("held_out"), "score",
-        (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
+    scored = score_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"), ["doc_id"])
+    return scored.select("doc_id", (id_remainder(F.col("doc_id"), FOLDS) == 0).alias("held_out"), "score",
+                         (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
