@@ -27,6 +27,8 @@ from usagekit.sources.tables import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 CACHED_WORDS = 300_000  # per Python worker; a full cache is emptied, never limits what is encoded
+# Letters that normalisation keeps, then punctuation.
+PLAIN = re.compile("([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)([.,;:!?]*)")
 LONG_WORD = 60          # characters; longer words are not worth keeping
 
 
@@ -118,6 +120,9 @@ class Encoder:
         # Splitting at white space first changes nothing when the file drops white space anyway.
         self.by_chunk = not any(self.splitter.pre_tokenize_str(self._normal(c)) for c in (" ", "\n"))
         self.words = lru_cache(CACHED_WORDS)(self._word)
+        self.pieces = lru_cache(CACHED_WORDS)(self._piece)
+        # Whether case is dropped and punctuation stands alone, so that all forms of a word share its ids.
+        self.by_word = self.by_chunk and self._piece("The,") == self._piece("the") + self._piece(",")
         self.chunks: dict[str, list[int]] = {}
 
     def _normal(self, text: str) -> str:
@@ -138,7 +143,10 @@ class Encoder:
         return ids
 
     def _chunk(self, text: str) -> list[int]:
-        if not self.special_pattern or "<" not in text:
+        if self.by_word and len(text) <= LONG_WORD and (plain := PLAIN.fullmatch(text)):
+            word = plain[1].lower()
+            return (self.words(word) if word.isascii() else self.pieces(word)) + (self.pieces(plain[2]) if plain[2] else [])
+        if not self.special_pattern or not self.special_pattern.search(text):
             return self._piece(text)
         parts = self.special_pattern.split(text)
         return [i for p in parts if p for i in ([self.special[p]] if p in self.special else self._piece(p))]

@@ -9,7 +9,6 @@ finding its occurrences take one step per plane.
 from __future__ import annotations
 
 import os
-import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -18,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from usagekit.llm.bpe import tokenizer_text
+from usagekit.llm.bpe import PLAIN, tokenizer_text
 from usagekit.llm.storage import ship_package, work_path
 from usagekit.sources.tables import read_table
 
@@ -144,6 +143,36 @@ class ChunkEncoder:
         self.bits = max(1, (self.library.get_vocab_size() - 1).bit_length())
         self.by_chunk = not self.library.encode(" \n ", add_special_tokens=False).ids
         self.known: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}
+        self.model = self.library.model
+        the, comma, both = (self._ids([t])[0] for t in ("the", ",", "The,"))
+        # Whether case is dropped and punctuation stands alone, so that all forms of a word share its ids.
+        self.by_word = self.by_chunk and both == the + comma and the == self._word("the")
+
+    def _word(self, word: str) -> bytes:
+        """Ids of a word in lower case, which neither normalisation nor splitting changes."""
+        if word.isascii():
+            return np.array([t.id for t in self.model.tokenize(word)], "<u4").tobytes()
+        return self._ids([word])[0]
+
+    def _learn(self, chunks: list[str]) -> None:
+        """Add the ids of new chunks; a word with punctuation behind it is put together from both."""
+        rest = []
+        for chunk in chunks:
+            found = PLAIN.fullmatch(chunk) if self.by_word else None
+            if not found:
+                rest.append(chunk)
+                continue
+            ids = b""
+            for piece in (found[1].lower(), found[2]):
+                if piece:
+                    if piece not in self.words:
+                        self.words[piece] = self._word(piece) if piece[0].isalpha() else self._ids([piece])[0]
+                    ids += self.words[piece]
+            self.known[chunk] = ids
+        self.known.update(zip(rest, self._ids(rest)))
+        if len(self.words) > CACHED_CHUNKS:
+            self.words.clear()
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
@@ -156,7 +185,7 @@ class ChunkEncoder:
         if len(known) + len(fresh) > CACHED_CHUNKS:
             known.clear()
             fresh = list({c for chunks in split if chunks for c in chunks})
-        known.update(zip(fresh, self._ids(fresh)))
+        self._learn(fresh)
         return [b"".join(map(known.__getitem__, chunks)) if chunks is not None else self._ids([text or ""])[0]
                 for text, chunks in zip(texts, split)]
 
