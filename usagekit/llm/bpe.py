@@ -32,6 +32,15 @@ PLAIN = re.compile("([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)([.,;:!?]*
 LONG_WORD = 60          # characters; longer words are not worth keeping
 
 
+# Byte-level tokenizers name bytes that do not print by characters from 256 on, in order.
+BYTE_NAMES = {b: chr(256 + n) for n, b in enumerate([*range(33), *range(127, 161), 173])}
+
+
+def byte_names(text: str) -> str:
+    """The UTF-8 bytes of a text as the characters that byte-level tokenizers use for them."""
+    return text if text.isascii() and text.isalpha() else text.encode().decode("latin-1").translate(BYTE_NAMES)
+
+
 def tokenizer_text(path: str | None = None) -> str:
     """The tokenizer's JSON; ``path`` defaults to the word tokenizer in ``TOKENIZER_DIR``."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), encoding="utf-8") as file:
@@ -42,14 +51,16 @@ class MergeTransducer:
     """Turns the symbols of one word into token ids with a buffer of fixed size."""
 
     def __init__(self, vocab: dict[str, int], merges: list[tuple[str, str]], suffix: str = ""):
-        self.rank: dict[tuple[int, int], tuple[int, int]] = {}
+        self.rank: dict[tuple[int, int], int] = {}
+        self.merged: list[int] = []
         cut = len(suffix)
         size = {}
         reach, spine, ahead = {}, {}, 0
         for rank, (left, right) in enumerate(merges):
             merged = vocab[left + right]
             a, b = vocab[left], vocab[right]
-            self.rank.setdefault((a, b), (rank, merged))
+            self.rank.setdefault((a, b), rank)
+            self.merged.append(merged)
             for token, name in ((a, left), (b, right)):
                 size.setdefault(token, len(name) - (cut if cut and name.endswith(suffix) else 0))
             # What lies behind the right part can take it (or a token it was made
@@ -63,20 +74,17 @@ class MergeTransducer:
 
     def merge(self, symbols: list[int]) -> list[int]:
         """Apply the merges by rank, leftmost first, until none fits."""
-        rank = self.rank
-        while len(symbols) > 1:
-            best = min((found for pair in zip(symbols, symbols[1:]) if (found := rank.get(pair))), default=None)
-            if best is None:
-                break
-            out, at, last = [], 0, len(symbols) - 1
-            while at <= last:
-                if at < last and rank.get((symbols[at], symbols[at + 1])) == best:
-                    out.append(best[1])
-                    at += 2
-                else:
-                    out.append(symbols[at])
-                    at += 1
-            symbols = out
+        get, none = self.rank.get, len(self.merged)
+        symbols = list(symbols)
+        ranks = [get(pair, none) for pair in zip(symbols, symbols[1:])]
+        while ranks and (best := min(ranks)) < none:
+            at = ranks.index(best)
+            symbols[at:at + 2] = [self.merged[best]]
+            del ranks[at]
+            if at:
+                ranks[at - 1] = get((symbols[at - 1], symbols[at]), none)
+            if at < len(ranks):
+                ranks[at] = get((symbols[at], symbols[at + 1]), none)
         return symbols
 
     def stream(self, symbols: Iterable[int], length: dict[int, int]) -> Iterator[int]:
@@ -122,7 +130,8 @@ class Encoder:
         self.words = lru_cache(CACHED_WORDS)(self._word)
         self.pieces = lru_cache(CACHED_WORDS)(self._piece)
         # Whether case is dropped and punctuation stands alone, so that all forms of a word share its ids.
-        self.by_word = self.by_chunk and self._piece("The,") == self._piece("the") + self._piece(",")
+        self.by_word = self.by_chunk and all(
+            self._piece(f"{word}é,".capitalize()) == self._word(byte_names(f"{word}é")) + self._piece(",") for word in ("the", "ça"))
         self.chunks: dict[str, list[int]] = {}
 
     def _normal(self, text: str) -> str:
@@ -144,8 +153,7 @@ class Encoder:
 
     def _chunk(self, text: str) -> list[int]:
         if self.by_word and len(text) <= LONG_WORD and (plain := PLAIN.fullmatch(text)):
-            word = plain[1].lower()
-            return (self.words(word) if word.isascii() else self.pieces(word)) + (self.pieces(plain[2]) if plain[2] else [])
+            return self.words(byte_names(plain[1].lower())) + (self.pieces(plain[2]) if plain[2] else [])
         if not self.special_pattern or not self.special_pattern.search(text):
             return self._piece(text)
         parts = self.special_pattern.split(text)
@@ -187,9 +195,7 @@ class Decoder:
             raise ValueError(f"decoder {kind} is not supported")
         self.between = b"" if kind else b" "
         if kind:
-            plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-            others = [b for b in range(256) if b not in plain]
-            byte_of = {chr(b): b for b in plain} | {chr(256 + n): b for n, b in enumerate(others)}
+            byte_of = {BYTE_NAMES.get(b, chr(b)): b for b in range(256)}
             self.pieces = {i: bytes(byte_of[c] for c in t) if all(c in byte_of for c in t) else t.encode()
                            for i, t in names.items()}
         else:

@@ -17,13 +17,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from usagekit.llm.bpe import PLAIN, tokenizer_text
+from usagekit.llm.bpe import PLAIN, byte_names, tokenizer_text
 from usagekit.llm.storage import ship_package, work_path
 from usagekit.sources.tables import read_table
 
 SHARD_TOKENS = 1 << 22  # tokens after which a shard is closed; bounds a task's memory
 END_ID = 1              # appended to each document
-CACHED_CHUNKS = 400_000
+CACHED_CHUNKS = 600_000
 BLOCK = 64              # bytes of a plane between two running counts
 
 
@@ -145,15 +145,13 @@ class ChunkEncoder:
         self.known: dict[str, bytes] = {}
         self.words: dict[str, bytes] = {}
         self.model = self.library.model
-        the, comma, both = (self._ids([t])[0] for t in ("the", ",", "The,"))
+        word, comma, both = (self._ids([t])[0] for t in ("thé", ",", "Thé,"))
         # Whether case is dropped and punctuation stands alone, so that all forms of a word share its ids.
-        self.by_word = self.by_chunk and both == the + comma and the == self._word("the")
+        self.by_word = self.by_chunk and both == word + comma and word == self._word("thé")
 
     def _word(self, word: str) -> bytes:
         """Ids of a word in lower case, which neither normalisation nor splitting changes."""
-        if word.isascii():
-            return np.array([t.id for t in self.model.tokenize(word)], "<u4").tobytes()
-        return self._ids([word])[0]
+        return np.array([t.id for t in self.model.tokenize(byte_names(word))], "<u4").tobytes()
 
     def _learn(self, chunks: list[str]) -> None:
         """Add the ids of new chunks; a word with punctuation behind it is put together from both."""
