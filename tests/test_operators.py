@@ -136,3 +136,15 @@ def test_weighted_dimension_counts(spark, data_root):
     doubled = reports.reports_by_dimension(spark, tables, dims=dims, weight=2)
     assert doubled.columns == ["day", "hour", "pkg_id", "app_version", "app_channel", "reports"]
     assert doubled.agg(F.sum("reports")).first()[0] == 2 * base
+
+
+def test_positions_of_many_wide_rows(spark):
+    """Positions stay right when rows carry columns that counting does not need."""
+    from usagekit.operators.relational import ranked
+    rows = spark.range(500_000).select(F.xxhash64("id").alias("key"), F.sha2(F.col("id").cast("string"), 256).alias("wide"),
+                                       F.repeat(F.col("id").cast("string"), 5).alias("more"))
+    found = ranked(rows, ["key"]).select("position", "key", "wide")
+    keys = sorted(r.key for r in rows.select("key").toLocalIterator())
+    got = found.select("position", "key").toPandas().sort_values("position")
+    assert got["position"].tolist() == list(range(1, len(keys) + 1))
+    assert got["key"].tolist() == keys

@@ -24,7 +24,7 @@ def row_key(*parts: str | Column, sep: str = "#") -> Column:
     return F.concat_ws(sep, *[F.coalesce(col_of(p).cast("string"), F.lit(NULL_LABEL)) for p in parts])
 
 
-_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def parse_time(c: str | Column, fmt: str = TIME_FORMAT) -> Column:
@@ -49,7 +49,7 @@ def parse_time(c: str | Column, fmt: str = TIME_FORMAT) -> Column:
 def try_long(c: str | Column) -> Column:
     """Text as a 64-bit integer: optional sign and digits only, else null."""
     c = col_of(c)
-    return F.when(c.rlike(r"^[+-]?[0-9]+$"), c.try_cast("bigint"))
+    return F.when(c.rlike(r"^[+-]?[0-9]+\z"), c.try_cast("bigint"))
 
 
 def pad2(c: Column) -> Column:

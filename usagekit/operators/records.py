@@ -16,7 +16,8 @@ from pyspark.sql import types as T
 from usagekit.schemas import CORRUPT, report_schema
 
 POSITION = ["topic_partition", "msg_offset"]
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT,
+                 "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def decode_json(column: str | Column, schema: T.StructType) -> Column:

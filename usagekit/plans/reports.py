@@ -217,7 +217,7 @@ def inactive_registered_users(spark: SparkSession, tables_dir: str) -> DataFrame
                           [], keep=POSITION, distinct=False)
     active = recs.where(parse_time("reportTime").isNotNull()).select(
         F.col("appKey").alias("app_key"), F.col("pkgId").alias("pkg_id"),
-        F.col("clientIdMd5").alias("client_id_md5"))
+        F.col("clientIdMd5").alias("client_id_md5")).distinct()  # else a busy user's reports meet in one task
     reg = _registry(spark, tables_dir)
     return reg.join(active, ["app_key", "pkg_id", "client_id_md5"], "left_anti") \
         .select("row_key", "app_key", "pkg_id", "reg_date")

@@ -21,12 +21,12 @@ QUARANTINE_SCHEMA = T.StructType([T.StructField("topic_partition", T.IntegerType
                                   T.StructField("msg_offset", T.LongType()), T.StructField("value", T.StringType())])
 
 
-def start_bill_etl(stream: DataFrame, work_dir: str, delay: str = "1 day",
-                   available_now: bool = True) -> StreamingQuery:
-    """Append each micro-batch's bill-detail rows; copies of a delivery are dropped within the watermark."""
-    deduped = (stream.withColumn("_arrival", F.col("arrival_ts").cast("timestamp"))
-               .withWatermark("_arrival", delay).dropDuplicatesWithinWatermark(POSITION))
-    parsed = parse_records(deduped, ACTION_SCHEMA, keep=[*POSITION, "arrival_ts", "value"])
+def start_bill_etl(stream: DataFrame, work_dir: str, available_now: bool = True) -> StreamingQuery:
+    """Append each micro-batch's bill-detail rows, however late its records are.
+
+    Copies of a record share its position; the readers return one of them.
+    """
+    parsed = parse_records(stream, ACTION_SCHEMA, keep=[*POSITION, "arrival_ts", "value"])
     details, rejected = os.path.join(work_dir, "bill_detail"), os.path.join(work_dir, "quarantine")
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -46,9 +46,9 @@ def start_bill_etl(stream: DataFrame, work_dir: str, delay: str = "1 day",
 
 def read_bill_details(spark: SparkSession, work_dir: str) -> DataFrame:
     """The bill-detail table written by the stream so far."""
-    return read_batches(spark, os.path.join(work_dir, "bill_detail"), BILL_DETAIL_SCHEMA).drop("batch_id")
+    return read_batches(spark, os.path.join(work_dir, "bill_detail"), BILL_DETAIL_SCHEMA).drop("batch_id").dropDuplicates(POSITION)
 
 
 def read_bill_quarantine(spark: SparkSession, work_dir: str) -> DataFrame:
     """Records the stream set aside as not JSON objects."""
-    return read_batches(spark, os.path.join(work_dir, "quarantine"), QUARANTINE_SCHEMA)
+    return read_batches(spark, os.path.join(work_dir, "quarantine"), QUARANTINE_SCHEMA).dropDuplicates(POSITION)
