@@ -46,9 +46,9 @@ def start_bill_etl(stream: DataFrame, work_dir: str, available_now: bool = True)
 
 def read_bill_details(spark: SparkSession, work_dir: str) -> DataFrame:
     """The bill-detail table written by the stream so far."""
-    return read_batches(spark, os.path.join(work_dir, "bill_detail"), BILL_DETAIL_SCHEMA).drop("batch_id").dropDuplicates(POSITION)
+    return read_batches(spark, os.path.join(work_dir, "bill_detail"), BILL_DETAIL_SCHEMA).drop("batch_id").distinct()
 
 
 def read_bill_quarantine(spark: SparkSession, work_dir: str) -> DataFrame:
     """Records the stream set aside as not JSON objects."""
-    return read_batches(spark, os.path.join(work_dir, "quarantine"), QUARANTINE_SCHEMA).dropDuplicates(POSITION)
+    return read_batches(spark, os.path.join(work_dir, "quarantine"), QUARANTINE_SCHEMA).drop("batch_id").distinct()
