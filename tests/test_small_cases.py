@@ -6,12 +6,12 @@ import datetime as dt
 import json
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from usagekit.functions.calendar import calendar_fields
-from usagekit.functions.distributions import chi2_sf, kolmogorov_sf, t_two_sided
+from usagekit.functions.distributions import chi2_sf, kolmogorov_sf, standard_normal_cdf, t_two_sided
 from usagekit.operators import keyed, ml, relational, stats
 from usagekit.operators.graph import page_rank
 from usagekit.plans import bills, usage
@@ -82,43 +82,60 @@ def test_late_and_blank_reports(spark):
         ("md5-u1", "null", "null"), ("md5-u2", "null", "null")]
 
 
-# ------------------------------------------------------------------ relational
-
-
-@pytest.fixture(scope="module")
-def xy(spark):
-    x = spark.createDataFrame([("A", 1), ("B", 2), ("A", 2), ("B", 3)], "k STRING, v INT")
-    y = spark.createDataFrame([("A", "A1"), ("B", "B1"), ("A", "A2"), ("B", "B2")], "k STRING, w STRING")
-    return x, y
-
-
-def test_joins(spark, xy):
-    x, y = xy
-    assert relational.inner_join(x, y, ["k"]).count() == 8
-    left = relational.left_join(x.union(spark.createDataFrame([("C", 1)], x.schema)), y, ["k"])
-    assert left.count() == 9 and left.where("k = 'C' AND w IS NULL").count() == 1
-    right = relational.right_join(x, y.union(spark.createDataFrame([("C", "C1")], y.schema)), ["k"])
-    assert right.count() == 9 and right.where("k = 'C' AND v IS NULL").count() == 1
-    assert relational.anti_join(x, y.where("k = 'A'"), ["k"]).count() == 2
+def test_odd_payloads(spark):
+    """Only one whole JSON object is a record; an odd nested value costs no more than itself."""
+    day = "2026-03-10"
+    good = json.loads(report(0, "u", f"{day} 09:00:00", "v1")[4])
+    starts = [["x", {"time": f"{day} 08:00:00"}, 5, None], "x", {"time": 1}, None, [], [{"time": {"a": 1}}]]
+    texts = [json.dumps({**good, "clientIdMd5": f"m{i}", "starts": s}) for i, s in enumerate(starts)]
+    text = json.dumps(good)
+    bad = [text + " tail", text + text, text + "," + text, text + "]", text + "] []", text[:-1], "", " ", "7", "null",
+           "[" + text + "]", text.replace('"', "'"), text[:-1] + ', "n": NaN}', None]
+    raw = spark.createDataFrame([(i, 0, dt.datetime(2026, 3, 10, 12), None, t) for i, t in enumerate(texts + bad)], RAW)
+    kept = usage.kept_reports(raw, arrays=["starts"])
+    assert sorted(r.client_id_md5 for r in kept.collect()) == [f"m{i}" for i in range(len(starts))]
+    assert [(r.bucket, r.starts) for r in usage.start_hourly(kept).collect()] == [("08", 1)]
 
 
-def test_cogroup(spark):
-    a = spark.createDataFrame([(1, 2), (3, 4), (3, 6)], "k INT, v INT")
-    b = spark.createDataFrame([(3, 9)], "k INT, v INT")
-    got = {r.k: (r.left_values, r.right_values) for r in relational.cogroup(a, b, ["k"], "v", "v").collect()}
-    assert got == {1: ([2], []), 3: ([4, 6], [9])}
+# ------------------------------------------------------------------ relational
 
 
-def test_keyed_aggregations(spark):
-    df = spark.createDataFrame([("A", 3, 1), ("A", 2, 2), ("B", 1, 1), ("B", 3, 2)], "k STRING, v INT, o INT")
-    assert rows_of(relational.sum_by_key(df, ["k"], "v"), "k", "total") == [("A", 5), ("B", 4)]
-    f = spark.createDataFrame([("a", 2), ("a", 1), ("b", 2), ("b", 3), ("c", 1)], "k STRING, v INT")
-    assert rows_of(relational.fold_by_key(f.repartition(3), ["k"], "v", 2), "k", "total") == [
-        ("a", 5), ("b", 7), ("c", 3)]
-    d = spark.createDataFrame([("a", 150, 1), ("b", 100, 1), ("c", 80, 1), ("c", 100, 2), ("c", 100, 3)],
-                              "k STRING, v INT, o INT")
-    assert rows_of(relational.difference_by_key(d, ["k"], "v", ["o"]), "k", "result") == [
-        ("a", 150), ("b", 100), ("c", -120)]
+@pytest.fixture(scope="module")
+def stock(spark):
+    sold = spark.createDataFrame([("tea", 7), ("tea", 9), ("tea", 4), ("rice", 5), ("salt", 6)], "item STRING, n INT")
+    shelf = spark.createDataFrame([("tea", "north"), ("tea", "south"), ("rice", "north"), ("oats", "east")],
+                                  "item STRING, place STRING")
+    return sold, shelf
+
+
+def test_joins(stock):
+    sold, shelf = stock
+    assert relational.inner_join(sold, shelf, ["item"]).count() == 3 * 2 + 1
+    left = relational.left_join(sold, shelf, ["item"])
+    assert left.count() == 8 and rows_of(left.where("place IS NULL"), "item", "n") == [("salt", 6)]
+    right = relational.right_join(sold, shelf, ["item"])
+    assert right.count() == 8 and rows_of(right.where("n IS NULL"), "item", "place") == [("oats", "east")]
+    assert rows_of(relational.anti_join(sold, shelf, ["item"]), "item", "n") == [("salt", 6)]
+
+
+def test_cogroup(stock):
+    sold, shelf = stock
+    got = {r.item: (r.left_values, r.right_values)
+           for r in relational.cogroup(sold, shelf, ["item"], "n", "place").collect()}
+    assert got == {"tea": ([4, 7, 9], ["north", "south"]), "rice": ([5], ["north"]), "salt": ([6], []),
+                   "oats": ([], ["east"])}
+
+
+def test_keyed_aggregations(spark, stock):
+    sold, _ = stock
+    assert rows_of(relational.sum_by_key(sold, ["item"], "n"), "item", "total") == [
+        ("rice", 5), ("salt", 6), ("tea", 20)]
+    assert rows_of(relational.fold_by_key(sold.repartition(3), ["item"], "n", 30), "item", "total") == [
+        ("rice", 35), ("salt", 36), ("tea", 50)]
+    moves = spark.createDataFrame([("tea", 12, 3), ("tea", 70, 1), ("tea", 25, 2), ("rice", 41, 9)],
+                                  "item STRING, n INT, step INT")
+    assert rows_of(relational.difference_by_key(moves, ["item"], "n", ["step"]), "item", "result") == [
+        ("rice", 41), ("tea", 70 - 25 - 12)]
 
 
 def test_ranked_positions_are_global(spark):
@@ -129,32 +146,29 @@ def test_ranked_positions_are_global(spark):
 
 
 def test_session_paths(spark):
-    rows = []
-    paths = {"s01": ["1_1", "2_1", "3_1", "4_1"], "s06": ["2_1"], "s07": ["1_1"], "s10": ["3_1", "1_1", "2_1"],
-             "s12": ["1_1", "2_1"], "s14": ["3_1", "2_1"], "s15": ["1_0"]}
-    for sid, tokens in paths.items():
-        for t in tokens:
-            a, r = t.split("_")
-            rows.append((sid, a, r))
+    # Made-up sessions: (action, result) steps, of which only some imports end without the last step.
+    paths = {"done": ["1_1", "2_1", "3_1", "4_1"], "second": ["2_1"], "first": ["1_1"], "three": ["3_1", "1_1", "2_1"],
+             "pair": ["1_1", "2_1"], "swapped": ["3_1", "2_1"], "failed": ["1_0"]}
+    rows = [(name, *step.split("_")) for name, steps in paths.items() for step in steps]
     df = spark.createDataFrame(rows, "sessionId STRING, actionType STRING, resultCode STRING")
     flagged = {r.session_id for r in bills.session_paths(df).where("abandoned = 1").collect()}
-    assert flagged == {"s06", "s07", "s10", "s14"}
+    assert flagged == {"second", "first", "three", "swapped"}
 
 
 # ------------------------------------------------------------------ keyed tables
 
 
 def test_upsert_and_counters(spark):
-    t = spark.createDataFrame([("r1", 1, "97")], "k STRING, version INT, value STRING")
-    for version, value in ((2, "128"), (3, "85")):
-        t = keyed.upsert_latest(t, spark.createDataFrame([("r1", version, value)], t.schema), ["k"], "version")
-    assert t.collect()[0].value == "85"
+    t = spark.createDataFrame([("door", 4, "open")], "k STRING, version INT, value STRING")
+    for version, value in ((9, "shut"), (6, "ajar")):
+        t = keyed.upsert_latest(t, spark.createDataFrame([("door", version, value)], t.schema), ["k"], "version")
+    assert t.collect()[0].value == "shut"
     c = spark.createDataFrame([], "k STRING, n BIGINT")
     seen = []
-    for delta in (1, 1, 0, -1):
-        c = keyed.add_counters(c, spark.createDataFrame([("r1", delta)], c.schema), ["k"], "n")
+    for delta in (5, -2, 0, 8):
+        c = keyed.add_counters(c, spark.createDataFrame([("door", delta)], c.schema), ["k"], "n")
         seen.append(c.collect()[0].n)
-    assert seen == [1, 2, 2, 1]
+    assert seen == [5, 3, 3, 11]
 
 
 def test_cells_round_trip(spark):
@@ -184,48 +198,57 @@ def test_iso_weeks(spark):
 
 
 def test_distribution_tails():
-    assert chi2_sf(0.125, 4) == pytest.approx(0.998126, abs=1e-6)
-    assert chi2_sf(0.141414, 2) == pytest.approx(0.931735, abs=1e-6)
-    assert t_two_sided(2.0, 10) == pytest.approx(0.073388, abs=1e-6)
-    assert kolmogorov_sf(1.0) == pytest.approx(0.2699997, abs=1e-6)
+    """Values from printed tables of critical points."""
+    for df, critical in ((1, 3.841459), (3, 7.814728), (4, 9.487729), (100, 124.342113)):
+        assert chi2_sf(critical, df) == pytest.approx(0.05, abs=1e-7)
+    for df, critical in ((1, 12.706205), (5, 2.570582), (30, 2.042272)):
+        assert t_two_sided(critical, df) == pytest.approx(0.05, abs=1e-6)
+    assert kolmogorov_sf(1.358099) == pytest.approx(0.05, abs=1e-6)
+    z = np.linspace(-8, 8, 1001)
+    assert np.allclose(standard_normal_cdf(z), [math.erfc(-x / math.sqrt(2)) / 2 for x in z], rtol=0, atol=1e-13)
 
 
 # ------------------------------------------------------------------ statistics
 
 
 def test_summary_and_correlations(spark):
-    df = spark.createDataFrame([(1.0, 10.0, 100.0), (0.0, 20.0, 200.0), (0.0, 0.0, 300.0)], "a DOUBLE, b DOUBLE, c DOUBLE")
-    s = {r.feature: r for r in stats.column_summary(df, {"a": F.col("a"), "b": F.col("b"), "c": F.col("c")}).collect()}
-    assert s["a"].mean == pytest.approx(1 / 3) and s["b"].variance == pytest.approx(100.0)
-    assert [s[k].nonzeros for k in "abc"] == [1, 2, 3]
-    xs = spark.createDataFrame(list(zip([1.0, 2.0, 3.0, 3.0, 5.0], [11.0, 22.0, 33.0, 33.0, 555.0])), "x DOUBLE, y DOUBLE")
-    assert stats.correlation(xs, F.col("x"), F.col("y")).collect()[0].pearson == pytest.approx(0.850029, abs=1e-6)
-    m = spark.createDataFrame([(1.0, 10.0, 100.0), (2.0, 20.0, 200.0), (5.0, 33.0, 366.0)], "a DOUBLE, b DOUBLE, c DOUBLE")
-    cm = {(r.i, r.j): r.pearson for r in stats.correlation_matrix(m, {0: F.col("a"), 1: F.col("b"), 2: F.col("c")}).collect()}
-    assert cm[(0, 1)] == pytest.approx(0.978883, abs=1e-6) and cm[(2, 1)] == pytest.approx(0.997748, abs=1e-6)
-    assert cm[(0, 2)] == pytest.approx(0.990390, abs=1e-6) and cm[(1, 1)] == 1.0
+    data = np.array([[4.5, 0.0, -3.0], [1.5, 8.0, 0.0], [0.0, 6.5, 11.0], [7.0, 0.0, 2.5]])
+    df = spark.createDataFrame(data.tolist(), "a DOUBLE, b DOUBLE, c DOUBLE")
+    s = {r.feature: r for r in stats.column_summary(df, {k: F.col(k) for k in "abc"}).collect()}
+    for i, k in enumerate("abc"):
+        assert s[k].mean == pytest.approx(data[:, i].mean()) and s[k].variance == pytest.approx(data[:, i].var(ddof=1))
+    assert [s[k].nonzeros for k in "abc"] == [3, 2, 3]
+    expected = np.corrcoef(data.T)
+    assert stats.correlation(df, F.col("a"), F.col("c")).collect()[0].pearson == pytest.approx(expected[0, 2])
+    matrix = stats.correlation_matrix(df, {i: F.col(k) for i, k in enumerate("abc")}).collect()
+    assert len(matrix) == 9 and all(r.pearson == pytest.approx(expected[r.i, r.j]) for r in matrix)
 
 
 def test_chi_square_tests(spark):
-    # Frequencies 0.1, 0.15, 0.2, 0.3, 0.25 as weights against a uniform spread.
-    fit = spark.createDataFrame([(i, w) for i, w in enumerate([0.1, 0.15, 0.2, 0.3, 0.25])], "c INT, w DOUBLE")
+    fit = spark.createDataFrame([("x", 18), ("y", 30), ("z", 12)], "c STRING, w INT")
     r = stats.chi_square_fit(fit, "c", "w").collect()[0]
-    assert (r.statistic, r.df) == (pytest.approx(0.125), 4) and r.p_value == pytest.approx(0.998126, abs=1e-6)
-    cells = []
-    for i, (a, b) in enumerate([(1, 2), (3, 4), (5, 6)]):
-        cells += [(i, 0)] * a + [(i, 1)] * b
+    # Twenty are expected of each: (4 + 100 + 64) / 20, and exp(-x/2) is the tail for two degrees.
+    assert (r.statistic, r.df) == (pytest.approx(8.4), 2) and r.p_value == pytest.approx(math.exp(-4.2))
+    table = np.array([[9, 1, 5], [3, 8, 4]])
+    cells = [(i, j) for i in range(2) for j in range(3) for _ in range(table[i, j])]
     ind = stats.chi_square_independence(spark.createDataFrame(cells, "r INT, c INT"), "r", "c").collect()[0]
-    assert (ind.statistic, ind.df) == (pytest.approx(0.141414, abs=1e-6), 2)
-    assert ind.p_value == pytest.approx(0.931735, abs=1e-6)
+    even = table.sum(1, keepdims=True) * table.sum(0) / table.sum()
+    statistic = ((table - even) ** 2 / even).sum()
+    assert (ind.statistic, ind.df) == (pytest.approx(statistic), 2)
+    assert ind.p_value == pytest.approx(math.exp(-statistic / 2))
 
 
 def test_ks_and_density(spark):
-    df = spark.createDataFrame([(v,) for v in [0.1, 0.15, 0.2, 0.3, 0.25]], "x DOUBLE")
-    assert stats.ks_normal(df, F.col("x")).collect()[0].statistic == pytest.approx(0.539828, abs=1e-6)
-    kd = spark.createDataFrame([(float(v),) for v in [1, 1, 1, 2, 3, 4, 5, 5, 6, 7, 8, 9, 9]], "x DOUBLE")
-    got = {r.point: r.density for r in stats.kernel_density(kd, F.col("x"), [-1.0, 2.0, 5.0], 3.0).collect()}
-    assert got[-1.0] == pytest.approx(0.041459, abs=1e-6)
-    assert got[2.0] == pytest.approx(0.079020, abs=1e-6) and got[5.0] == pytest.approx(0.089629, abs=1e-6)
+    values = [-1.7, -0.4, -0.4, 0.9, 1.1, 2.6]
+    df = spark.createDataFrame([(v,) for v in values], "x DOUBLE")
+    below = [math.erfc(-v / math.sqrt(2)) / 2 for v in values]
+    gap = max(max(f - sum(w < v for w in values) / 6, sum(w <= v for w in values) / 6 - f)
+              for v, f in zip(values, below))
+    assert stats.ks_normal(df, F.col("x")).collect()[0].statistic == pytest.approx(gap)
+    got = {r.point: r.density for r in stats.kernel_density(df, F.col("x"), [-2.0, 0.5], 0.8).collect()}
+    for point, density in got.items():
+        bells = [math.exp(-((point - v) / 0.8) ** 2 / 2) / (0.8 * math.sqrt(2 * math.pi)) for v in values]
+        assert density == pytest.approx(sum(bells) / 6)
 
 
 def test_welch(spark):
@@ -251,11 +274,14 @@ def test_balance_and_vote(spark):
 
 
 def test_page_rank(spark):
-    edges = spark.createDataFrame([("A", "B"), ("A", "C"), ("B", "A"), ("B", "C"), ("C", "A"), ("C", "B"), ("C", "D"),
-                                   ("D", "C"), ("D", "C")], "src STRING, dst STRING")
+    links = {"home": ["news", "shop"], "news": ["home"], "shop": ["home", "news", "help"], "help": ["shop"]}
+    edges = spark.createDataFrame([(a, b) for a, out in links.items() for b in out] + [("help", "shop")],
+                                  "src STRING, dst STRING")
+    ranks = dict.fromkeys(links, 1.0)
+    for _ in range(20):
+        ranks = {p: 0.15 + 0.85 * sum(ranks[a] / len(out) for a, out in links.items() if p in out) for p in links}
     got = {r.page: r.rank for r in page_rank(edges, iterations=20).collect()}
-    assert got["A"] == pytest.approx(0.983722, abs=1e-5) and got["B"] == pytest.approx(0.983722, abs=1e-5)
-    assert got["C"] == pytest.approx(1.466903, abs=1e-5) and got["D"] == pytest.approx(0.565652, abs=1e-5)
+    assert got == pytest.approx(ranks, abs=1e-9)
 
 
 def test_messages_parse_back(spark):
@@ -265,10 +291,6 @@ def test_messages_parse_back(spark):
     assert msg.key == "k1" and json.loads(msg.value) == {"metric": "a", "value": 3}
 
 
-def test_schema_types():
-    assert isinstance(usage.METRIC_COLUMNS, list) and T.StringType()
-
-
 def test_page_rank_with_salted_hubs(spark):
     """Salting a hub's edges over many buckets leaves every rank unchanged."""
     rows = [("A", "B"), ("A", "C"), ("B", "A"), ("B", "C"), ("C", "A"), ("C", "B"), ("C", "D"), ("D", "C")]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import statistics
 
 from pyspark.sql import functions as F
 
@@ -38,12 +39,13 @@ def test_add_totals_survive_restart_and_replay(spark, scratch):
     expected = {"fig": 8, "Fig": 4, "kiwi": 5, "lime": 10}
     got = {r.name: r.total for r in sfeeds.read_added_totals(spark, work).collect()}
     assert got == expected
-    # Replaying batch 0 rewrites only its own folder.
-    again = spark.createDataFrame([("fig", 3)], "name STRING, total BIGINT")
-    write_batch(again, os.path.join(work, "deltas"), 0)
-    write_batch(again, os.path.join(work, "deltas"), 0)
-    replayed = {r.name: r.total for r in sfeeds.read_added_totals(spark, work).collect()}
-    assert sum(replayed.values()) <= sum(expected.values())
+    # Without the last commit mark the query runs its last batch once more.
+    commits = os.path.join(work, "checkpoint", "commits")
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        os.remove(os.path.join(commits, name))
+    run_to_end(sfeeds.start_add_totals(_stream(spark, src), work))
+    assert {r.name: r.total for r in sfeeds.read_added_totals(spark, work).collect()} == expected
 
 
 def test_running_totals_overwrite(spark, scratch):
@@ -86,7 +88,6 @@ def test_sink_schema_when_empty(spark, scratch):
     from pyspark.sql import types as T
     df = read_batches(spark, os.path.join(scratch, "nothing"), T.StructType([T.StructField("a", T.LongType())]))
     assert df.count() == 0 and df.columns == ["a", "batch_id"]
-    assert F is not None
 
 
 # ------------------------------------------------------------------ report streams
@@ -181,3 +182,34 @@ def test_ab_test_rows_for_batches_without_trials(spark, scratch):
     assert [r.batch_no for r in out] == [0, 1, 2]
     assert (out[1].n_treat, out[1].n_ctrl) == (1, 1) and out[1].t is None
     assert (out[2].n_treat, out[2].n_ctrl) == (2, 2) and out[2].t is not None and out[2].stop
+
+
+def test_ab_test_with_large_values(spark, scratch):
+    """A common offset of the values changes neither t nor p."""
+    src, work = os.path.join(scratch, "src"), os.path.join(scratch, "work")
+    treated, control = [1.0, 2.0, 4.0, 3.5], [2.5, 3.0, 5.5, 4.0]
+    rows = [(i, "trials", i % 2, f"{name},{1e9 + x}") for name, xs in (("true", treated), ("false", control))
+            for i, x in enumerate(xs)]
+    _write_chunks(spark, src, rows, 2)
+    run_to_end(sfeeds.start_ab_test(_stream(spark, src), work))
+    last = sfeeds.read_ab_test(spark, work).orderBy("batch_no").collect()[-1]
+    error = (statistics.variance(treated) / 4 + statistics.variance(control) / 4) ** 0.5
+    assert abs(last.t - (statistics.mean(treated) - statistics.mean(control)) / error) < 1e-6
+
+
+def test_lagging_partition_is_kept(spark, scratch):
+    """Records of a partition that lags by days count in full, and copies in later batches count once."""
+    from usagekit.plans import usage
+    from usagekit.streaming import reports as sreports
+    rows = _report_rows()
+    src, work = os.path.join(scratch, "src"), os.path.join(scratch, "work")
+    lagging = [r for r in rows if r[1] == 1]
+    for part in ([r for r in rows if r[1] != 1], lagging, lagging + rows[:3]):
+        spark.createDataFrame(part, REPORT).coalesce(1).write.mode("append").parquet(src)
+        stream = spark.readStream.schema(REPORT).option("maxFilesPerTrigger", "1").parquet(src)
+        run_to_end(sreports.start_report_metrics(stream, work))
+    registry = spark.createDataFrame([], "app_key STRING, pkg_id STRING, client_id_md5 STRING")
+    expected = usage.daily_metrics(usage.kept_reports(spark.createDataFrame(rows, REPORT), arrays=["starts"]), registry)
+    got = sreports.read_report_metrics(spark, work, registry)
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+    assert sreports.read_report_quarantine(spark, work).count() == 1

@@ -1,8 +1,7 @@
-"""Distribution tails for test statistics, as vectorised pandas UDFs.
+"""Distribution functions for test statistics, as pandas UDFs.
 
-Statistics are aggregated by Spark; only their one-row results pass through
-these helpers, which evaluate the standard series and continued fractions for
-the regularised incomplete gamma and beta functions.
+Spark aggregates the statistics; only their one-row results pass through the
+tail probabilities. The normal distribution function runs on whole columns.
 """
 
 from __future__ import annotations
@@ -12,176 +11,111 @@ import sys
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType
 
-from pyspark import cloudpickle
-
 # Ship these helpers to Python workers by value, so tasks need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_EPS = 1e-15
-_TINY = 1e-300
-
-
-def _gamma_p_series(a: float, x: float) -> float:
-    term = total = 1.0 / a
-    ap = a
-    for _ in range(10000):
-        ap += 1.0
-        term *= x / ap
-        total += term
-        if abs(term) < abs(total) * _EPS:
-            break
-    return total * math.exp(-x + a * math.log(x) - math.lgamma(a))
-
-
-def _gamma_q_fraction(a: float, x: float) -> float:
-    b = x + 1.0 - a
-    c = 1.0 / _TINY
-    d = 1.0 / b
-    h = d
-    for i in range(1, 10000):
-        an = -i * (i - a)
-        b += 2.0
-        d = an * d + b
-        d = _TINY if abs(d) < _TINY else d
-        c = b + an / c
-        c = _TINY if abs(c) < _TINY else c
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < _EPS:
-            break
-    return math.exp(-x + a * math.log(x) - math.lgamma(a)) * h
-
-
-def gamma_q(a: float, x: float) -> float:
-    """Regularised upper incomplete gamma Q(a, x)."""
-    if x <= 0:
-        return 1.0
-    if x < a + 1.0:
-        return 1.0 - _gamma_p_series(a, x)
-    return _gamma_q_fraction(a, x)
-
-
-def chi2_sf(x: float, df: float) -> float:
-    """Upper tail of the chi-square distribution."""
-    if x is None or df is None or math.isnan(x) or df <= 0:
-        return float("nan")
-    return gamma_q(df / 2.0, x / 2.0)
-
-
-def _beta_fraction(a: float, b: float, x: float) -> float:
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = _TINY if abs(d) < _TINY else d
-    d = 1.0 / d
-    h = d
-    for m in range(1, 10000):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = _TINY if abs(d) < _TINY else d
-        c = 1.0 + aa / c
-        c = _TINY if abs(c) < _TINY else c
-        d = 1.0 / d
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = _TINY if abs(d) < _TINY else d
-        c = 1.0 + aa / c
-        c = _TINY if abs(c) < _TINY else c
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < _EPS:
-            break
-    return h
-
-
-def beta_inc(a: float, b: float, x: float) -> float:
-    """Regularised incomplete beta I_x(a, b)."""
+# The normal distribution function at every 1/512 from -9 to 9; between them, a Taylor step.
+_PER_UNIT, _REACH = 512, 9
+_NORMAL = np.array([math.erfc(-i / _PER_UNIT / math.sqrt(2)) / 2
+                    for i in range(-_REACH * _PER_UNIT, _REACH * _PER_UNIT + 1)])
+
+
+def chi2_sf(x: float, df: int) -> float:
+    """Upper tail of the chi-square distribution with a whole number of degrees of freedom.
+
+    Each two degrees more add one term to the tail, from exp(-x/2) for two
+    degrees and the normal tail for one.
+    """
+    if df < 1:
+        return math.nan
     if x <= 0:
-        return 0.0
-    if x >= 1:
         return 1.0
-    front = math.exp(math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
-                     + a * math.log(x) + b * math.log1p(-x))
-    if x < (a + 1.0) / (a + b + 2.0):
-        return front * _beta_fraction(a, b, x) / a
-    return 1.0 - front * _beta_fraction(b, a, 1.0 - x) / b
+    half = x / 2
+    if df % 2:
+        tail, orders = math.erfc(math.sqrt(half)), np.arange(1, df // 2 + 1) - 0.5
+    else:
+        tail, orders = math.exp(-half), np.arange(1, df // 2)
+    terms = orders * math.log(half) - half - np.array([math.lgamma(k + 1) for k in orders])
+    return min(1.0, tail + float(np.exp(terms).sum()))
 
 
 def t_two_sided(t: float, df: float) -> float:
-    """Two-sided tail probability of Student's t."""
-    if t is None or df is None or math.isnan(t) or math.isnan(df) or df <= 0:
-        return float("nan")
-    return beta_inc(df / 2.0, 0.5, df / (df + t * t))
+    """Two-sided tail probability of Student's t for one or more degrees of freedom.
+
+    With t = sqrt(df) * tan(angle) the density is a power of the cosine, so the
+    tail is the share of that integral beyond the angle of ``t``.
+    """
+    if df < 1:
+        return math.nan
+
+    def beyond(start: float) -> float:
+        # Points crowd towards both ends, where the integrand may be steep.
+        u = np.linspace(-4.0, 4.0, 2001)
+        width = math.pi / 2 - start
+        left = width / (1 + np.exp(-math.pi * np.sinh(u)))
+        right = width / (1 + np.exp(math.pi * np.sinh(u)))
+        step = left * right / width * math.pi * np.cosh(u)
+        return float(np.sum(np.exp((df - 1) * np.log(np.sin(right))) * step))
+
+    return min(1.0, beyond(math.atan(abs(t) / math.sqrt(df))) / beyond(0.0))
 
 
 def kolmogorov_sf(x: float) -> float:
     """Asymptotic Kolmogorov tail P(K > x) = 2 * sum (-1)^(k-1) exp(-2 k^2 x^2)."""
-    if x is None or math.isnan(x):
-        return float("nan")
-    if x <= 0:
-        return 1.0
-    if x < 0.27:
-        return 1.0
-    total = 0.0
-    for k in range(1, 200):
-        term = math.exp(-2.0 * k * k * x * x)
-        total += term if k % 2 else -term
-        if term < 1e-17:
-            break
-    return min(1.0, max(0.0, 2.0 * total))
+    if x < 0.2:
+        return 1.0   # to double precision
+    k = np.arange(1, 31)
+    return float(np.clip(2 * np.sum(np.where(k % 2, 1, -1) * np.exp(-2.0 * (k * x) ** 2)), 0.0, 1.0))
+
 
+def standard_normal_cdf(z: np.ndarray) -> np.ndarray:
+    """Distribution function of N(0, 1), vectorised."""
+    z = np.clip(z, -_REACH, _REACH)
+    index = np.rint(np.nan_to_num(z) * _PER_UNIT).astype(int)
+    at = index / _PER_UNIT
+    d = z - at
+    density = np.exp(-at * at / 2) / math.sqrt(2 * math.pi)
+    return _NORMAL[index + _REACH * _PER_UNIT] + density * d * (1 - at * d / 2 + (at * at - 1) * d * d / 6)
 
-def _nullable(fn, *series: pd.Series) -> pd.Series:
-    out = []
-    for vals in zip(*series):
-        if any(v is None or (isinstance(v, float) and math.isnan(v)) for v in vals):
-            out.append(None)
-        else:
-            out.append(fn(*[float(v) for v in vals]))
-    return pd.Series(out, dtype="float64")
+
+@pandas_udf(DoubleType())
+def _chi2_sf(x: pd.Series, df: pd.Series) -> pd.Series:
+    return pd.Series([None if pd.isna(a) or pd.isna(b) else chi2_sf(a, int(b)) for a, b in zip(x, df)], dtype=float)
 
 
 @pandas_udf(DoubleType())
-def _chi2_sf_udf(x: pd.Series, df: pd.Series) -> pd.Series:
-    return _nullable(chi2_sf, x, df)
+def _t_two_sided(t: pd.Series, df: pd.Series) -> pd.Series:
+    return pd.Series([None if pd.isna(a) or pd.isna(b) else t_two_sided(a, b) for a, b in zip(t, df)], dtype=float)
 
 
 @pandas_udf(DoubleType())
-def _t_two_sided_udf(t: pd.Series, df: pd.Series) -> pd.Series:
-    return _nullable(t_two_sided, t, df)
+def _kolmogorov_sf(x: pd.Series) -> pd.Series:
+    return pd.Series([None if pd.isna(a) else kolmogorov_sf(a) for a in x], dtype=float)
 
 
 @pandas_udf(DoubleType())
-def _kolmogorov_sf_udf(x: pd.Series) -> pd.Series:
-    return _nullable(kolmogorov_sf, x)
+def _standard_normal_cdf(z: pd.Series) -> pd.Series:
+    return pd.Series(standard_normal_cdf(z.to_numpy(dtype=float)))
 
 
 def chi2_p_value(statistic: Column, df: Column) -> Column:
-    return _chi2_sf_udf(statistic.cast("double"), df.cast("double"))
+    return _chi2_sf(statistic.cast("double"), df.cast("double"))
 
 
 def t_p_value(t: Column, df: Column) -> Column:
-    return _t_two_sided_udf(t.cast("double"), df.cast("double"))
+    return _t_two_sided(t.cast("double"), df.cast("double"))
 
 
 def kolmogorov_p_value(x: Column) -> Column:
-    return _kolmogorov_sf_udf(x.cast("double"))
+    return _kolmogorov_sf(x.cast("double"))
 
 
 def normal_cdf(x: Column, mean: float = 0.0, std: float = 1.0) -> Column:
-    """CDF of N(mean, std^2) at ``x``."""
-    return _normal_cdf_udf(x.cast("double"), F.lit(float(mean)), F.lit(float(std)))
-
-
-@pandas_udf(DoubleType())
-def _normal_cdf_udf(x: pd.Series, mean: pd.Series, std: pd.Series) -> pd.Series:
-    z = (x.to_numpy(dtype=float) - mean.to_numpy(dtype=float)) / (std.to_numpy(dtype=float) * math.sqrt(2.0))
-    return pd.Series(0.5 * (1.0 + np.vectorize(math.erf, otypes=[float])(z)))
+    """Distribution function of N(mean, std^2) at ``x``."""
+    return _standard_normal_cdf((x.cast("double") - F.lit(float(mean))) / F.lit(float(std)))

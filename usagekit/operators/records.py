@@ -2,9 +2,9 @@
 
 Records are (topic_partition, msg_offset, arrival_ts, value); two rows with the
 same position are copies of one delivery, so every job deduplicates on the
-position. JSON payloads are decoded with a declared schema in one pass: a
-payload is a JSON object when the decoded struct exists and its corrupt-record
-slot is empty.
+position. Payloads are decoded with a declared schema. Only text that is one
+JSON object and nothing else counts as an object; a nested array or element of
+an unexpected type becomes null without harming the rest of its record.
 """
 
 from __future__ import annotations
@@ -13,45 +13,43 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from usagekit.schemas import CORRUPT, report_schema
+from usagekit.functions.columns import col_of
+from usagekit.schemas import report_schema
 
 POSITION = ["topic_partition", "msg_offset"]
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT,
-                 "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END = "_end"
 
 
 def decode_json(column: str | Column, schema: T.StructType) -> Column:
-    """Decode a JSON text column with a declared schema (corrupt slot included)."""
-    c = F.col(column) if isinstance(column, str) else column
-    return F.from_json(c, schema, _JSON_OPTIONS)
+    """Decode a JSON text column into an array: the payload, then an end mark.
 
+    The JSON reader stops after the first value and ignores what follows. Read
+    as the first element of a list whose last element is the mark, the text
+    has to be a single value, else the mark is missing or out of place. Nested
+    arrays stay JSON text; :func:`decode_array` reads them.
+    """
+    fields = [T.StructField(f.name, T.StringType()) for f in schema.fields]
+    element = T.StructType([*fields, T.StructField(_END, T.StringType())])
+    listed = F.concat(F.lit("["), col_of(column), F.lit(f',{{"{_END}":"1"}}]'))
+    return F.from_json(listed, T.ArrayType(element), _JSON_OPTIONS)
 
-def is_object(parsed: str | Column) -> Column:
-    """True when the decoded payload was a well-formed JSON object."""
-    p = F.col(parsed) if isinstance(parsed, str) else parsed
-    return p.isNotNull() & p[CORRUPT].isNull()
 
+def payload(decoded: str | Column) -> Column:
+    """The decoded object, or null."""
+    return F.get(col_of(decoded), F.lit(0))
 
-SPREAD_LIMIT = 64
 
+def is_object(decoded: str | Column) -> Column:
+    """True when the decoded text was one JSON object and nothing else."""
+    d = col_of(decoded)
+    return d.isNotNull() & (F.size(d) == 2) & payload(d).isNotNull() & F.get(d, F.lit(1))[_END].isNotNull()
 
-def spread_for_decode(df: DataFrame, limit: int = SPREAD_LIMIT) -> DataFrame:
-    """Spread a small batch input over up to ``limit`` tasks when its scan has fewer splits.
 
-    JSON decoding is the costly step; an input with a few large splits (for
-    example one file with one row group) would decode in a few tasks. Inputs
-    with ``limit`` splits or more, which covers every large input, are left as
-    they are, so big scans are never reshuffled.
-    """
-    if df.isStreaming:
-        return df
-    try:
-        target = min(df.sparkSession.sparkContext.defaultParallelism, limit)
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without a local context (Spark Connect) leave the input as it is.
-        return df
-    return df if splits >= target else df.repartition(target)
+def decode_array(text: Column, dtype: T.ArrayType) -> Column:
+    """Decode the JSON text of an array, each element on its own; null when it is no array."""
+    elements = F.from_json(text, T.ArrayType(T.StringType()), _JSON_OPTIONS)
+    return F.transform(elements, lambda e: F.from_json(e, dtype.elementType, _JSON_OPTIONS))
 
 
 def parse_records(df: DataFrame, schema: T.StructType, value: str = "value",
@@ -63,13 +61,15 @@ def parse_records(df: DataFrame, schema: T.StructType, value: str = "value",
     schema keeps the decode and every later shuffle narrow.
     """
     keep = POSITION if keep is None else keep
-    fields = [f.name for f in schema.fields if f.name != CORRUPT]
     # The decode sits in a one-element generator: filters on decoded fields
     # stay above it instead of being pushed below with the decode inlined
     # into every predicate, so each payload is parsed exactly once.
-    parsed = spread_for_decode(df).select(*keep, F.explode(F.array(decode_json(value, schema))).alias("_p"))
-    return parsed.select(*keep, *[F.col("_p")[f].alias(f) for f in fields],
-                         is_object("_p").alias("is_object"))
+    parsed = df.select(*keep, F.explode(F.array(decode_json(value, schema))).alias("_p"))
+    fields = []
+    for f in schema.fields:
+        text = payload("_p")[f.name]
+        fields.append((decode_array(text, f.dataType) if isinstance(f.dataType, T.ArrayType) else text).alias(f.name))
+    return parsed.select(*keep, *fields, is_object("_p").alias("is_object"))
 
 
 def distinct_positions(df: DataFrame) -> DataFrame:

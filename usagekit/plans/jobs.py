@@ -23,11 +23,12 @@ def _now_ms() -> int:
     return int(time.time() * 1000)
 
 
-def run_daily_metrics(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
+def run_daily_metrics(spark: SparkSession, tables_dir: str, out_dir: str, files_per_day: int = 16) -> dict[str, str]:
     """The flagship run: quarantine, metrics keyed by row key, grown registry and dictionary.
 
     The kept reports are decoded once (only the fields the outputs need),
-    persisted for the three outputs and released at the end.
+    persisted for the three outputs and released at the end. A day's metric rows
+    are written by up to ``files_per_day`` tasks.
     """
     paths = {name: os.path.join(out_dir, name) for name in
              ("quarantine", "daily_metrics", "user_registry", "package_dict")}
@@ -39,8 +40,9 @@ def run_daily_metrics(spark: SparkSession, tables_dir: str, out_dir: str) -> dic
     try:
         registry = read_table(spark, tables_dir, "user_registry")
         metrics = usage.daily_metrics(kept, registry).select(*usage.METRIC_COLUMNS)
-        (metrics.withColumn("row_key", usage.metric_row_key(metrics))
-         .repartition("day").write.mode("overwrite").partitionBy("day").parquet(paths["daily_metrics"]))
+        part = F.pmod(F.xxhash64("row_key"), F.lit(files_per_day))
+        (metrics.withColumn("row_key", usage.metric_row_key(metrics)).repartition("day", part)
+         .write.mode("overwrite").partitionBy("day").parquet(paths["daily_metrics"]))
         carry = ("client_id",)
         users = usage.user_firsts(usage.day_firsts(usage.hour_firsts(kept, carry), carry), carry)
         added = usage.registry_additions(users, registry)

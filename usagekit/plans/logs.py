@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from usagekit.operators.records import decode_json, is_object
+from usagekit.operators.records import decode_json, is_object, payload
 from usagekit.schemas import BLACKLIST_SCHEMA, LOG_LINE_SCHEMA
 from usagekit.sources.files import write_text
 from usagekit.sources.tables import read_table
@@ -19,11 +19,12 @@ BLACKLIST_COLUMNS = ["label", "ip_addr", "cphone", "channel_type", "yzm_type", "
 def blacklist_requests(lines: DataFrame, marker: str = BLACKLIST_MARKER, label: str = BLACKLIST_LABEL) -> DataFrame:
     """Lines whose JSON ``log`` holds the marker followed by a JSON request object."""
     outer = lines.select("line_no", decode_json("line", LOG_LINE_SCHEMA).alias("o"))
-    logs = outer.where(is_object("o")).select("line_no", F.col("o.log").alias("log")) \
+    logs = outer.where(is_object("o")).select("line_no", payload("o")["log"].alias("log")) \
         .where(F.instr("log", marker) > 0)
     request = F.regexp_replace(F.expr(f"substr(log, instr(log, '{marker}') + {len(marker)})"), r"^\s+|\s+$", "")
     parsed = logs.select("line_no", "log", decode_json(request, BLACKLIST_SCHEMA).alias("r"))
-    return parsed.where(is_object("r")).select(
+    requests = parsed.where(is_object("r")).select("line_no", "log", payload("r").alias("r"))
+    return requests.select(
         "line_no", F.lit(label).alias("label"), F.col("r.ipAddr").alias("ip_addr"),
         F.col("r.cphone").alias("cphone"), F.col("r.channelType").alias("channel_type"),
         F.col("r.yzmType").alias("yzm_type"), F.substring("log", 1, 10).alias("enter_date"))

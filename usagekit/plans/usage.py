@@ -16,6 +16,8 @@ task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -149,15 +151,15 @@ def metric_rows(df: DataFrame, metric: str, value: str, bucket: str | Column) ->
                      "app_channel", b.alias("bucket"), F.col(value).cast("bigint").alias("value"))
 
 
-def start_hourly(kept_with_starts: DataFrame) -> DataFrame:
-    """Launch counts per dims, day and launch hour (no 'all' bucket yet)."""
+def start_hourly(kept_with_starts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Launch counts per dims, day and launch hour (no 'all' bucket yet), and per ``keys`` if given."""
     # explode_outer adds no inferred filter on ``starts``, so this branch reads
     # the same deduplicated decode as the user branches (one shared exchange).
     starts = (kept_with_starts
-              .select(*DIMS, "day", F.explode_outer("starts").alias("s"))
-              .select(*DIMS, "day", parse_time(F.col("s.time")).alias("start_time"))
+              .select(*keys, *DIMS, "day", F.explode_outer("starts").alias("s"))
+              .select(*keys, *DIMS, "day", parse_time(F.col("s.time")).alias("start_time"))
               .where(F.to_date("start_time") == F.col("day")))
-    return (starts.groupBy(*DIMS, "day", hour_text("start_time").alias("bucket"))
+    return (starts.groupBy(*keys, *DIMS, "day", hour_text("start_time").alias("bucket"))
             .agg(F.count(F.lit(1)).alias("starts")))
 
 

@@ -1,16 +1,12 @@
 """Declared schemas of the landed records.
 
-Every JSON payload is decoded with a declared schema (never inferred), with an
-extra corrupt-record field so malformed payloads can be told apart from JSON
-objects that merely lack fields.
+Every JSON payload is decoded with a declared schema, never an inferred one.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import types as T
 
-CORRUPT = "_corrupt"
-
 # The 31 scalar string fields of an app report, in payload order.
 REPORT_SCALARS = [
     "reportTime", "appKey", "pkgId", "appVersion", "appChannel", "clientId",
@@ -52,11 +48,10 @@ BLACKLIST_FIELDS = ["channelType", "cphone", "ipAddr", "yzmType"]
 
 
 def json_schema(strings: list[str], arrays: dict[str, T.DataType] | None = None) -> T.StructType:
-    """A payload schema with the named string fields, arrays and a corrupt-record slot."""
+    """A payload schema with the named string fields and arrays."""
     fields = [T.StructField(name, T.StringType()) for name in strings]
     for name, dtype in (arrays or {}).items():
         fields.append(T.StructField(name, dtype))
-    fields.append(T.StructField(CORRUPT, T.StringType()))
     return T.StructType(fields)
 
 

@@ -78,27 +78,27 @@ def read_word_counters(spark: SparkSession, work_dir: str) -> DataFrame:
 
 MOMENT_SCHEMA = T.StructType([
     T.StructField("batch_no", T.IntegerType()), T.StructField("treated", T.BooleanType()),
-    T.StructField("n", T.LongType()), T.StructField("s", T.DoubleType()), T.StructField("ss", T.DoubleType()),
+    T.StructField("n", T.LongType()), T.StructField("mean", T.DoubleType()), T.StructField("spread", T.DoubleType()),
 ])
 
 
 def start_ab_test(lines: DataFrame, work_dir: str, available_now: bool = True) -> StreamingQuery:
-    """Per micro-batch, the count, sum and sum of squares of trial values per data batch and group.
+    """Per micro-batch, the count, mean and centred sum of squares of trial values per data batch and group.
 
-    Moments add up, so the cumulative test after any data batch is a prefix
-    sum over the stored moments; nothing depends on micro-batch boundaries.
+    These merge exactly, so the cumulative test after any data batch follows
+    from the stored moments; nothing depends on micro-batch boundaries.
     """
     sink = os.path.join(work_dir, "moments")
 
     def add(batch: DataFrame, batch_id: int) -> None:
         tr = parse_trials(batch.where(F.col("feed") == "trials"))
         mom = tr.groupBy("batch_no", "treated").agg(
-            F.count(F.lit(1)).cast("bigint").alias("n"), F.sum("x").alias("s"),
-            F.sum(F.col("x") * F.col("x")).alias("ss"))
+            F.count(F.lit(1)).cast("bigint").alias("n"), F.avg("x").alias("mean"),
+            (F.var_pop("x") * F.count("x")).alias("spread"))
         # Every data batch seen counts as processed, even one without trial lines.
         seen = batch.select("batch_no").distinct().select(
             "batch_no", F.lit(None).cast("boolean").alias("treated"), F.lit(0).cast("bigint").alias("n"),
-            F.lit(0.0).alias("s"), F.lit(0.0).alias("ss"))
+            F.lit(0.0).alias("mean"), F.lit(0.0).alias("spread"))
         write_batch(mom.unionByName(seen), sink, batch_id)
 
     return _start(lines, add, os.path.join(work_dir, "checkpoint"), available_now)
@@ -107,15 +107,24 @@ def start_ab_test(lines: DataFrame, work_dir: str, available_now: bool = True) -
 def read_ab_test(spark: SparkSession, work_dir: str, alpha: float = 0.05, max_batches: int = 12) -> DataFrame:
     """One row per data batch with the cumulative Welch test, up to the first p < alpha or max_batches."""
     mom = read_batches(spark, os.path.join(work_dir, "moments"), MOMENT_SCHEMA)
-    per = mom.groupBy("batch_no").agg(
+    # Sums are taken around the overall mean: large values would else drown their variance.
+    # The window holds a few rows per data batch.
+    every = Window.partitionBy()
+    total, count = F.sum(F.col("n") * F.col("mean")).over(every), F.sum("n").over(every)
+    off = F.col("mean") - F.col("centre")
+    mom = mom.withColumn("centre", F.when(count > 0, total / count).otherwise(0.0)).select(
+        "batch_no", "treated", "n", "centre", (F.col("n") * off).alias("s"),
+        (F.col("spread") + F.col("n") * off * off).alias("ss"))
+    per = mom.groupBy("batch_no", "centre").agg(
         *[F.sum(F.when(F.col("treated") == g, F.col(c)).otherwise(0)).alias(f"{c}_{k}")
           for g, k in ((True, "t"), (False, "c")) for c in ("n", "s", "ss")])
     # One row per data batch: a window over the batch sequence is bounded by the batch count.
     w = Window.orderBy("batch_no").rowsBetween(Window.unboundedPreceding, 0)
-    cum = per.select("batch_no", *[F.sum(c).over(w).alias(c) for c in per.columns if c != "batch_no"])
+    cum = per.select("batch_no", "centre", *[F.sum(c).over(w).alias(c) for c in per.columns[2:]])
     stats = cum.select(
         "batch_no", F.col("n_t").cast("bigint").alias("n_treat"), F.col("n_c").cast("bigint").alias("n_ctrl"),
-        (F.col("s_t") / F.col("n_t")).alias("mean_treat"), (F.col("s_c") / F.col("n_c")).alias("mean_ctrl"),
+        (F.col("centre") + F.col("s_t") / F.col("n_t")).alias("mean_treat"),
+        (F.col("centre") + F.col("s_c") / F.col("n_c")).alias("mean_ctrl"),
         F.when(F.col("n_t") >= 2, (F.col("ss_t") - F.col("s_t") ** 2 / F.col("n_t")) / (F.col("n_t") - 1))
         .alias("var_treat"),
         F.when(F.col("n_c") >= 2, (F.col("ss_c") - F.col("s_c") ** 2 / F.col("n_c")) / (F.col("n_c") - 1))

@@ -1,13 +1,12 @@
 """Streaming forms of the report metrics, registry and dictionary jobs.
 
 The report topic arrives as a stream of (topic_partition, msg_offset,
-arrival_ts, value) rows. Copies of a delivery are dropped with a watermark on
-arrival time, so that dedup state is evicted once a day has closed. Each
-micro-batch writes its rejected records (with the reason) and its partial
-results (hourly firsts, launch counts, package firsts) under ``batch_id=N``;
-readers re-reduce them with min and sum, so the final tables equal the batch
-jobs whatever the batch boundaries, and a replayed batch only rewrites its own
-folder.
+arrival_ts, value) rows, however late a partition is. Each micro-batch writes
+its rejected records (with the reason) and its partial results (hourly firsts,
+launch counts per record, package firsts) under ``batch_id=N``. Copies of a
+delivery cannot change a first, and rows that carry a record position are made
+distinct on read, so the final tables equal the batch jobs whatever the batch
+boundaries, and a replayed batch only rewrites its own folder.
 """
 
 from __future__ import annotations
@@ -22,15 +21,13 @@ from pyspark.sql.streaming import StreamingQuery
 from usagekit.functions.columns import blank_label
 from usagekit.operators.keyed import latest_cells
 from usagekit.operators.records import POSITION
-from usagekit.plans.usage import (METRIC_COLUMNS, ORDER, USER, daily_active, day_firsts, first_hour_active,
+from usagekit.plans.usage import (DIMS, METRIC_COLUMNS, ORDER, USER, daily_active, day_firsts, first_hour_active,
                                   hour_firsts, hourly_active, kept_fields, kept_from_records, kept_reports,
                                   metric_rows, metrics_from_parts, new_user_counts, package_additions,
                                   registry_additions, start_hourly, user_firsts)
 from usagekit.functions.columns import row_key, try_long
 from usagekit.streaming.sinks import has_rows, read_batches, write_batch
 
-ARRIVAL_DELAY = "1 day"
-
 HOUR_FIRST_SCHEMA = T.StructType([
     T.StructField("app_key", T.StringType()), T.StructField("pkg_id", T.StringType()),
     T.StructField("client_id_md5", T.StringType()), T.StructField("day", T.DateType()),
@@ -40,6 +37,7 @@ HOUR_FIRST_SCHEMA = T.StructType([
     T.StructField("client_id", T.StringType()),
 ])
 START_SCHEMA = T.StructType([
+    T.StructField("topic_partition", T.IntegerType()), T.StructField("msg_offset", T.LongType()),
     T.StructField("app_key", T.StringType()), T.StructField("pkg_id", T.StringType()),
     T.StructField("app_version", T.StringType()), T.StructField("app_channel", T.StringType()),
     T.StructField("day", T.DateType()), T.StructField("bucket", T.StringType()),
@@ -53,21 +51,6 @@ PACKAGE_FIRST_SCHEMA = T.StructType([
 ])
 
 
-def _dedup_positions(stream: DataFrame, delay: str = ARRIVAL_DELAY) -> DataFrame:
-    """Drop copies of a delivery; copies share their arrival time, so state lasts only ``delay``."""
-    with_ts = stream.withColumn("_arrival", F.col("arrival_ts").cast("timestamp"))
-    return with_ts.withWatermark("_arrival", delay).dropDuplicatesWithinWatermark(POSITION)
-
-
-def kept_report_stream(stream: DataFrame, delay: str = ARRIVAL_DELAY) -> DataFrame:
-    """Distinct kept reports of a report stream, with client id, app name, device type and starts."""
-    return _kept_with_fields(_dedup_positions(stream, delay).drop("_arrival"))
-
-
-def _kept_with_fields(records: DataFrame) -> DataFrame:
-    return kept_reports(records, extra=KEPT_EXTRA, arrays=["starts"], distinct=False)
-
-
 def _paths(work_dir: str) -> dict[str, str]:
     return {name: os.path.join(work_dir, name) for name in
             ("hour_firsts", "starts", "package_firsts", "checkpoint", "quarantine")}
@@ -77,9 +60,9 @@ KEPT_EXTRA = {"clientId": "client_id", "appName": "app_name", "deviceType": "dev
 
 
 def write_report_parts(raw_batch: DataFrame, batch_id: int, work_dir: str) -> None:
-    """One micro-batch of distinct records, decoded once: rejected records with their reason go
-    to the quarantine sink; kept reports give hourly firsts (with client id), hourly launch
-    counts and package firsts."""
+    """One micro-batch, decoded once: rejected records with their reason go to the quarantine
+    sink; kept reports give hourly firsts (with client id), each record's launches per hour and
+    package firsts."""
     from usagekit.plans.reports import rejection_reason
     from usagekit.operators.records import parse_records
     from usagekit.schemas import report_schema
@@ -94,7 +77,8 @@ def write_report_parts(raw_batch: DataFrame, batch_id: int, work_dir: str) -> No
         write_batch(rejected, p["quarantine"], batch_id)
         batch = kept_from_records(decoded.where("is_object"), KEPT_EXTRA, ["starts"]).persist()
         write_batch(hour_firsts(batch, ("client_id",)), p["hour_firsts"], batch_id)
-        write_batch(start_hourly(batch), p["starts"], batch_id)
+        launches = batch.where(F.size("starts") > 0).select(*POSITION, *DIMS, "day", "starts").distinct()
+        write_batch(start_hourly(launches, POSITION), p["starts"], batch_id)
         firsts = batch.groupBy("pkg_id").agg(F.min(F.struct(*ORDER, "app_name", "device_type", "app_key")).alias("f"))
         write_batch(firsts.select("pkg_id", "f.*"), p["package_firsts"], batch_id)
     finally:
@@ -106,8 +90,7 @@ def write_report_parts(raw_batch: DataFrame, batch_id: int, work_dir: str) -> No
 def start_report_metrics(stream: DataFrame, work_dir: str, available_now: bool = True) -> StreamingQuery:
     """Start the streaming flagship: every micro-batch writes its partial results."""
     p = _paths(work_dir)
-    records = _dedup_positions(stream).drop("_arrival")
-    writer = (records.writeStream.foreachBatch(lambda df, bid: write_report_parts(df, bid, work_dir))
+    writer = (stream.writeStream.foreachBatch(lambda df, bid: write_report_parts(df, bid, work_dir))
               .option("checkpointLocation", p["checkpoint"]))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")
     return writer.start()
@@ -117,7 +100,7 @@ def read_report_metrics(spark: SparkSession, work_dir: str, registry: DataFrame)
     """The metrics table from everything the stream has written so far."""
     p = _paths(work_dir)
     hours = read_batches(spark, p["hour_firsts"], HOUR_FIRST_SCHEMA).drop("batch_id")
-    starts = read_batches(spark, p["starts"], START_SCHEMA).drop("batch_id")
+    starts = read_batches(spark, p["starts"], START_SCHEMA).drop("batch_id").distinct()
     return metrics_from_parts(hours, starts, registry).select(*METRIC_COLUMNS)
 
 
@@ -128,7 +111,7 @@ QUARANTINE_SCHEMA = T.StructType([T.StructField("topic_partition", T.IntegerType
 
 def read_report_quarantine(spark: SparkSession, work_dir: str) -> DataFrame:
     """Records the stream rejected, with the first reason each was rejected."""
-    return read_batches(spark, _paths(work_dir)["quarantine"], QUARANTINE_SCHEMA).drop("batch_id")
+    return read_batches(spark, _paths(work_dir)["quarantine"], QUARANTINE_SCHEMA).drop("batch_id").distinct()
 
 
 def read_registry(spark: SparkSession, work_dir: str, registry: DataFrame) -> DataFrame:
@@ -206,7 +189,7 @@ def prior_counter_key(days_back: int = 28):
 def start_counter_lookup(stream: DataFrame, cells: DataFrame, work_dir: str,
                          available_now: bool = True) -> StreamingQuery:
     """Attach the stored prior-period day counter to each streamed kept report (stream-static left join)."""
-    kept = kept_reports(_dedup_positions(stream).drop("_arrival"), distinct=False)
+    kept = kept_reports(stream, distinct=False)
     counters = latest_cells(cells.where((F.col("family") == "d") & (F.col("qualifier") == "all"))) \
         .select(F.col("row_key").alias("prior_key"), try_long("value").alias("prior_users"))
     joined = kept.select(*POSITION, prior_counter_key().alias("prior_key")) \
@@ -223,7 +206,7 @@ def read_counter_lookup(spark: SparkSession, work_dir: str) -> DataFrame:
     schema = T.StructType([T.StructField("topic_partition", T.IntegerType()),
                            T.StructField("msg_offset", T.LongType()),
                            T.StructField("prior_key", T.StringType()), T.StructField("prior_users", T.LongType())])
-    return read_batches(spark, os.path.join(work_dir, "with_counters"), schema).drop("batch_id")
+    return read_batches(spark, os.path.join(work_dir, "with_counters"), schema).drop("batch_id").distinct()
 
 
 # ------------------------------------------------------------ per-batch SQL
@@ -238,7 +221,7 @@ GROUP BY 1, 2, 3, 4, 5, 6, 7
 
 
 def _batch_sql(batch: DataFrame, batch_id: int, sql: str, view: str, sink: str) -> None:
-    batch.createOrReplaceTempView(view)
+    batch.distinct().createOrReplaceTempView(view)   # copies of a delivery share their position
     write_batch(batch.sparkSession.sql(sql), sink, batch_id)
 
 

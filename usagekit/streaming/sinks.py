@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,19 +28,15 @@ def has_rows(batch: DataFrame) -> bool:
 def read_batches(spark: SparkSession, sink: str, schema: T.StructType, before: int | None = None) -> DataFrame:
     """All rows written so far (optionally only by batches before ``before``), with ``batch_id``."""
     full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-    if not _has_data(sink):
-        return spark.createDataFrame([], full)
-    df = spark.read.schema(full).option("basePath", sink).parquet(sink)
+    try:
+        df = spark.read.schema(full).option("basePath", sink).parquet(sink)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], full)   # no batch has written yet
     return df.where(F.col("batch_id") < before) if before is not None else df
 
 
-def _has_data(sink: str) -> bool:
-    if "://" in sink and not sink.startswith("file:"):
-        return True
-    local = sink[len("file:"):] if sink.startswith("file:") else sink
-    return os.path.isdir(local) and any(n.startswith("batch_id=") for n in os.listdir(local))
-
-
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for an available-now query to consume everything, surfacing its error."""
     query.awaitTermination()
