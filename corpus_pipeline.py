@@ -44,9 +44,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 def to_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace each text by its token ids, with the digest of what they decode to."""
-    definition = bpe.tokenizer_text()
-    decoded = bpe.decode_ids(definition)("token_ids").cast("binary")
-    return bpe.encode_documents(docs, definition).withColumn("decoded_sha256", F.sha2(decoded, 256))
+    return bpe.encode_documents(docs, bpe.tokenizer_text())
 
 
 STAGES = [

@@ -11,12 +11,15 @@ Text normalisation and word splitting follow the tokenizer's own file.
 from __future__ import annotations
 
 import codecs
+import hashlib
 import json
 import os
 import re
-from collections.abc import Iterable, Iterator
+from array import array
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,9 +29,11 @@ from usagekit.llm.storage import ship_package
 from usagekit.sources.tables import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-CACHED_WORDS = 300_000  # per Python worker; a full cache is emptied, never limits what is encoded
+# Per Python worker. They only save work, and never limit what is encoded.
+CACHED_WORDS = 300_000
 # Letters that normalisation keeps, then punctuation.
 PLAIN = re.compile("([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)([.,;:!?]*)")
+SEPARATORS = re.compile("[\x1c-\x1f]")
 LONG_WORD = 60          # characters; longer words are not worth keeping
 
 
@@ -106,6 +111,22 @@ class MergeTransducer:
         yield from self.merge(buffer)
 
 
+class KnownChunks(dict):
+    """Packed ids of the chunks met so far, worked out by ``encode`` when missing."""
+
+    def __init__(self, encode: Callable[[str], list[int]]):
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, chunk: str) -> bytes:
+        ids = array("i", self.encode(chunk)).tobytes()
+        if len(chunk) <= LONG_WORD:
+            if len(self) >= CACHED_WORDS:
+                self.clear()
+            self[chunk] = ids
+        return ids
+
+
 class Encoder:
     """Whole texts to token ids, as the tokenizer's file defines them."""
 
@@ -132,7 +153,7 @@ class Encoder:
         # Whether case is dropped and punctuation stands alone, so that all forms of a word share its ids.
         self.by_word = self.by_chunk and all(
             self._piece(f"{word}é,".capitalize()) == self._word(byte_names(f"{word}é")) + self._piece(",") for word in ("the", "ça"))
-        self.chunks: dict[str, list[int]] = {}
+        self.chunks = KnownChunks(self._chunk)
 
     def _normal(self, text: str) -> str:
         return self.normalizer.normalize_str(text) if self.normalizer else text
@@ -160,23 +181,23 @@ class Encoder:
         return [i for p in parts if p for i in ([self.special[p]] if p in self.special else self._piece(p))]
 
     def encode(self, text: str | None) -> list[int]:
-        """A null text has no tokens."""
+        return np.frombuffer(self.packed(text), np.int32).tolist()
+
+    def packed(self, text: str | None) -> bytes:
+        """The ids of a text as 32-bit integers; a null text has none."""
         if not text:
-            return []
+            return b""
         # Four control characters separate words for Python only.
-        if not self.by_chunk or any(c in text for c in "\x1c\x1d\x1e\x1f"):
-            return self._chunk(text)
-        ids, known = [], self.chunks
-        for chunk in text.split():
-            found = known.get(chunk)
-            if found is None:
-                found = self._chunk(chunk)
-                if len(chunk) <= LONG_WORD:
-                    if len(known) >= CACHED_WORDS:
-                        known.clear()
-                    known[chunk] = found
-            ids += found
-        return ids
+        if not self.by_chunk or SEPARATORS.search(text):
+            return array("i", self._chunk(text)).tobytes()
+        return b"".join(map(self.chunks.__getitem__, text.split()))
+
+    def encode_all(self, texts: list[str | None]) -> pa.ListArray:
+        """The ids of each text."""
+        packed = [self.packed(text) for text in texts]
+        ends = np.cumsum([0, *map(len, packed)]) // 4
+        ids = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(packed))])
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids)
 
 
 class Decoder:
@@ -206,7 +227,7 @@ class Decoder:
         state, first = codecs.getincrementaldecoder("utf-8")("replace"), True
         for part in ids:
             if len(part):
-                data = self.between.join([self.pieces[i] for i in part])
+                data = self.between.join(map(self.pieces.__getitem__, part))
                 yield state.decode(data if first else self.between + data)
                 first = False
         yield state.decode(b"", True)
@@ -214,6 +235,13 @@ class Decoder:
     def decode(self, ids: list[int], part: int = 65_536) -> str:
         return "".join(self.stream(ids[at:at + part] for at in range(0, len(ids), part)))
 
+    def digest(self, ids: np.ndarray, part: int = 65_536) -> str:
+        """SHA-256 of the decoded text in UTF-8, which is never held whole."""
+        digest = hashlib.sha256()
+        for text in self.stream(ids[at:at + part].tolist() for at in range(0, len(ids), part)):
+            digest.update(text.encode())
+        return digest.hexdigest()
+
 
 @lru_cache(2)
 def _encoder(definition: str) -> Encoder:
@@ -225,38 +253,32 @@ def _decoder(definition: str) -> Decoder:
     return Decoder(definition)
 
 
-def encode_documents(docs: DataFrame, definition: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
+def encode_documents(docs: DataFrame, definition: str, text: str = "text", ids: str = "token_ids",
+                     digest: str = "decoded_sha256") -> DataFrame:
     """Add the token ids of ``text`` as an array column and drop the text itself.
 
-    A null or empty text gets an empty array. A column already named ``ids``
-    is replaced. Rows are independent: copies and ties keep their own row.
+    The ids are decoded again, and ``digest`` is the SHA-256 of what they give.
+    A null or empty text gets an empty array. Columns already named ``ids`` or
+    ``digest`` are replaced. Rows are independent: copies and ties keep their
+    own row.
     """
     ship_package(docs.sparkSession)
-    kept = [c for c in docs.columns if c not in (text, ids)]
-    schema = T.StructType([docs.schema[c] for c in kept] + [T.StructField(ids, T.ArrayType(T.IntegerType(), False))])
+    kept = [c for c in docs.columns if c not in (text, ids, digest)]
+    schema = T.StructType([docs.schema[c] for c in kept] + [
+        T.StructField(ids, T.ArrayType(T.IntegerType(), False)), T.StructField(digest, T.StringType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(definition)
+        encoder, decoder = _encoder(definition), _decoder(definition)
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                tokens = pa.array([encoder.encode(t) for t in part.column(text).to_pylist()], pa.list_(pa.int32()))
-                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), tokens], [*kept, ids])
+                tokens = encoder.encode_all(part.column(text).to_pylist())
+                decoded = pa.array([decoder.digest(row.values.to_numpy()) for row in tokens], pa.string())
+                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), tokens, decoded], [*kept, ids, digest])
 
     return docs.mapInArrow(run, schema)
 
 
-def decode_ids(definition: str):
-    """Column function from an array of token ids to its text; null stays null."""
-
-    @F.pandas_udf("string")
-    def decode(ids):
-        decoder = _decoder(definition)
-        return ids.map(lambda x: None if x is None else decoder.decode(x.tolist()))
-
-    return decode
-
-
 def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode every document, decode it again, and return digests of both.
 
@@ -268,8 +290,6 @@ def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def round_trip_digests(docs: DataFrame, definition: str) -> DataFrame:
     encoded = encode_documents(docs.select("doc_id", "text"), definition)
-    decoded = encoded.withColumn("decoded", decode_ids(definition)("token_ids"))
     as_text = F.concat_ws(" ", F.col("token_ids").cast("array<string>"))
-    return decoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
-                          F.sha2(as_text.cast("binary"), 256).alias("ids_sha256"),
-                          F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+    return encoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+                          F.sha2(as_text.cast("binary"), 256).alias("ids_sha256"), "decoded_sha256")
