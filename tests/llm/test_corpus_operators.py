@@ -125,6 +125,23 @@ def test_exact_binomial_tail(spark):
         assert row.p == pytest.approx(sum(comb(n, i) * 0.01**i * 0.99**(n - i) for i in range(k + 1)), rel=1e-6)
 
 
+def test_cutoffs_are_proven_for_small_strata(spark):
+    # Made-up measures: good documents with none of the faults, and their number by language; "xx" has no labels.
+    sizes = {"en": 120, "de": 60, "fr": 50, "xx": 0}
+    rows = [(lang, *[0.0] * len(risk.RULES)) for lang, n in sizes.items() for _ in range(n)] + [("xx", *[0.0] * len(risk.RULES))]
+    measured = spark.createDataFrame([(k, *row) for k, row in enumerate(rows)], ["doc_id", "lang", *risk.RULES])
+    labels = measured.where("lang != 'xx'").select("doc_id", F.lit(1).alias("quality"))
+    strictest = {f"max_{rule}": cuts[-1] for rule, cuts in risk.RULES.items()}
+    cutoffs = {r.stratum: r.asDict() for r in risk.safe_cutoffs(measured, labels).collect()}
+    assert cutoffs == {lang: {"stratum": lang} | strictest for lang in sizes}
+    few = labels.where("doc_id < 40")
+    assert risk.safe_cutoffs(measured, few).count() == 0
+    # Of the two small languages together, too many good documents have symbols: the ladder ends before that cutoff.
+    odd = measured.withColumn("symbols", F.when(F.col("lang") == "de", 0.6).otherwise(0.0))
+    cutoffs = {r.stratum: r.max_symbols for r in risk.safe_cutoffs(odd, labels).collect()}
+    assert cutoffs == {"en": 0.1, "de": 0.75, "fr": 0.75, "xx": 0.75}
+
+
 def test_rules_count_repeated_words(spark, docs, labels):
     rows = {r.doc_id: r for r in risk.judge(docs, labels, ["doc_id"]).collect()}
     assert (rows[9].n_words, rows[9].n_repeat_words, rows[9].n_dup_lines) == (160, 160, 79)

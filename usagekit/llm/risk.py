@@ -1,14 +1,17 @@
 """Quality rules whose cutoffs are proven on labelled documents to reject few good ones.
 
-A rule rejects texts in which a measure exceeds a cutoff. Cutoffs are tried
-from the mildest to the strictest; each must show by an exact binomial test
-that good documents of its stratum are rejected at no more than the allowed
-rate. The first that fails ends its sequence, and the error is shared among
-all sequences, so all chosen cutoffs hold together with the stated confidence.
+A rule rejects texts in which a measure exceeds a cutoff. All rules are
+tightened together, one cutoff at a time; after each step an exact binomial
+test must show that the rules reject good documents of the stratum at no more
+than the allowed rate. The first step that fails ends the ladder. Strata with
+too few good documents for any proof are judged by those of all such strata
+together. The error is shared among the strata, so all chosen cutoffs hold
+together with the stated confidence.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -31,6 +34,9 @@ RULES: dict[str, list[float]] = {
     "same_lines": [0.9, 0.7, 0.5, 0.4, 0.3, 0.2],
     "word_length": [40.0, 25.0, 18.0, 14.0, 12.0, 10.0],
 }
+# All cutoffs in the order of tightening; each rule goes through its own at the same pace.
+LADDER = [(rule, cut) for _, rule, cut in sorted(
+    (((k + 1) / len(cuts), rule, cut) for rule, cuts in RULES.items() for k, cut in enumerate(cuts)), key=lambda step: step[0])]
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
@@ -102,20 +108,33 @@ def safe_cutoffs(measured: DataFrame, labels: DataFrame, stratum: str = STRATUM,
                  false_rejections: float = FALSE_REJECTIONS, error: float = ERROR) -> DataFrame:
     """The strictest proven cutoff of each rule, one row per stratum; null where none is proven.
 
-    ``labels`` (doc_id, quality) marks good documents with 1. A stratum with
-    too few of them gets no cutoff, so it rejects nothing.
+    ``labels`` (doc_id, quality) marks good documents with 1. Strata with too
+    few of them share one proof; if they are too few even together, the next
+    larger strata are added to it. Only where all strata together have too few
+    does a stratum get no cutoff.
     """
     good = labels.where("quality = 1").select("doc_id").distinct()
-    over = [F.count_if(F.col(rule) > cut).alias(f"{rule}_{k}") for rule, cuts in RULES.items() for k, cut in enumerate(cuts)]
-    counted = measured.join(good, "doc_id").groupBy(F.col(stratum).alias("stratum")).agg(F.count("*").alias("n"), *over)
-    tries = F.array(*(F.struct(F.lit(rule).alias("rule"), F.lit(k).alias("step"), F.lit(cut).alias("cut"),
-                               F.col(f"{rule}_{k}").alias("rejected")) for rule, cuts in RULES.items() for k, cut in enumerate(cuts)))
-    rows = counted.select("stratum", "n", F.explode(tries).alias("t")).select("stratum", "n", "t.*")
-    sequences = len(RULES) * F.count("*").over(Window.partitionBy("rule", "step"))
-    proven = binomial_tail(F.col("rejected"), F.col("n"), false_rejections / len(RULES)) <= error / sequences
-    so_far = Window.partitionBy("stratum", "rule").orderBy("step")
+    # The first step that rejects a document; all later ones do so too.
+    first = F.least(*(F.when(F.col(rule) > cut, k) for k, (rule, cut) in enumerate(LADDER)))
+    counted = (measured.join(good, "doc_id").select(F.col(stratum).alias("stratum"), first.alias("first")).groupBy("stratum")
+               .agg(F.count("*").alias("n"), F.array(*(F.count_if(F.col("first") <= k) for k in range(len(LADDER)))).alias("rejected")))
+    # Strata without any good document have a part in the shared proof too.
+    strata = measured.select(F.col(stratum).alias("stratum")).distinct().join(counted, "stratum", "left")
+    none = F.array_repeat(F.lit(0).cast("long"), len(LADDER))
+    rows = strata.select("stratum", F.coalesce("n", F.lit(0)).alias("n"), F.posexplode(F.coalesce("rejected", none)).alias("step", "rejected"))
+    share = error / F.count("*").over(Window.partitionBy("step"))
+    needed = F.log(share) / math.log(1 - false_rejections)  # good documents that prove a step if none is rejected
+    smaller = Window.partitionBy("step").orderBy("n", "stratum").rowsBetween(Window.unboundedPreceding, -1)
+    rows = (rows.withColumn("share", share).withColumn("few", F.col("n") < needed)
+            .withColumn("pooled", F.col("few") | (F.coalesce(F.sum("n").over(smaller), F.lit(0)) < needed)))
+    together = lambda c: F.when(F.col("few"), F.sum(F.when(F.col("pooled"), F.col(c))).over(Window.partitionBy("step"))).otherwise(F.col(c))
+    rows = rows.select("stratum", "step", "share", together("n").alias("n"), together("rejected").alias("rejected"))
+    proven = binomial_tail(F.col("rejected"), F.col("n"), false_rejections) <= F.col("share")
+    so_far = Window.partitionBy("stratum").orderBy("step")
     unbroken = rows.withColumn("proven", proven).withColumn("unbroken", F.min("proven").over(so_far)).where("unbroken")
-    return unbroken.groupBy("stratum").agg(*(F.min(F.when(F.col("rule") == rule, F.col("cut"))).alias(f"max_{rule}") for rule in RULES))
+    reached = unbroken.groupBy("stratum").agg(F.max("step").alias("last"))
+    strictest = lambda rule: F.least(*(F.when(F.col("last") >= k, cut) for k, (name, cut) in enumerate(LADDER) if name == rule))
+    return reached.select("stratum", *(strictest(rule).alias(f"max_{rule}") for rule in RULES))
 
 
 def judge(docs: DataFrame, labels: DataFrame, keep: list[str], stratum: str = STRATUM) -> DataFrame:
