@@ -79,6 +79,15 @@ def test_archive_rejects_magic_inside_payloads(spark):
     assert len(rows) == len(pages) and bodies == sorted({(p[2] or "").encode() for p in pages})
 
 
+@pytest.mark.parametrize("range_bytes", [50_000, warc.RANGE_BYTES])
+def test_archive_keeps_pages_behind_a_very_long_url(spark, range_bytes):
+    pages = [(k, "http://a/" + "b" * (300_000 if k == 3 else k), f"page {k}") for k in range(8)]
+    path = work_path(spark, "archives")
+    warc.write_pages(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1), path)
+    rows = warc.read_archives(spark, path, range_bytes).collect()
+    assert sorted((r.headers["warc-target-uri"], bytes(r.payload).decode()) for r in rows) == sorted(p[1:] for p in pages)
+
+
 @pytest.mark.parametrize("max_bits", [0, 1, 2])
 @pytest.mark.parametrize("paired", [1, 64])
 def test_linked_fingerprints(spark, max_bits, paired):

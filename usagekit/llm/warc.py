@@ -21,7 +21,8 @@ from usagekit.llm.storage import saved, ship_package, work_path
 from usagekit.sources.tables import read_table
 
 RANGE_BYTES = 8 << 20     # of an archive, for one task at a time
-HEADER_BYTES = 64 << 10   # longest header accepted
+HEADER_BYTES = 64 << 10   # read at first for a header; longer ones are read on
+BLANK = b"\r\n\r\n"
 MAGIC = re.compile(rb"WARC/1\.[01]\r\n")
 LENGTH = re.compile(rb"(?i)\r\nContent-Length:[ \t]*(\d+)[ \t]*\r\n")
 ID_PREFIX = "urn:page:"
@@ -69,12 +70,30 @@ def _open(path: str):
     return store.open_input_file(name)
 
 
-def _header(data: bytes, at: int) -> tuple[int, int] | None:
-    """Where the body that belongs to the header at ``at`` starts and ends, if it is one."""
-    end = data.find(b"\r\n\r\n", at, at + HEADER_BYTES)
-    if end < 0 or not MAGIC.match(data, at) or not (found := LENGTH.search(data, at, end + 2)):
-        return None
-    return end + 4, end + 4 + int(found[1])
+def _read_on(file, data: bytes, at: int) -> bytes:
+    """``data`` and what follows it in ``file``, until the header at ``at`` is whole or the file ends."""
+    step = HEADER_BYTES
+    while data.find(BLANK, at) < 0 and (more := file.read(step)):
+        data += more
+        step = len(data)
+    return data
+
+
+def _chain(data: bytes, ats: list[int]) -> Iterator[tuple[int, int | None]]:
+    """Each possible record, last first, with the place where the next one would start (null: not a record).
+
+    No line end that closes a header or a length reaches into the next
+    candidate, so each stretch is searched once.
+    """
+    end, length, stop = -1, None, len(data)
+    for at in reversed(ats):
+        own = data.find(BLANK, at, stop)
+        if own >= 0:
+            end, length = own, LENGTH.search(data, at, own + 2)
+        else:
+            length = LENGTH.search(data, at, stop) or length
+        yield at, end + 4 + int(length[1]) + 4 if end >= 0 and length else None
+        stop = at
 
 
 def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,11 +102,12 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in batch.to_pylist():
             with _open(row["path"]) as file:
                 file.seek(row["start"])
-                data = file.read(row["end"] - row["start"] + HEADER_BYTES)
-            size, leaves = row["end"] - row["start"], {}
-            for at in reversed([m.start() for m in MAGIC.finditer(data, 0, size + 16) if m.start() < size]):
-                found = _header(data, at)
-                following = found[1] + 4 if found else None
+                size, leaves = row["end"] - row["start"], {}
+                data = file.read(size + HEADER_BYTES)
+                starts = [m.start() for m in MAGIC.finditer(data, 0, size + 16) if m.start() < size]
+                if starts:
+                    data = _read_on(file, data, starts[-1])
+            for at, following in _chain(data, starts):
                 leaves[at] = leaves.get(following) if following is not None and following < size else following
             ats = sorted(leaves)
             yield pa.RecordBatch.from_pydict({
@@ -125,11 +145,11 @@ def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 at, out, size = row["at"], [], 0
                 while at < row["end"]:
                     file.seek(at)
-                    data = file.read(HEADER_BYTES)
-                    found = _header(data, 0)
-                    if not found:
+                    data = _read_on(file, file.read(HEADER_BYTES), 0)
+                    body = data.find(BLANK) + 4
+                    if body < 4 or not MAGIC.match(data) or not (length := LENGTH.search(data, 0, body - 2)):
                         break
-                    body, end = found
+                    end = body + int(length[1])
                     payload = data[body:end] + (file.read(end - len(data)) if end > len(data) else b"")
                     if len(payload) < end - body:
                         break
