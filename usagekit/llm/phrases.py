@@ -26,7 +26,7 @@ from usagekit.sources.tables import read_table
 
 LONGEST = 4       # words
 SUPPORT = 30
-PARTS = 10        # 16 at most: the part takes four bits of a key
+PARTS = 4         # few, since the lowered support then spares most candidates; 16 at most
 TOP = 2000
 ABSORBED = 80     # percent of a phrase's occurrences within a longer one
 SCALE = 2_000_000
