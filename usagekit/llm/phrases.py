@@ -30,7 +30,7 @@ PARTS = 4         # few, since the lowered support then spares most candidates;
 TOP = 2000
 ABSORBED = 80     # percent of a phrase's occurrences within a longer one
 SCALE = 2_000_000
-BUFFERED = 4_000_000  # keys held by a task before they are counted and passed on
+BUFFERED = 1_000_000  # keys held by a task before they are counted and passed on
 
 PIECE_ENDS = b".,;:!?\x0a\x0b\x0c\x0d"
 SMALL = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
