@@ -159,10 +159,11 @@ def score_documents(docs: DataFrame, labels: DataFrame, keep: list[str]) -> Data
     An earlier column named score is replaced. Without any label every score is 0.5.
     """
     ship_package(docs.sparkSession)
-    names = [c for c in keep if c != "score"]
-    rows = saved(docs.select(*names, F.col("doc_id").alias("_doc"), document_statistics(F.col("text")).alias("_statistics")), "statistics")
-    model = fit_quality(rows.select(F.col("_doc").alias("doc_id"), F.col("_statistics").alias("statistics")), labels)
-    return rows.select(*names, (model.score(F.col("_statistics")) if model else F.lit(0.5)).alias("score"))
+    statistics = document_statistics(F.col("text"))
+    model = fit_quality(saved(docs.select("doc_id", statistics.alias("statistics")), "statistics"), labels)
+    # Taken again from the text: that costs less than to write all texts, or to join them to their statistics.
+    score = model.score(statistics) if model else F.lit(0.5)
+    return docs.select(*(c for c in keep if c != "score"), score.alias("score"))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

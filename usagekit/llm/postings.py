@@ -106,18 +106,19 @@ def contamination(docs: DataFrame, items: DataFrame, keep: list[str], window: in
     once; a null id counts as an empty one.
     """
     terms = saved(phrase_terms(items), "phrases")
-    names = [c for c in keep if c not in ("row", "term", "pos")]
-    index = build_index(docs, terms, names)
+    # One column holds all that is kept, so that no name in it can clash with those used here.
+    added = ("n_words", "n_hit", "n_items", "items_sha256", "contaminated")
+    index = build_index(docs.select(F.struct(*(c for c in keep if c not in added)).alias("given"), "text"), terms, ["given"])
     matches = saved(phrase_matches(index, terms, window), "matches")
     before = Window.partitionBy("row").orderBy("first", "last").rowsBetween(Window.unboundedPreceding, -1)
     reached = F.coalesce(F.max("last").over(before), F.lit(-1))
     fresh = F.greatest(F.lit(0), F.col("last") - F.greatest(F.col("first") - 1, reached))
     hits = matches.select("row", "item_id", fresh.alias("fresh")).groupBy("row").agg(
         F.sum("fresh").alias("n_hit"), F.sort_array(F.collect_set(F.coalesce("item_id", F.lit("")))).alias("ids"))
-    ends = index.where(F.col("term") == END).select(*names, "row", F.col("pos").cast("long").alias("n_words"))
+    ends = index.where(F.col("term") == END).select("given", "row", F.col("pos").cast("long").alias("n_words"))
     ids = F.coalesce("ids", F.array().cast("array<string>"))
     return ends.join(hits, "row", "left").select(
-        *names, "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"), F.size(ids).cast("long").alias("n_items"),
+        "given.*", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"), F.size(ids).cast("long").alias("n_items"),
         F.sha2(F.array_join(ids, ",").cast("binary"), 256).alias("items_sha256"), F.col("n_hit").isNotNull().alias("contaminated"))
 
 

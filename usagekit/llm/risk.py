@@ -143,19 +143,18 @@ def judge(docs: DataFrame, labels: DataFrame, keep: list[str], stratum: str = ST
     Texts of fewer than 50 words, or with more than half of them in repeated
     windows, fail in any case. Rows with a null stratum form one of their own.
     """
-    names = [c for c in keep if c not in (*COUNTS, *RULES, "base_failed", "kept")]
-    source = docs.select(*names, *(F.col(c).alias(f"_{c}") for c in {"doc_id", stratum, "text"}))
-    rows = saved(measure(source, "_text").drop("_text"), "measured")
-    facts = rows.select(F.col("_doc_id").alias("doc_id"), F.coalesce(F.col(f"_{stratum}").cast("string"), F.lit("")).alias(stratum), *RULES)
+    # One column holds all that is kept, so that no name in it can clash with those used here.
+    given = F.struct(*(c for c in keep if c not in (*COUNTS, "base_failed", "kept"))).alias("given")
+    source = docs.select(given, "doc_id", F.coalesce(F.col(stratum).cast("string"), F.lit("")).alias("stratum"), "text")
+    rows = saved(measure(source).drop("text"), "measured")
     # Written, so that Spark knows how small the table is when it plans the join.
-    cutoffs = saved(safe_cutoffs(facts, labels, stratum), "cutoffs")
+    cutoffs = saved(safe_cutoffs(rows.select("doc_id", "stratum", *RULES), labels, "stratum"), "cutoffs")
     base = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
     passed = [F.coalesce(F.col(rule) <= F.col(f"max_{rule}"), F.lit(True)) for rule in RULES]
     fine = passed[0]
     for one in passed[1:]:
         fine = fine & one
-    joined = rows.withColumn("stratum", F.coalesce(F.col(f"_{stratum}").cast("string"), F.lit(""))).join(cutoffs, "stratum", "left")
-    return joined.select(*(rows[c] for c in names), *COUNTS, base.alias("base_failed"), (~base & fine).alias("kept"))
+    return rows.join(cutoffs, "stratum", "left").select("given.*", *COUNTS, base.alias("base_failed"), (~base & fine).alias("kept"))
 
 
 def document_rules(spark: SparkSession, tables_dir: str) -> DataFrame:

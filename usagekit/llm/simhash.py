@@ -131,19 +131,20 @@ def near_duplicates(docs: DataFrame, keep: list[str], words: int = SHINGLE_WORDS
     share the fingerprint 0 and are grouped like any others.
     """
     ship_package(docs.sparkSession)
-    mark, row, low = "_fingerprint", "_row", "_lowest"
-    kept = [c for c in keep if c not in ("fingerprint", "component_id", "first_of_group")]
-    marked = docs.select(*kept, F.col("doc_id").cast("long").alias("_doc"), fingerprint(words)(F.col("text").cast("binary")).alias(mark))
-    rows = saved(marked.withColumn(row, F.monotonically_increasing_id()), "fingerprints")
-    first = F.min(F.struct(F.col("_doc").isNull().alias("none"), F.col("_doc").alias("doc"), F.col(row).alias("row")))
-    prints = saved(rows.groupBy(F.col(mark).alias("fp")).agg(first.alias(low)), "prints")
+    # One column holds all that is kept, so that no name in it can clash with those used here.
+    given = F.struct(*(c for c in keep if c not in ("fingerprint", "component_id", "first_of_group"))).alias("given")
+    marked = docs.select(given, F.col("doc_id").cast("long").alias("doc"), fingerprint(words)(F.col("text").cast("binary")).alias("fp"))
+    rows = saved(marked.withColumn("row", F.monotonically_increasing_id()), "fingerprints")
+    first = F.min(F.struct(F.col("doc").isNull().alias("none"), "doc", "row"))
+    prints = saved(rows.groupBy("fp").agg(first.alias("lowest")), "prints")
     roots = components(close_pairs(prints.select("fp"), max_bits))
     grouped = prints.join(roots.withColumnRenamed("node", "fp"), "fp", "left").withColumn("root", F.coalesce("root", "fp"))
-    lowest = grouped.groupBy("root").agg(F.min(low).alias("_first"))
-    lookup = grouped.join(lowest, "root").select(F.col("fp").alias(mark), "_first")
-    return rows.join(lookup, mark).select(
-        *kept, F.col(mark).alias("fingerprint"), F.col("_first.doc").alias("component_id"),
-        (F.col("_first.row") == F.col(row)).alias("first_of_group"))
+    first_of_root = grouped.groupBy("root").agg(F.min("lowest").alias("first"))
+    # Written, so that Spark knows its size and shuffles whole texts only where this is too large to broadcast.
+    lookup = saved(grouped.join(first_of_root, "root").select("fp", "first"), "groups")
+    return rows.join(lookup, "fp").select(
+        "given.*", F.col("fp").alias("fingerprint"), F.col("first.doc").alias("component_id"),
+        (F.col("first.row") == F.col("row")).alias("first_of_group"))
 
 
 def document_fingerprint_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
