@@ -115,42 +115,6 @@ def _report_rows():
     return rows
 
 
-def test_report_stream_equals_batch_across_restart(spark, scratch):
-    from usagekit.plans import usage
-    from usagekit.streaming import reports as sreports
-    rows = _report_rows()
-    src, work = os.path.join(scratch, "src"), os.path.join(scratch, "work")
-    days = sorted({r[2].date() for r in rows})
-    registry = spark.createDataFrame([("appA#pkg0#md5-u3", "appA", "pkg0", "md5-u3", "client-u3",
-                                       days[0], "v0", "c1")],
-                                     "row_key STRING, app_key STRING, pkg_id STRING, client_id_md5 STRING, "
-                                     "client_id STRING, reg_date DATE, app_version STRING, app_channel STRING")
-
-    def stream():
-        return spark.readStream.schema(REPORT).option("maxFilesPerTrigger", "1").parquet(src)
-
-    for i, day in enumerate(days):
-        part = [r for r in rows if r[2].date() == day]
-        spark.createDataFrame(part, REPORT).coalesce(1).write.mode("append").parquet(src)
-        if i != 1:   # the second day's file waits for the restart
-            run_to_end(sreports.start_report_metrics(stream(), work))
-    got = sreports.read_report_metrics(spark, work, registry)
-    raw = spark.createDataFrame(rows, REPORT)
-    expected = usage.daily_metrics(usage.kept_reports(raw, arrays=["starts"]), registry)
-    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
-    grown = sreports.read_registry(spark, work, registry)
-    assert grown.count() == grown.select("row_key").distinct().count() == 4
-    packages = spark.createDataFrame([("pkg1", "Known", "ios", "appA")],
-                                     "pkg_id STRING, app_name STRING, app_platform STRING, product_key STRING")
-    kept = usage.kept_reports(raw, extra={"appName": "app_name", "deviceType": "device_type"})
-    batch_dict = packages.unionByName(usage.package_additions(kept, packages))
-    stream_dict = sreports.read_dictionary(spark, work, packages)
-    assert stream_dict.exceptAll(batch_dict).count() == 0 and batch_dict.exceptAll(stream_dict).count() == 0
-    assert sorted(r.pkg_id for r in stream_dict.collect()) == ["pkg0", "pkg1"]
-    rejected = [(r.msg_offset, r.reason) for r in sreports.read_report_quarantine(spark, work).collect()]
-    assert rejected == [(999, "not_json")]
-
-
 def test_active_user_state_is_evicted(spark, scratch):
     from usagekit.streaming import reports as sreports
     rows = _report_rows()
@@ -195,21 +159,3 @@ def test_ab_test_with_large_values(spark, scratch):
     last = sfeeds.read_ab_test(spark, work).orderBy("batch_no").collect()[-1]
     error = (statistics.variance(treated) / 4 + statistics.variance(control) / 4) ** 0.5
     assert abs(last.t - (statistics.mean(treated) - statistics.mean(control)) / error) < 1e-6
-
-
-def test_lagging_partition_is_kept(spark, scratch):
-    """Records of a partition that lags by days count in full, and copies in later batches count once."""
-    from usagekit.plans import usage
-    from usagekit.streaming import reports as sreports
-    rows = _report_rows()
-    src, work = os.path.join(scratch, "src"), os.path.join(scratch, "work")
-    lagging = [r for r in rows if r[1] == 1]
-    for part in ([r for r in rows if r[1] != 1], lagging, lagging + rows[:3]):
-        spark.createDataFrame(part, REPORT).coalesce(1).write.mode("append").parquet(src)
-        stream = spark.readStream.schema(REPORT).option("maxFilesPerTrigger", "1").parquet(src)
-        run_to_end(sreports.start_report_metrics(stream, work))
-    registry = spark.createDataFrame([], "app_key STRING, pkg_id STRING, client_id_md5 STRING")
-    expected = usage.daily_metrics(usage.kept_reports(spark.createDataFrame(rows, REPORT), arrays=["starts"]), registry)
-    got = sreports.read_report_metrics(spark, work, registry)
-    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
-    assert sreports.read_report_quarantine(spark, work).count() == 1

@@ -101,9 +101,13 @@ def metric_rows_to_cells(spark: SparkSession, tables_dir: str, write_ms: int = D
 
 def add_metric_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored 'd' counters (current value, 0 when not an integer) plus the flagship's deltas."""
-    cur = latest_cells(_cells(spark, tables_dir).where(F.col("family") == "d"))
+    return added_counters(_cells(spark, tables_dir), report_daily_metrics(spark, tables_dir))
+
+
+def added_counters(cells: DataFrame, metrics: DataFrame) -> DataFrame:
+    """The current counters in ``cells``, each with the value of its metric row added."""
+    cur = latest_cells(cells.where(F.col("family") == "d"))
     stored = cur.select("row_key", "qualifier", F.coalesce(try_long("value"), F.lit(0)).alias("counter"))
-    metrics = report_daily_metrics(spark, tables_dir)
     deltas = metrics.select(metric_row_key(metrics).alias("row_key"), F.col("bucket").alias("qualifier"),
                             F.col("value").alias("counter"))
     return add_counters(stored, deltas, ["row_key", "qualifier"], "counter") \

@@ -214,20 +214,28 @@ def registry_additions(users: DataFrame, registry: DataFrame) -> DataFrame:
 
     ``users`` comes from :func:`user_firsts` carrying ``client_id``.
     """
-    fresh = users.join(registry.select(*USER), on=USER, how="left_anti")
-    return fresh.select(
+    return registry_rows(users.join(registry.select(*USER), on=USER, how="left_anti")).drop(*ORDER)
+
+
+def registry_rows(users: DataFrame) -> DataFrame:
+    """Users as registry rows, with the time and position of their first kept report."""
+    return users.select(
         row_key(*USER).alias("row_key"), *USER, F.col("client_id"),
-        F.col("day").alias("reg_date"), "app_version", "app_channel")
+        F.col("day").alias("reg_date"), "app_version", "app_channel", *ORDER)
 
 
-def package_additions(kept: DataFrame, packages: DataFrame) -> DataFrame:
-    """Dictionary rows for packages absent from the dictionary, from their first kept report."""
+def package_firsts(kept: DataFrame) -> DataFrame:
+    """Dictionary rows of all packages, with the time and position of their first kept report."""
     firsts = (kept.groupBy("pkg_id")
               .agg(F.min(F.struct(*ORDER, "app_name", "device_type", "app_key")).alias("f")))
-    fresh = firsts.join(packages.select("pkg_id"), on="pkg_id", how="left_anti")
-    return fresh.select("pkg_id", blank_label("f.app_name").alias("app_name"),
-                        blank_label("f.device_type").alias("app_platform"),
-                        blank_label("f.app_key").alias("product_key"))
+    return firsts.select("pkg_id", blank_label("f.app_name").alias("app_name"),
+                         blank_label("f.device_type").alias("app_platform"),
+                         blank_label("f.app_key").alias("product_key"), *(f"f.{c}" for c in ORDER))
+
+
+def package_additions(kept: DataFrame, packages: DataFrame) -> DataFrame:
+    """Dictionary rows for packages absent from the dictionary, from their first kept report."""
+    return package_firsts(kept).drop(*ORDER).join(packages.select("pkg_id"), on="pkg_id", how="left_anti")
 
 
 # ---------------------------------------------------------------- jobs

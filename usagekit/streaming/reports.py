@@ -1,12 +1,8 @@
-"""Streaming forms of the report metrics, registry and dictionary jobs.
-
-The report topic arrives as a stream of (topic_partition, msg_offset,
-arrival_ts, value) rows, however late a partition is. Each micro-batch writes
-its rejected records (with the reason) and its partial results (hourly firsts,
-launch counts per record, package firsts) under ``batch_id=N``. Copies of a
-delivery cannot change a first, and rows that carry a record position are made
-distinct on read, so the final tables equal the batch jobs whatever the batch
-boundaries, and a replayed batch only rewrites its own folder.
+"""Streams over the report topic: active users kept in state, counter lookups and SQL on each batch.
+
+Records arrive as (topic_partition, msg_offset, arrival_ts, value) rows. Every
+micro-batch writes its rows under ``batch_id=N``, so a replayed batch only
+rewrites its own folder.
 """
 
 from __future__ import annotations
@@ -21,12 +17,10 @@ from pyspark.sql.streaming import StreamingQuery
 from usagekit.functions.columns import blank_label
 from usagekit.operators.keyed import latest_cells
 from usagekit.operators.records import POSITION
-from usagekit.plans.usage import (DIMS, METRIC_COLUMNS, ORDER, USER, daily_active, day_firsts, first_hour_active,
-                                  hour_firsts, hourly_active, kept_fields, kept_from_records, kept_reports,
-                                  metric_rows, metrics_from_parts, new_user_counts, package_additions,
-                                  registry_additions, start_hourly, user_firsts)
+from usagekit.plans.usage import (METRIC_COLUMNS, ORDER, USER, daily_active, day_firsts, first_hour_active, hour_firsts,
+                                  hourly_active, kept_reports, metric_rows)
 from usagekit.functions.columns import row_key, try_long
-from usagekit.streaming.sinks import has_rows, read_batches, write_batch
+from usagekit.streaming.sinks import read_batches, write_batch
 
 HOUR_FIRST_SCHEMA = T.StructType([
     T.StructField("app_key", T.StringType()), T.StructField("pkg_id", T.StringType()),
@@ -36,109 +30,6 @@ HOUR_FIRST_SCHEMA = T.StructType([
     T.StructField("app_version", T.StringType()), T.StructField("app_channel", T.StringType()),
     T.StructField("client_id", T.StringType()),
 ])
-START_SCHEMA = T.StructType([
-    T.StructField("topic_partition", T.IntegerType()), T.StructField("msg_offset", T.LongType()),
-    T.StructField("app_key", T.StringType()), T.StructField("pkg_id", T.StringType()),
-    T.StructField("app_version", T.StringType()), T.StructField("app_channel", T.StringType()),
-    T.StructField("day", T.DateType()), T.StructField("bucket", T.StringType()),
-    T.StructField("starts", T.LongType()),
-])
-PACKAGE_FIRST_SCHEMA = T.StructType([
-    T.StructField("pkg_id", T.StringType()), T.StructField("report_time", T.TimestampNTZType()),
-    T.StructField("msg_offset", T.LongType()), T.StructField("topic_partition", T.IntegerType()),
-    T.StructField("app_name", T.StringType()), T.StructField("device_type", T.StringType()),
-    T.StructField("app_key", T.StringType()),
-])
-
-
-def _paths(work_dir: str) -> dict[str, str]:
-    return {name: os.path.join(work_dir, name) for name in
-            ("hour_firsts", "starts", "package_firsts", "checkpoint", "quarantine")}
-
-
-KEPT_EXTRA = {"clientId": "client_id", "appName": "app_name", "deviceType": "device_type"}
-
-
-def write_report_parts(raw_batch: DataFrame, batch_id: int, work_dir: str) -> None:
-    """One micro-batch, decoded once: rejected records with their reason go to the quarantine
-    sink; kept reports give hourly firsts (with client id), each record's launches per hour and
-    package firsts."""
-    from usagekit.plans.reports import rejection_reason
-    from usagekit.operators.records import parse_records
-    from usagekit.schemas import report_schema
-    p = _paths(work_dir)
-    schema = report_schema(kept_fields(KEPT_EXTRA), ["starts"])
-    decoded = parse_records(raw_batch, schema, keep=[*POSITION, "arrival_ts", "value"]).persist()
-    batch = None
-    try:
-        if not has_rows(decoded):
-            return
-        rejected = decoded.select(*POSITION, "value", rejection_reason().alias("reason")).where("reason IS NOT NULL")
-        write_batch(rejected, p["quarantine"], batch_id)
-        batch = kept_from_records(decoded.where("is_object"), KEPT_EXTRA, ["starts"]).persist()
-        write_batch(hour_firsts(batch, ("client_id",)), p["hour_firsts"], batch_id)
-        launches = batch.where(F.size("starts") > 0).select(*POSITION, *DIMS, "day", "starts").distinct()
-        write_batch(start_hourly(launches, POSITION), p["starts"], batch_id)
-        firsts = batch.groupBy("pkg_id").agg(F.min(F.struct(*ORDER, "app_name", "device_type", "app_key")).alias("f"))
-        write_batch(firsts.select("pkg_id", "f.*"), p["package_firsts"], batch_id)
-    finally:
-        if batch is not None:
-            batch.unpersist()
-        decoded.unpersist()
-
-
-def start_report_metrics(stream: DataFrame, work_dir: str, available_now: bool = True) -> StreamingQuery:
-    """Start the streaming flagship: every micro-batch writes its partial results."""
-    p = _paths(work_dir)
-    writer = (stream.writeStream.foreachBatch(lambda df, bid: write_report_parts(df, bid, work_dir))
-              .option("checkpointLocation", p["checkpoint"]))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")
-    return writer.start()
-
-
-def read_report_metrics(spark: SparkSession, work_dir: str, registry: DataFrame) -> DataFrame:
-    """The metrics table from everything the stream has written so far."""
-    p = _paths(work_dir)
-    hours = read_batches(spark, p["hour_firsts"], HOUR_FIRST_SCHEMA).drop("batch_id")
-    starts = read_batches(spark, p["starts"], START_SCHEMA).drop("batch_id").distinct()
-    return metrics_from_parts(hours, starts, registry).select(*METRIC_COLUMNS)
-
-
-QUARANTINE_SCHEMA = T.StructType([T.StructField("topic_partition", T.IntegerType()),
-                                  T.StructField("msg_offset", T.LongType()), T.StructField("value", T.StringType()),
-                                  T.StructField("reason", T.StringType())])
-
-
-def read_report_quarantine(spark: SparkSession, work_dir: str) -> DataFrame:
-    """Records the stream rejected, with the first reason each was rejected."""
-    return read_batches(spark, _paths(work_dir)["quarantine"], QUARANTINE_SCHEMA).drop("batch_id").distinct()
-
-
-def read_registry(spark: SparkSession, work_dir: str, registry: DataFrame) -> DataFrame:
-    """The starting registry plus every user the stream saw first."""
-    p = _paths(work_dir)
-    hours = read_batches(spark, p["hour_firsts"], HOUR_FIRST_SCHEMA).drop("batch_id")
-    carry = ("client_id",)
-    users = user_firsts(day_firsts(hour_firsts(hours, carry), carry), carry)
-    added = registry_additions(users, registry)
-    return registry.select(*added.columns).unionByName(added)
-
-
-def read_dictionary(spark: SparkSession, work_dir: str, packages: DataFrame) -> DataFrame:
-    """The starting package dictionary plus every package the stream saw first."""
-    p = _paths(work_dir)
-    firsts = read_batches(spark, p["package_firsts"], PACKAGE_FIRST_SCHEMA).drop("batch_id")
-    added = package_additions(firsts, packages)
-    return packages.select("pkg_id", "app_name", "app_platform", "product_key").unionByName(added)
-
-
-def read_new_user_metrics(spark: SparkSession, work_dir: str, registry: DataFrame) -> DataFrame:
-    """new_user metric rows from what the stream has written so far."""
-    p = _paths(work_dir)
-    hours = read_batches(spark, p["hour_firsts"], HOUR_FIRST_SCHEMA).drop("batch_id")
-    users = user_firsts(day_firsts(hour_firsts(hours)))
-    rows = metric_rows(new_user_counts(users, registry), "new_user", "users", "bucket")
-    return rows.where(F.col("value") > 0).select(*METRIC_COLUMNS)
 
 
 # ------------------------------------------------------------ stateful active users
@@ -251,5 +142,3 @@ def read_batch_sql(spark: SparkSession, work_dir: str) -> DataFrame:
                              ("app_key", "pkg_id", "app_version", "app_channel", "device_type")],
                            T.StructField("reports", T.LongType())])
     return read_batches(spark, os.path.join(work_dir, "batch_sql"), schema)
-
-
