@@ -13,8 +13,10 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -69,6 +71,11 @@ class VersionedTables:
         rows.select(*self.tables[name].schema.names).write.parquet(f"{self.folder}/{part['path']}")
         return part
 
+    def _side_by_side(self, work: Callable, names: dict) -> dict:
+        """``work`` for each table; the Spark jobs of small batches would leave most cores idle one after another."""
+        with ThreadPoolExecutor(max(1, len(names))) as pool:
+            return dict(zip(names, pool.map(inheritable_thread_target(work), names)))
+
     def _rows(self, spark: SparkSession, name: str, parts: list[dict]) -> DataFrame:
         schema = self.tables[name].schema
         if not parts:
@@ -93,7 +100,8 @@ class VersionedTables:
         now = self.current(spark)
         if now["batch"] >= batch:
             return
-        added = {name: [*now["tables"].get(name, []), self._write(name, df, 0)] for name, df in rows.items()}
+        parts = self._side_by_side(lambda name: self._write(name, rows[name], 0), rows)
+        added = {name: [*now["tables"].get(name, []), part] for name, part in parts.items()}
         self._commit(spark, {"version": now["version"] + 1, "batch": batch, "tables": now["tables"] | added})
         self.merge(spark)
 
@@ -104,14 +112,16 @@ class VersionedTables:
         may still need them; :meth:`unused` lists them.
         """
         now = self.current(spark)
-        tables = dict(now["tables"])
-        for name, parts in tables.items():
-            level = 0
+
+        def merged(name: str) -> list[dict]:
+            parts, level = now["tables"][name], 0
             while len(small := [part for part in parts if part["level"] == level]) >= self.parts_merged:
                 large = self._write(name, self.tables[name].merged(self._rows(spark, name, small)), level + 1)
                 parts = [part for part in parts if part not in small] + [large]
                 level += 1
-            tables[name] = parts
+            return parts
+
+        tables = self._side_by_side(merged, now["tables"])
         if tables != now["tables"]:
             self._commit(spark, now | {"version": now["version"] + 1, "tables": tables})
 
