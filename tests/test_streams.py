@@ -159,3 +159,53 @@ def test_ab_test_with_large_values(spark, scratch):
     last = sfeeds.read_ab_test(spark, work).orderBy("batch_no").collect()[-1]
     error = (statistics.variance(treated) / 4 + statistics.variance(control) / 4) ** 0.5
     assert abs(last.t - (statistics.mean(treated) - statistics.mean(control)) / error) < 1e-6
+
+
+def test_ab_test_from_text_files_ends_itself_across_a_restart(spark, scratch):
+    """No file after the deciding one is read, however many are waiting."""
+    source, work = os.path.join(scratch, "trials"), os.path.join(scratch, "work")
+
+    def arrive(batch, treated):
+        # Made-up measurements.
+        folder = os.path.join(source, f"batch_no={batch}")
+        os.makedirs(folder)
+        with open(os.path.join(folder, "lines.txt"), "w") as file:
+            file.writelines(f"{name},{middle + k % 3 / 10}\n" for k in range(6) for name, middle in (("true", treated), ("false", 10)))
+        os.utime(os.path.join(folder, "lines.txt"), (1_000_000 + batch, 1_000_000 + batch))
+
+    def run():
+        query = sfeeds.start_ab_test(sfeeds.stream_feed(spark, source, "trials"), work)
+        run_to_end(query)
+        return query
+
+    def read():
+        return [(r.batch_no, r.n_treat, r.stop) for r in sfeeds.read_ab_test(spark, work).orderBy("batch_no").collect()]
+
+    arrive(0, 10)
+    arrive(1, 10)
+    run()
+    assert read() == [(0, 6, False), (1, 12, True)]   # the input ended, the test did not
+    for batch, treated in ((2, 10), (3, 30), (4, 10), (5, 10)):
+        arrive(batch, treated)
+    run()
+    assert read() == [(0, 6, False), (1, 12, False), (2, 18, False), (3, 24, True)]
+    stored = sfeeds.read_batches(spark, os.path.join(work, "moments"), sfeeds.MOMENT_SCHEMA)
+    assert stored.agg(F.max("batch_no")).first()[0] == 3
+    assert run() is None
+
+
+def test_counters_are_renewed_between_batches(spark, scratch):
+    from usagekit.streaming import reports as sreports
+    source, work = os.path.join(scratch, "source"), os.path.join(scratch, "work")
+    rows = _report_rows()
+    key = "appA#active_user#2026-02-{}#pkg1#v1#c1"
+    cells = "row_key STRING, family STRING, qualifier STRING, version BIGINT, value STRING"
+    for version, part in ((1, rows[:4]), (2, rows[4:])):
+        stored = [(key.format(day), "d", "all", v, str(10 * version + v)) for day in (10, 11, 12) for v in (1, 2)]
+        sreports.publish_counters(spark.createDataFrame(stored, cells), work, version)
+        spark.createDataFrame(part, REPORT).coalesce(1).write.mode("append").parquet(source)
+        run_to_end(sreports.start_counter_lookup(spark.readStream.schema(REPORT).parquet(source), work))
+    found = {r.prior_key: r.prior_users for r in sreports.read_counter_lookup(spark, work).collect() if r.prior_users is not None}
+    assert found == {key.format(10): 12, key.format(11): 22, key.format(12): 22}
+    current = sreports.counter_snapshots(work).read(spark, "day_counters")
+    assert "Aggregate" not in current._jdf.queryExecution().toString()

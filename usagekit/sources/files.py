@@ -12,9 +12,12 @@ def read_text(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
-def stream_text(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the lines of files arriving in a folder."""
-    reader = spark.readStream.format("text")
+def stream_text(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None, partitions: str = "") -> DataFrame:
+    """Stream the lines of files arriving in a folder, at most ``max_files_per_trigger`` files in a micro-batch.
+
+    ``partitions`` declares columns taken from ``name=value`` folder names.
+    """
+    reader = spark.readStream.format("text").schema(", ".join(filter(None, ["value STRING", partitions])))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(folder)

@@ -12,7 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from usagekit.operators.stats import welch_t
 from usagekit.plans.feeds import parse_trials, valid_amounts, word_counts
-from usagekit.streaming.sinks import read_batches, write_batch
+from usagekit.sources.files import stream_text
+from usagekit.streaming.sinks import ending, read_batches, write_batch
 
 TOTAL_SCHEMA = T.StructType([T.StructField("name", T.StringType()), T.StructField("total", T.LongType())])
 WORD_SCHEMA = T.StructType([T.StructField("word", T.StringType()), T.StructField("n", T.LongType())])
@@ -24,6 +25,15 @@ def _start(df: DataFrame, fn, checkpoint: str, available_now: bool, mode: str =
     return writer.start()
 
 
+def stream_feed(spark: SparkSession, folder: str, feed: str, files_per_batch: int = 1) -> DataFrame:
+    """Feed lines from text files that arrive in ``folder/batch_no=N/``, at most ``files_per_batch`` at a time.
+
+    Text files don't number their lines, so line_id is null.
+    """
+    lines = stream_text(spark, folder, files_per_batch, partitions="batch_no INT")
+    return lines.select(F.lit(None).cast("bigint").alias("line_id"), F.lit(feed).alias("feed"), "batch_no", F.col("value").alias("line"))
+
+
 def start_add_totals(lines: DataFrame, work_dir: str, available_now: bool = True) -> StreamingQuery:
     """Sum each micro-batch of amount lines per name and store it as that batch's delta."""
     sink = os.path.join(work_dir, "deltas")
@@ -82,15 +92,29 @@ MOMENT_SCHEMA = T.StructType([
 ])
 
 
-def start_ab_test(lines: DataFrame, work_dir: str, available_now: bool = True) -> StreamingQuery:
-    """Per micro-batch, the count, mean and centred sum of squares of trial values per data batch and group.
+ALPHA = 0.05
+MAX_BATCHES = 12
+
 
-    These merge exactly, so the cumulative test after any data batch follows
-    from the stored moments; nothing depends on micro-batch boundaries.
+def start_ab_test(lines: DataFrame, work_dir: str, alpha: float = ALPHA, max_batches: int = MAX_BATCHES,
+                  available_now: bool = True) -> StreamingQuery | None:
+    """Run the test on arriving trial lines until a difference is significant or ``max_batches`` have been read.
+
+    The query then ends itself; a later start does nothing and returns None.
+    Each micro-batch stores the count, mean and centred sum of squares of the
+    trial values per data batch and group. These merge exactly, so the
+    cumulative test after any data batch follows from what is stored. A data
+    batch should arrive within one micro-batch, since the test is made after
+    each of them.
     """
     sink = os.path.join(work_dir, "moments")
 
-    def add(batch: DataFrame, batch_id: int) -> None:
+    def decided(spark: SparkSession) -> bool:
+        tested = read_ab_test(spark, work_dir, alpha, max_batches)   # max_batches rows at most
+        found = tested.agg(F.count(F.lit(1)).alias("n"), F.min("p_value").alias("p")).first()
+        return found["n"] >= max_batches or (found["p"] is not None and found["p"] < alpha)
+
+    def add(batch: DataFrame, batch_id: int) -> bool:
         tr = parse_trials(batch.where(F.col("feed") == "trials"))
         mom = tr.groupBy("batch_no", "treated").agg(
             F.count(F.lit(1)).cast("bigint").alias("n"), F.avg("x").alias("mean"),
@@ -100,11 +124,15 @@ def start_ab_test(lines: DataFrame, work_dir: str, available_now: bool = True) -
             "batch_no", F.lit(None).cast("boolean").alias("treated"), F.lit(0).cast("bigint").alias("n"),
             F.lit(0.0).alias("mean"), F.lit(0.0).alias("spread"))
         write_batch(mom.unionByName(seen), sink, batch_id)
+        return decided(batch.sparkSession)
 
-    return _start(lines, add, os.path.join(work_dir, "checkpoint"), available_now)
+    if decided(lines.sparkSession):
+        return None
+    on_batch, register = ending(add)
+    return register(_start(lines, on_batch, os.path.join(work_dir, "checkpoint"), available_now))
 
 
-def read_ab_test(spark: SparkSession, work_dir: str, alpha: float = 0.05, max_batches: int = 12) -> DataFrame:
+def read_ab_test(spark: SparkSession, work_dir: str, alpha: float = ALPHA, max_batches: int = MAX_BATCHES) -> DataFrame:
     """One row per data batch with the cumulative Welch test, up to the first p < alpha or max_batches."""
     mom = read_batches(spark, os.path.join(work_dir, "moments"), MOMENT_SCHEMA)
     # Sums are taken around the overall mean: large values would else drown their variance.

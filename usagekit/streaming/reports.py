@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from usagekit.functions.columns import blank_label
+from usagekit.functions.columns import blank_label, row_key, try_long
 from usagekit.operators.keyed import latest_cells
 from usagekit.operators.records import POSITION
 from usagekit.plans.usage import (METRIC_COLUMNS, ORDER, USER, daily_active, day_firsts, first_hour_active, hour_firsts,
                                   hourly_active, kept_reports, metric_rows)
-from usagekit.functions.columns import row_key, try_long
 from usagekit.streaming.sinks import read_batches, write_batch
+from usagekit.streaming.versions import Table, VersionedTables
 
 HOUR_FIRST_SCHEMA = T.StructType([
     T.StructField("app_key", T.StringType()), T.StructField("pkg_id", T.StringType()),
@@ -77,17 +77,33 @@ def prior_counter_key(days_back: int = 28):
     return row_key("app_key", F.lit("active_user"), prior_day, "pkg_id", "app_version", "app_channel")
 
 
-def start_counter_lookup(stream: DataFrame, cells: DataFrame, work_dir: str,
-                         available_now: bool = True) -> StreamingQuery:
-    """Attach the stored prior-period day counter to each streamed kept report (stream-static left join)."""
-    kept = kept_reports(stream, distinct=False)
-    counters = latest_cells(cells.where((F.col("family") == "d") & (F.col("qualifier") == "all"))) \
-        .select(F.col("row_key").alias("prior_key"), try_long("value").alias("prior_users"))
-    joined = kept.select(*POSITION, prior_counter_key().alias("prior_key")) \
-        .join(counters, "prior_key", "left").select(*POSITION, "prior_key", "prior_users")
-    sink = os.path.join(work_dir, "with_counters")
-    writer = (joined.writeStream.foreachBatch(lambda df, bid: write_batch(df, sink, bid))
-              .option("checkpointLocation", os.path.join(work_dir, "counters_checkpoint")))
+def counter_snapshots(work_dir: str) -> VersionedTables:
+    """The day counters that the lookup joins to reports, ready for use: one row per store key."""
+    schema = T.StructType([T.StructField("prior_key", T.StringType()), T.StructField("prior_users", T.LongType())])
+    return VersionedTables(os.path.join(work_dir, "counters"), {"day_counters": Table(schema, lambda rows: rows)})
+
+
+def publish_counters(cells: DataFrame, work_dir: str, version: int) -> None:
+    """Take the current day counters from the store's ``cells`` once, for all micro-batches until the next version."""
+    current = latest_cells(cells.where((F.col("family") == "d") & (F.col("qualifier") == "all")))
+    counters = current.select(F.col("row_key").alias("prior_key"), try_long("value").alias("prior_users"))
+    counter_snapshots(work_dir).replace(cells.sparkSession, version, {"day_counters": counters})
+
+
+def start_counter_lookup(stream: DataFrame, work_dir: str, available_now: bool = True) -> StreamingQuery:
+    """Attach the stored prior-period day counter to each streamed kept report.
+
+    Every micro-batch uses the counters that :func:`publish_counters` wrote
+    last, so they can be renewed while the stream runs.
+    """
+    sink, snapshots = os.path.join(work_dir, "with_counters"), counter_snapshots(work_dir)
+    keyed = kept_reports(stream, distinct=False).select(*POSITION, prior_counter_key().alias("prior_key"))
+
+    def join(batch: DataFrame, batch_id: int) -> None:
+        counters = snapshots.read(batch.sparkSession, "day_counters")
+        write_batch(batch.join(counters, "prior_key", "left").select(*POSITION, "prior_key", "prior_users"), sink, batch_id)
+
+    writer = keyed.writeStream.foreachBatch(join).option("checkpointLocation", os.path.join(work_dir, "counters_checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")
     return writer.start()
 

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import os
+import threading
+import time
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -37,8 +40,35 @@ def read_batches(spark: SparkSession, sink: str, schema: T.StructType, before: i
     return df.where(F.col("batch_id") < before) if before is not None else df
 
 
-def run_to_end(query: StreamingQuery) -> None:
-    """Wait for an available-now query to consume everything, surfacing its error."""
+def ending(step: Callable[[DataFrame, int], bool]) -> tuple[Callable[[DataFrame, int], None], Callable[[StreamingQuery], StreamingQuery]]:
+    """A ``foreachBatch`` function and a function to pass its query through, so that the query can end itself.
+
+    It ends when ``step`` returns true for a batch; the next one is not read.
+    That last batch may run once more if the query is started again.
+    """
+    known, queries = threading.Event(), []
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        if not step(batch, batch_id):
+            return
+        known.wait()
+        # stop() waits for this batch, so it needs a thread of its own. The batch stays open until the stop has begun.
+        threading.Thread(target=queries[0].stop, daemon=True).start()
+        while queries[0].isActive:
+            time.sleep(0.02)
+
+    def register(query: StreamingQuery) -> StreamingQuery:
+        queries.append(query)
+        known.set()
+        return query
+
+    return on_batch, register
+
+
+def run_to_end(query: StreamingQuery | None) -> None:
+    """Wait for an available-now query to consume everything, surfacing its error; without a query there is nothing to do."""
+    if query is None:
+        return
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))

@@ -71,10 +71,10 @@ class VersionedTables:
         rows.select(*self.tables[name].schema.names).write.parquet(f"{self.folder}/{part['path']}")
         return part
 
-    def _side_by_side(self, work: Callable, names: dict) -> dict:
+    def _side_by_side(self, spark: SparkSession, work: Callable, names: dict) -> dict:
         """``work`` for each table; the Spark jobs of small batches would leave most cores idle one after another."""
         with ThreadPoolExecutor(max(1, len(names))) as pool:
-            return dict(zip(names, pool.map(inheritable_thread_target(work), names)))
+            return dict(zip(names, pool.map(inheritable_thread_target(spark)(work), names)))
 
     def _rows(self, spark: SparkSession, name: str, parts: list[dict]) -> DataFrame:
         schema = self.tables[name].schema
@@ -100,11 +100,18 @@ class VersionedTables:
         now = self.current(spark)
         if now["batch"] >= batch:
             return
-        parts = self._side_by_side(lambda name: self._write(name, rows[name], 0), rows)
+        parts = self._side_by_side(spark, lambda name: self._write(name, rows[name], 0), rows)
         added = {name: [*now["tables"].get(name, []), part] for name, part in parts.items()}
         self._commit(spark, {"version": now["version"] + 1, "batch": batch, "tables": now["tables"] | added})
         self.merge(spark)
 
+    def replace(self, spark: SparkSession, batch: int, rows: dict[str, DataFrame]) -> None:
+        """Put ``rows`` in place of all that the tables hold, unless they are from this batch or a later one."""
+        now = self.current(spark)
+        if now["batch"] < batch:
+            parts = self._side_by_side(spark, lambda name: [self._write(name, rows[name], 0)], rows)
+            self._commit(spark, {"version": now["version"] + 1, "batch": batch, "tables": now["tables"] | parts})
+
     def merge(self, spark: SparkSession) -> None:
         """Replace parts of one size by a larger one wherever ``parts_merged`` of them have come together.
 
@@ -121,7 +128,7 @@ class VersionedTables:
                 level += 1
             return parts
 
-        tables = self._side_by_side(merged, now["tables"])
+        tables = self._side_by_side(spark, merged, now["tables"])
         if tables != now["tables"]:
             self._commit(spark, now | {"version": now["version"] + 1, "tables": tables})
 
