@@ -84,6 +84,28 @@ def lookup_keys(table: DataFrame, keys_df: DataFrame, keys: list[str]) -> DataFr
     return table.join(keys_df.select(*keys).distinct(), keys, "left_semi")
 
 
+def lookup_latest(cells: DataFrame, asked: DataFrame, name: str = "current") -> DataFrame:
+    """Each row of ``asked`` (row_key, family, qualifier, ...) with the current value of its cell, or null.
+
+    Versions are compared after the lookup, so cells that no row asks for are
+    never sorted or aggregated. Equal rows of ``asked`` come back as one.
+    """
+    versions = cells.select(*CELL, F.struct("version", F.col("value").alias("text")).alias("_cell"))
+    found = asked.join(versions, CELL, "left").groupBy(*asked.columns).agg(F.max("_cell").alias("_cell"))
+    return found.select(*asked.columns, F.col("_cell.text").alias(name))
+
+
+def write_cells(cells: DataFrame, path: str, files: int = 32) -> None:
+    """Write cells in key order, each file with the key's range and a Bloom filter, so that lookups skip most files."""
+    (cells.repartitionByRange(files, "row_key").sortWithinPartitions("row_key").write.mode("overwrite")
+     .option("parquet.bloom.filter.enabled#row_key", "true").parquet(path))
+
+
+def read_keys(cells: DataFrame, keys: list[str]) -> DataFrame:
+    """The cells of a few keys. Equality tests reach the files, where ranges and Bloom filters rule most of them out."""
+    return cells.where(reduce(lambda a, b: a | b, (F.col("row_key") == key for key in keys), F.lit(False)))
+
+
 def flag_existing(df: DataFrame, table: DataFrame, keys: list[str], name: str = "exists") -> DataFrame:
     present = table.select(*keys).distinct().withColumn(name, F.lit(True))
     return df.join(present, keys, "left").withColumn(name, F.coalesce(F.col(name), F.lit(False)))

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from usagekit.operators.records import decode_json, is_object, payload
 from usagekit.schemas import BLACKLIST_SCHEMA, LOG_LINE_SCHEMA
-from usagekit.sources.files import write_text
+from usagekit.session import new_work_dir
+from usagekit.sources.files import load_fields_table, write_fields, write_text
 from usagekit.sources.tables import read_table
 
 # The label written in the log before a blacklist request ("blacklist request").
@@ -39,6 +43,20 @@ def write_blacklist(requests: DataFrame, path: str) -> None:
     """Tab-separated lines: label, ip, phone, channel, code type, date."""
     write_text(requests, path, BLACKLIST_COLUMNS, sep="\t")
 
+
+def blacklist_daily_report(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """Requests, phones and addresses per day, channel and code type, from a catalog table loaded with the requests.
+
+    Without a name the table gets a new one. A named table is loaded anew.
+    """
+    path = new_work_dir(spark, "blacklist")
+    write_fields(blacklist_extract(spark, tables_dir), path, BLACKLIST_COLUMNS)
+    schema = T.StructType([T.StructField(name, T.StringType()) for name in BLACKLIST_COLUMNS])
+    requests = load_fields_table(spark, path, table or f"blacklist_{uuid.uuid4().hex[:12]}", schema, ["enter_date", "cphone"])
+    return requests.groupBy("enter_date", "channel_type", "yzm_type").agg(
+        F.count("*").alias("requests"), F.count_distinct("cphone").alias("phones"), F.count_distinct("ip_addr").alias("addresses"))
+
+
 # Reference SQL (DuckDB): blacklist requests following the marker in the log text.
 BLACKLIST_EXTRACT_SQL = """
 WITH o AS (
@@ -56,6 +74,11 @@ FROM r WHERE json_valid(req) AND json_type(CASE WHEN json_valid(req) THEN req EN
 """
 
 
+# Reference SQL (DuckDB): the same groups straight from the extracted requests.
+BLACKLIST_DAILY_REPORT_SQL = "SELECT enter_date, channel_type, yzm_type, count(*) AS requests, " \
+    "count(DISTINCT cphone) AS phones, count(DISTINCT ip_addr) AS addresses FROM (" + BLACKLIST_EXTRACT_SQL + ") GROUP BY ALL"
+
+
 def log_lines_from_text(spark: SparkSession, path: str) -> DataFrame:
     """Container log files read as text lines, with a line id unique within this read."""
     from usagekit.sources.files import read_text

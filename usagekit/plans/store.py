@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from usagekit.functions.columns import try_long
 from usagekit.operators.keyed import (CELL_COLUMNS, add_counters, cells_to_rows, delete_cells, delete_rows,
-                                      latest_cells, rows_to_cells, scan_key_range, scan_key_regex)
+                                      latest_cells, lookup_latest, rows_to_cells, scan_key_range, scan_key_regex)
 from usagekit.plans import usage
-from usagekit.plans.usage import metric_row_key, report_daily_metrics
+from usagekit.plans.usage import METRIC_COLUMNS, metric_row_key, report_daily_metrics
 from usagekit.sources.tables import read_table
 
 HOUR_QUALIFIERS = [f"{h:02d}" for h in range(24)]
@@ -114,6 +114,15 @@ def added_counters(cells: DataFrame, metrics: DataFrame) -> DataFrame:
         .withColumn("counter", F.col("counter").cast("bigint"))
 
 
+def usage_four_week_change(spark: SparkSession, tables_dir: str, days_back: int = 28) -> DataFrame:
+    """Every new usage counter beside the store's counter of four weeks earlier, null where there is no whole number."""
+    metrics = report_daily_metrics(spark, tables_dir).withColumn("reported", F.col("day")).withColumn("day", F.date_sub("day", days_back))
+    asked = metrics.withColumn("row_key", metric_row_key(metrics)).withColumn("family", F.lit("d")).withColumnRenamed("bucket", "qualifier")
+    found = lookup_latest(_cells(spark, tables_dir), asked).withColumn("prior_value", try_long("current"))
+    return found.drop("day").withColumnsRenamed({"reported": "day", "qualifier": "bucket"}).select(
+        *METRIC_COLUMNS, "prior_value", (F.col("value") - F.col("prior_value")).alias("change"))
+
+
 def metrics_to_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keyed JSON messages for a topic: key = row key + '#' + bucket."""
     from usagekit.sources.messages import to_messages
@@ -212,3 +221,13 @@ ADD_METRIC_COUNTERS_SQL = _METRIC_KEYS_SQL + """
 )
 SELECT row_key, qualifier, CAST(sum(c) AS BIGINT) AS counter FROM both_sides GROUP BY ALL
 """
+
+# Reference SQL (DuckDB): each metric row with the current version of the cell under its key of four weeks earlier.
+USAGE_FOUR_WEEK_CHANGE_SQL = "WITH m AS (" + usage.REPORT_DAILY_METRICS_SQL + """), cur AS (
+  SELECT row_key, qualifier, CASE WHEN regexp_full_match(value, '[+-]?[0-9]+') THEN TRY_CAST(value AS BIGINT) END AS v
+  FROM metric_cells WHERE family = 'd'
+  QUALIFY row_number() OVER (PARTITION BY row_key, qualifier ORDER BY version DESC) = 1
+)
+SELECT m.*, cur.v AS prior_value, m.value - cur.v AS change FROM m LEFT JOIN cur ON bucket = qualifier AND row_key =
+  concat_ws('#', app_key, metric, strftime(day - INTERVAL 28 DAY, '%Y-%m-%d'), pkg_id, app_version, app_channel)
+"""

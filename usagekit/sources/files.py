@@ -56,6 +56,51 @@ def parse_delimited(df: DataFrame, column: str, sep: str, schema: T.StructType)
     return df.select(*[parts[i].try_cast(f.dataType).alias(f.name) for i, f in enumerate(schema.fields)])
 
 
+# Characters that would end a field or a line, and the letters that stand for them after a backslash.
+ESCAPES = {"\t": "t", "\n": "n", "\r": "r", "\\": "s"}
+NULL_FIELD = "\\N"
+
+
+def write_fields(df: DataFrame, path: str, columns: list[str]) -> None:
+    """Write tab-separated lines from which :func:`read_fields` gets back every text, and nulls apart from empty ones."""
+
+    def field(name: str) -> Column:
+        text = F.replace(F.col(name).cast("string"), F.lit("\\"), F.lit("\\s"))
+        for plain, letter in ESCAPES.items():
+            if plain != "\\":
+                text = F.replace(text, F.lit(plain), F.lit(f"\\{letter}"))
+        return F.coalesce(text, F.lit(NULL_FIELD))
+
+    df.select(F.concat_ws("\t", *map(field, columns)).alias("value")).write.mode("overwrite").text(path)
+
+
+def read_fields(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read lines written by :func:`write_fields`; a text that doesn't fit its column's type is null."""
+    fields = F.split("value", "\t", -1)
+
+    def column(k: int, field: T.StructField) -> Column:
+        text = fields[k]
+        for plain, letter in ESCAPES.items():   # the backslash itself comes last
+            text = F.replace(text, F.lit(f"\\{letter}"), F.lit(plain))
+        return F.when(fields[k] != NULL_FIELD, text).try_cast(field.dataType).alias(field.name)
+
+    return read_text(spark, path).select(*(column(k, f) for k, f in enumerate(schema.fields)))
+
+
+def load_fields_table(spark: SparkSession, path: str, table: str, schema: T.StructType, keys: list[str], buckets: int = 32) -> DataFrame:
+    """Load such lines into a catalog table bucketed and sorted by ``keys``, which is created if missing.
+
+    What the table held before is replaced. Tables with the same keys and
+    number of buckets join on them without a shuffle.
+    """
+    rows = read_fields(spark, path, schema)
+    if spark.catalog.tableExists(table):
+        rows.write.insertInto(table, overwrite=True)
+    else:
+        rows.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys).saveAsTable(table)
+    return spark.table(table)
+
+
 def load_delimited_table(spark: SparkSession, path: str, table: str, schema: T.StructType,
                          sep: str = "\t") -> DataFrame:
     """Create a catalog table from tab-delimited files if it does not exist, then read it."""
