@@ -20,18 +20,41 @@ POSITION = ["topic_partition", "msg_offset"]
 _JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END = "_end"
 
+# Parts of a JSON text as regular expressions. Arrays are matched up to four levels deep.
+_STRING = r'"(?:[^"\\]|\\.)*+"'
+_ARRAY = rf'\[(?:[^"\[\]]|{_STRING})*+\]'
+for _ in range(3):
+    _ARRAY = rf'\[(?:[^"\[\]]|{_STRING}|{_ARRAY})*+\]'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?(?=[\s,}])"
+# Each match goes on where the last one ended, so a number is never looked for inside a text or an array.
+_NEXT_NUMBER = rf'\G((?:[^"\[0-9-]|{_STRING}|{_ARRAY})*+)({_NUMBER})'
+# Numbers that the JSON reader would write differently: 7.10, 1e3, -0 and those beyond 64 bits.
+_REWRITTEN_NUMBER = r":\s*-?[0-9]+[.eE]|:\s*-0|:\s*-?[0-9]{19}"
+
+
+def exact_numbers(text: str | Column) -> Column:
+    """A JSON object whose bare numbers are quoted, arrays excepted, if decoding could change the text of any."""
+    text = col_of(text)
+    return F.when(text.rlike(_REWRITTEN_NUMBER), F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"')).otherwise(text)
+
 
 def decode_json(column: str | Column, schema: T.StructType) -> Column:
     """Decode a JSON text column into an array: the payload, then an end mark.
 
     The JSON reader stops after the first value and ignores what follows. Read
     as the first element of a list whose last element is the mark, the text
-    has to be a single value, else the mark is missing or out of place. Nested
-    arrays stay JSON text; :func:`decode_array` reads them.
+    has to be a single value, else the mark is missing or out of place. Elements
+    of nested arrays stay JSON text; :func:`decode_array` reads them. Numbers
+    become their text as sent.
     """
-    fields = [T.StructField(f.name, T.StringType()) for f in schema.fields]
+    arrays = [f.name for f in schema.fields if isinstance(f.dataType, T.ArrayType)]
+    fields = [T.StructField(f.name, T.ArrayType(T.StringType()) if f.name in arrays else T.StringType()) for f in schema.fields]
+    text = exact_numbers(column)
+    if arrays:
+        # An element that is a text holding an object must not pass for an object.
+        text = F.regexp_replace(text, r'([\[,]\s*")(?=\s*\{)', "$1-")
     element = T.StructType([*fields, T.StructField(_END, T.StringType())])
-    listed = F.concat(F.lit("["), col_of(column), F.lit(f',{{"{_END}":"1"}}]'))
+    listed = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":"1"}}]'))
     return F.from_json(listed, T.ArrayType(element), _JSON_OPTIONS)
 
 
@@ -46,9 +69,8 @@ def is_object(decoded: str | Column) -> Column:
     return d.isNotNull() & (F.size(d) == 2) & payload(d).isNotNull() & F.get(d, F.lit(1))[_END].isNotNull()
 
 
-def decode_array(text: Column, dtype: T.ArrayType) -> Column:
-    """Decode the JSON text of an array, each element on its own; null when it is no array."""
-    elements = F.from_json(text, T.ArrayType(T.StringType()), _JSON_OPTIONS)
+def decode_array(elements: Column, dtype: T.ArrayType) -> Column:
+    """Decode the elements of an array, each on its own; null when there is no array."""
     return F.transform(elements, lambda e: F.from_json(e, dtype.elementType, _JSON_OPTIONS))
 
 

@@ -194,7 +194,7 @@ def saved_model_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = os.path.join(new_work_dir(spark, "binary-logistic"), "model")
     model.write().overwrite().save(path)
     other = spark.newSession()
-    loaded = LogisticRegressionModel.load(path)
+    loaded = LogisticRegressionModel.read().session(other).load(path)
     test2 = ml.holdout_split(ml.with_vector(other.read.parquet(*_paths(spark, tables_dir)).where("label IS NOT NULL")))
     after = loaded.transform(test2.where("subset = 'test'")).select(
         "point_id", F.col("prediction").alias("prediction_loaded"))

@@ -166,9 +166,9 @@ def reports_by_dimension(spark: SparkSession, tables_dir: str, dims: dict[str, s
 
 
 def hourly_client_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct clients per day and hour, pivoted to d00..d23 with zeros."""
-    recs = report_records(_reports(spark, tables_dir), ["reportTime", "clientId"], [],
-                          keep=POSITION, distinct=False)
+    """Distinct clients per day and hour, pivoted to d00..d23 with zeros. A clientId sent as a number is no client."""
+    texts = _reports(spark, tables_dir).where(F.col("value").rlike(r'(?<!\\)"clientId"\s*:\s*"'))
+    recs = report_records(texts, ["reportTime", "clientId"], [], keep=POSITION, distinct=False)
     timed = recs.select(parse_time("reportTime").alias("t"), "clientId") \
         .where("t IS NOT NULL AND clientId IS NOT NULL")
     pairs = timed.select(F.to_date("t").alias("day"),
