@@ -29,7 +29,7 @@ _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?(?=[\s,}])"
 # Each match goes on where the last one ended, so a number is never looked for inside a text or an array.
 _NEXT_NUMBER = rf'\G((?:[^"\[0-9-]|{_STRING}|{_ARRAY})*+)({_NUMBER})'
 # Numbers that the JSON reader would write differently: 7.10, 1e3, -0 and those beyond 64 bits.
-_REWRITTEN_NUMBER = r":\s*-?[0-9]+[.eE]|:\s*-0|:\s*-?[0-9]{19}"
+_REWRITTEN_NUMBER = r":\s*+(?:-0|-?+[0-9]++(?:[.eE]|(?<=[0-9]{19})))"
 
 
 def exact_numbers(text: str | Column) -> Column:
@@ -49,12 +49,14 @@ def decode_json(column: str | Column, schema: T.StructType) -> Column:
     """
     arrays = [f.name for f in schema.fields if isinstance(f.dataType, T.ArrayType)]
     fields = [T.StructField(f.name, T.ArrayType(T.StringType()) if f.name in arrays else T.StringType()) for f in schema.fields]
-    text = exact_numbers(column)
+    text = col_of(column)
     if arrays:
         # An element that is a text holding an object must not pass for an object.
-        text = F.regexp_replace(text, r'([\[,]\s*")(?=\s*\{)', "$1-")
+        # The plain searches spare most payloads the pattern.
+        suspect = F.contains(text, F.lit('"{')) | F.contains(text, F.lit('" '))
+        text = F.when(suspect, F.regexp_replace(text, r'([\[,]\s*")(?=\s*\{)', "$1-")).otherwise(text)
     element = T.StructType([*fields, T.StructField(_END, T.StringType())])
-    listed = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":"1"}}]'))
+    listed = F.concat(F.lit("["), exact_numbers(text), F.lit(f',{{"{_END}":"1"}}]'))
     return F.from_json(listed, T.ArrayType(element), _JSON_OPTIONS)
 
 
