@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from usagekit.plans import models
+from usagekit.sources.tables import read_table
 
 
 def _majority_share(df, label):
@@ -54,3 +57,28 @@ def test_standardized_moments(spark, sf001):
     sc = models.standardize_features(spark, sf001)
     row = sc.select(F.avg(F.col("scaled")[5]).alias("m"), F.stddev_samp(F.col("scaled")[5]).alias("s")).first()
     assert row.m == pytest.approx(0.0, abs=1e-9) and row.s == pytest.approx(1.0, abs=1e-9)
+
+
+def _leaf(lines, point):
+    """Follow a printed tree to the prediction for a point; consumes ``lines``."""
+    line = lines.pop(0)
+    if line.startswith("Predict: "):
+        return float(line[9:])
+    feature, test, value = re.fullmatch(r"If \(feature (\d+) (in|<=) (.+)\)", line).groups()
+    x = point[int(feature)]
+    holds = x in map(float, value.strip("{}").split(",")) if test == "in" else x <= float(value)
+    assert (test == "in") == (int(feature) < 4)
+    first = _leaf(lines, point)
+    assert lines.pop(0).startswith(f"Else (feature {feature} ")
+    second = _leaf(lines, point)
+    return first if holds else second
+
+
+def test_printed_tree_predicts_like_the_tree(spark, sf001):
+    rows = models.decision_tree_text(spark, sf001).orderBy("line_no").collect()
+    lines = [r.line.strip() for r in rows]
+    lines = lines[next(k for k, line in enumerate(lines) if line.startswith(("If ", "Predict"))):]
+    points = {r.point_id: r.features for r in read_table(spark, sf001, "labelled_points").select("point_id", "features").collect()}
+    predicted = models.decision_tree_classifier(spark, sf001).collect()
+    assert len(predicted) > 50
+    assert all(_leaf(list(lines), points[r.point_id]) == r.prediction for r in predicted)

@@ -209,3 +209,16 @@ def test_counters_are_renewed_between_batches(spark, scratch):
     assert found == {key.format(10): 12, key.format(11): 22, key.format(12): 22}
     current = sreports.counter_snapshots(work).read(spark, "day_counters")
     assert "Aggregate" not in current._jdf.queryExecution().toString()
+
+
+def test_device_hours_equal_the_batch_count(spark, scratch, odd):
+    from usagekit.plans.devices import device_hour_counts
+    from usagekit.sources.tables import read_table
+    from usagekit.streaming.devices import read_device_hours, start_device_hours
+    events = read_table(spark, odd, "device_events")
+    source, work = os.path.join(scratch, "source"), os.path.join(scratch, "work")
+    for part in (0, 1):
+        events.where(F.pmod(F.xxhash64(*events.columns), F.lit(2)) == part).write.mode("append").parquet(source)
+        run_to_end(start_device_hours(spark.readStream.schema(events.schema).parquet(source), work))
+    found, expected = read_device_hours(spark, work), device_hour_counts(spark, odd)
+    assert found.exceptAll(expected).count() == 0 and expected.exceptAll(found).count() == 0

@@ -133,12 +133,13 @@ def decision_tree_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     return model.transform(test).select("point_id", "label", "prediction")
 
 
-def decision_tree_text(spark: SparkSession, tables_dir: str) -> str:
-    """The learned tree as text (its size is bounded by the depth, not the data)."""
+def decision_tree_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The learned tree in numbered lines (their number is bounded by the depth, not the data)."""
     train, _ = _split(spark, tables_dir, categorical=True)
     tree = DecisionTreeClassifier(featuresCol="vec", labelCol="label", impurity="entropy", maxDepth=5,
                                   maxBins=32, seed=SEED)
-    return tree.fit(train).toDebugString
+    lines = tree.fit(train).toDebugString.rstrip().split("\n")
+    return spark.createDataFrame(list(enumerate(lines, 1)), "line_no INT, line STRING")
 
 
 def forest_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -33,17 +33,18 @@ ALL_BUCKET = "all"
 
 
 def kept_reports(raw: DataFrame, extra: dict[str, str] | None = None,
-                 arrays: list[str] | None = None, distinct: bool = True) -> DataFrame:
+                 arrays: list[str] | None = None, distinct: bool = True, late: bool = False) -> DataFrame:
     """Kept reports with user, labelled dims, day and hour.
 
     ``extra`` maps further payload fields to output names; ``arrays`` names the
     nested arrays to decode. Only these fields are decoded. With
     ``distinct=False`` copies of a delivery are left in: first-report
     attribution takes a minimum, which copies cannot change, so it skips the
-    deduplicating shuffle.
+    deduplicating shuffle. With ``late`` reports that arrived after their day
+    are kept too.
     """
     recs = report_records(raw, kept_fields(extra), arrays, distinct=distinct)
-    return kept_from_records(recs, extra, arrays)
+    return kept_from_records(recs, extra, arrays, late)
 
 
 def kept_fields(extra: dict[str, str] | None = None) -> list[str]:
@@ -53,7 +54,7 @@ def kept_fields(extra: dict[str, str] | None = None) -> list[str]:
 
 
 def kept_from_records(recs: DataFrame, extra: dict[str, str] | None = None,
-                      arrays: list[str] | None = None) -> DataFrame:
+                      arrays: list[str] | None = None, late: bool = False) -> DataFrame:
     """Kept reports from already decoded JSON-object records (see :func:`kept_reports`)."""
     extra = extra or {}
     out = recs.select(
@@ -66,9 +67,10 @@ def kept_from_records(recs: DataFrame, extra: dict[str, str] | None = None,
         *[F.col(k).alias(v) for k, v in extra.items()],
         *(arrays or []),
     )
+    reported, arrived = F.to_date("report_time"), F.to_date("arrival_ts")
     kept = out.where(
         F.col("report_time").isNotNull()
-        & (F.to_date("report_time") == F.to_date("arrival_ts"))
+        & (reported <= arrived if late else reported == arrived)
         & F.col("app_key").isNotNull() & F.col("pkg_id").isNotNull()
         & F.col("client_id_md5").isNotNull()
     )
@@ -253,6 +255,21 @@ def report_daily_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily_metrics(kept_reports(raw, arrays=["starts"]), registry).select(*METRIC_COLUMNS)
 
 
+def late_report_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every published counter that late reports change, with the signed correction to add to the store.
+
+    A late report can also lower a counter: it may move a user's first report
+    to another hour, day or version.
+    """
+    raw, registry = read_table(spark, tables_dir, "report_messages"), read_table(spark, tables_dir, "user_registry")
+    published, restated = (daily_metrics(kept_reports(raw, arrays=["starts"], late=late), registry) for late in (False, True))
+    keys, none = METRIC_COLUMNS[:-1], F.lit(0).cast("bigint")
+    both = published.select(*keys, F.col("value").alias("published"), none.alias("restated")).unionByName(
+        restated.select(*keys, none.alias("published"), F.col("value").alias("restated")))
+    sums = both.groupBy(*keys).agg(F.sum("published").alias("published"), F.sum("restated").alias("restated"))
+    return sums.where("published != restated").withColumn("correction", F.col("restated") - F.col("published"))
+
+
 def hourly_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Active users per day and hour under the dims of their first report in the hour."""
     hours = hour_firsts(_kept(spark, tables_dir))
@@ -465,3 +482,12 @@ SELECT app_key, day, pkg_id, app_version, app_channel,
        CAST(sum(CASE WHEN metric = 'start_times' THEN value ELSE 0 END) AS BIGINT) AS starts
 FROM m WHERE bucket = 'all' GROUP BY ALL
 """
+
+# Reference SQL (DuckDB): the metrics with and without late reports, side by side.
+LATE_REPORT_CORRECTIONS_SQL = "WITH p AS (" + REPORT_DAILY_METRICS_SQL + "), r AS (" + REPORT_DAILY_METRICS_SQL.replace(
+    "CAST(report_time AS DATE) = CAST(arrival_ts AS DATE)", "CAST(report_time AS DATE) <= CAST(arrival_ts AS DATE)") + """)
+SELECT app_key, metric, day, pkg_id, app_version, app_channel, bucket, coalesce(p.value, 0) AS published,
+       coalesce(r.value, 0) AS restated, coalesce(r.value, 0) - coalesce(p.value, 0) AS correction
+FROM p FULL JOIN r USING (app_key, metric, day, pkg_id, app_version, app_channel, bucket)
+WHERE coalesce(p.value, 0) <> coalesce(r.value, 0)
+"""
