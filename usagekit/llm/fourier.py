@@ -25,6 +25,7 @@ WIDTH = 3.0       # of the kernel, in standard deviations of a statistic
 PENALTY = 1.0     # ridge
 STEPS = 2000      # score bins of the calibration
 THRESHOLD = 0.3
+AT_ONCE = 1000    # documents whose cosines are held together
 FOLDS = 5         # documents of fold 0 are never learned from, those of fold 1 calibrate
 
 UPPER, DIGITS = bytes(range(65, 91)), bytes(range(48, 58))
@@ -71,7 +72,8 @@ class QualityModel:
     value: np.ndarray   # calibrated probability at each of them
 
     def raw(self, rows: np.ndarray) -> np.ndarray:
-        return cosines(rows, self.mean, self.scale) @ self.weights
+        parts = (rows[at:at + AT_ONCE] for at in range(0, max(1, len(rows)), AT_ONCE))
+        return np.concatenate([cosines(part, self.mean, self.scale) @ self.weights for part in parts])
 
     def predict(self, rows: np.ndarray) -> np.ndarray:
         return np.interp(self.raw(rows), self.at, self.value)
@@ -126,10 +128,10 @@ def fit_quality(statistics: DataFrame, labels: DataFrame) -> QualityModel | None
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((size, size + 1))
-        for batch in batches:
-            x = np.array(batch.column("statistics").to_pylist()).reshape(-1, STATISTICS)
+        for part in (batch.slice(at, AT_ONCE) for batch in batches for at in range(0, batch.num_rows, AT_ONCE)):
+            x = np.array(part.column("statistics").to_pylist()).reshape(-1, STATISTICS)
             z = cosines(x, mean, scale)
-            total += z.T @ np.hstack([z, batch.column("y").to_numpy()[:, None]])
+            total += z.T @ np.hstack([z, part.column("y").to_numpy()[:, None]])
         yield pa.RecordBatch.from_pydict({"k": np.arange(total.size), "v": total.ravel()})
 
     fitted = rows.where("fold != 1")
