@@ -7,8 +7,10 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from usagekit.llm import bpe, fourier, hyperdim, mixing, postings, risk, rollups, simhash, warc, wavelet
 from usagekit.llm.storage import work_path
@@ -46,6 +48,22 @@ def test_transducer_equals_library(library):
         assert decoder.decode(ids, part=3) == library.decode(ids, skip_special_tokens=False)
 
 
+def test_batch_encoder_equals_the_library():
+    library = Tokenizer.from_str(bpe.tokenizer_text())
+    library.no_truncation()
+    library.no_padding()
+    encoder = wavelet.ChunkEncoder(bpe.tokenizer_text())
+    # Made up for the test: special tokens in both cases, contractions, separators and decomposed letters.
+    many = ["", None, "<|endoftext|>Hi", "don't it's a.b, \u00c9. \u00d1\u00c3! \u00df", "a\x1cb\x85c e\u0301 \u0130stanbul",
+            "  ", "12,5 x,, y,.", " .", ",x", None]
+    for texts in (many, [*many, "<|ENDOFTEXT|> Again, again"], [None], ["word " * 50_000, "word"]):
+        batch = pa.record_batch({"text": pa.array([t and t.encode() for t in texts], pa.binary())})
+        found = list(encoder.encode(batch))
+        expected = [library.encode(t or "", add_special_tokens=False).ids for t in texts]
+        assert [n for _, _, sizes in found for n in sizes.tolist()] == [len(e) for e in expected]
+        assert [i for _, ids, _ in found for i in ids.tolist()] == [i for e in expected for i in e]
+
+
 def test_wavelet_matrix_queries():
     ids = np.random.default_rng(5).integers(0, 300, 3000).astype(np.uint32)
     matrix = wavelet.WaveletMatrix.from_bytes(wavelet.WaveletMatrix.build(ids, 9).to_bytes())

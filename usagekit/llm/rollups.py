@@ -29,14 +29,12 @@ def count_tokens(docs: DataFrame, definition: str, tokenizer: str) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(definition)
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                sizes = pa.array([len(ids) // 4 for ids in encoder.encode(part.column("text").to_pylist())], pa.int64())
+            for part, _, sizes in encoder.encode(batch):
                 names = [c for c in part.schema.names if c != "text"]
-                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in names), sizes], [*names, "n_tokens"])
+                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in names), pa.array(sizes, pa.int64())], [*names, "n_tokens"])
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"),
-                       F.col("lang").cast("string").alias("lang"), F.lit(tokenizer).alias("tokenizer"), "text")
+                       F.col("lang").cast("string").alias("lang"), F.lit(tokenizer).alias("tokenizer"), F.col("text").cast("binary").alias("text"))
     return rows.mapInArrow(count, "doc_id bigint, source string, lang string, tokenizer string, n_tokens bigint")
 
 

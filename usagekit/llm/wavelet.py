@@ -9,6 +9,7 @@ finding its occurrences take one step per plane.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -19,12 +20,15 @@ from pyspark.sql import functions as F
 
 from usagekit.llm.bpe import PLAIN, byte_names, tokenizer_text
 from usagekit.llm.storage import ship_package, work_path
+from usagekit.llm.wordhash import byte_set, find_words, text_slices
 from usagekit.sources.tables import read_table
 
 SHARD_TOKENS = 1 << 22  # tokens after which a shard is closed; bounds a task's memory
 END_ID = 1              # appended to each document
-CACHED_CHUNKS = 600_000
+CACHED_WORDS = 2_000_000  # kept by a worker; they only save work
 BLOCK = 64              # bytes of a plane between two running counts
+SPACE = byte_set(b" \t\n\r\x0b\x0c")
+LETTER, MARK = byte_set(bytes([*range(65, 91), *range(97, 123)])), byte_set(b".,;:!?")
 
 
 class WaveletMatrix:
@@ -127,8 +131,38 @@ class WaveletMatrix:
         return now
 
 
+class WordTable:
+    """Ids of the words met so far, found by the words' 64-bit hashes, many at once."""
+
+    def __init__(self):
+        self.keys, self.starts, self.sizes = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.ids = np.zeros(0, "<u4")
+
+    def unknown(self, keys: np.ndarray) -> np.ndarray:
+        """Where the sorted ``keys`` are new."""
+        if not len(self.keys):
+            return np.arange(len(keys))
+        return np.flatnonzero(self.keys[np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)] != keys)
+
+    def add(self, keys: np.ndarray, ids: list[bytes]) -> None:
+        """Add new, sorted ``keys``."""
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        at = np.searchsorted(self.keys, keys)
+        self.starts = np.insert(self.starts, at, len(self.ids) + np.cumsum(sizes) - sizes)
+        self.keys, self.sizes = np.insert(self.keys, at, keys), np.insert(self.sizes, at, sizes)
+        self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(ids), "<u4")])
+
+    def spell(self, keys: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the words ``keys[places]`` in a row, and the number of ids of each word."""
+        at = np.searchsorted(self.keys, keys)
+        sizes = self.sizes[at][places]
+        ends = np.cumsum(sizes)
+        shift = self.starts[at][places] - (ends - sizes)
+        return self.ids[np.repeat(shift, sizes) + np.arange(ends[-1] if len(ends) else 0)], sizes
+
+
 class ChunkEncoder:
-    """Whole texts through the tokenizers library, which sees each distinct chunk once.
+    """Whole texts through the tokenizers library, which sees each distinct word once.
 
     Only for tokenizers that drop white space, where chunks between white space are independent.
     """
@@ -140,52 +174,51 @@ class ChunkEncoder:
         self.library = Tokenizer.from_str(definition)
         self.library.no_truncation()
         self.library.no_padding()
-        self.bits = max(1, (self.library.get_vocab_size() - 1).bit_length())
-        self.by_chunk = not self.library.encode(" \n ", add_special_tokens=False).ids
-        self.known: dict[str, bytes] = {}
-        self.words: dict[str, bytes] = {}
         self.model = self.library.model
-        word, comma, both = (self._ids([t])[0] for t in ("thé", ",", "Thé,"))
+        self.bits = max(1, (self.library.get_vocab_size() - 1).bit_length())
+        self.by_chunk = not self._ids([" \n "])[0]
+        self.table = WordTable()
+        self.special = [t.content.encode() for t in self.library.get_added_tokens_decoder().values()]
+        word, comma, both = self._ids(["thé", ",", "Thé,"])
         # Whether case is dropped and punctuation stands alone, so that all forms of a word share its ids.
         self.by_word = self.by_chunk and both == word + comma and word == self._word("thé")
 
-    def _word(self, word: str) -> bytes:
-        """Ids of a word in lower case, which neither normalisation nor splitting changes."""
-        return np.array([t.id for t in self.model.tokenize(byte_names(word))], "<u4").tobytes()
-
-    def _learn(self, chunks: list[str]) -> None:
-        """Add the ids of new chunks; a word with punctuation behind it is put together from both."""
-        rest = []
-        for chunk in chunks:
-            found = PLAIN.fullmatch(chunk) if self.by_word else None
-            if not found:
-                rest.append(chunk)
-                continue
-            ids = b""
-            for piece in (found[1].lower(), found[2]):
-                if piece:
-                    if piece not in self.words:
-                        self.words[piece] = self._word(piece) if piece[0].isalpha() else self._ids([piece])[0]
-                    ids += self.words[piece]
-            self.known[chunk] = ids
-        self.known.update(zip(rest, self._ids(rest)))
-        if len(self.words) > CACHED_CHUNKS:
-            self.words.clear()
-
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Ids of each text as little-endian 32-bit integers; a null text has none."""
-        known = self.known
-        split = [t.split() if t and self.by_chunk and not any(c in t for c in "\x1c\x1d\x1e\x1f") else None for t in texts]
-        fresh = list({c for chunks in split if chunks for c in chunks if c not in known})
-        if len(known) + len(fresh) > CACHED_CHUNKS:
-            known.clear()
-            fresh = list({c for chunks in split if chunks for c in chunks})
-        self._learn(fresh)
-        return [b"".join(map(known.__getitem__, chunks)) if chunks is not None else self._ids([text or ""])[0]
-                for text, chunks in zip(texts, split)]
+    def _word(self, word: str) -> bytes:
+        """Ids of a word in lower case, which neither normalisation nor splitting changes."""
+        return array("I", [t.id for t in self.model.tokenize(byte_names(word))]).tobytes()
+
+    def _learn(self, keys: np.ndarray, words: list[str]) -> None:
+        ids = [self._word(w.lower()) if self.by_word and (m := PLAIN.fullmatch(w)) and not m[2] else None for w in words]
+        rest = iter(self._ids([w for w, known in zip(words, ids) if known is None]))
+        self.table.add(keys, [next(rest) if known is None else known for known in ids])
+
+    def encode(self, texts: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+        """Parts of a batch (text as binary, ...) with the ids of their texts in a row and the number of ids of each.
+
+        A null text has none.
+        """
+        for part, data, firsts in text_slices(texts, "text"):
+            if not self.by_chunk:
+                each = self._ids([(t or b"").decode() for t in part.column("text").to_pylist()])
+                yield part, np.frombuffer(b"".join(each), "<u4"), np.array([len(ids) // 4 for ids in each], np.int64)
+                continue
+            # Lower case must not turn other text into a special token.
+            lower = data.lower() if self.by_word else data
+            if any(lower.count(s) != data.count(s) for s in self.special):
+                lower = data
+            starts, ends, hashes = find_words(np.frombuffer(lower, np.uint8), SPACE, (LETTER, MARK) if self.by_word else None)
+            keys, first, places = np.unique(hashes, return_index=True, return_inverse=True)
+            if len(self.table.keys) > CACHED_WORDS:
+                self.table = WordTable()
+            new = self.table.unknown(keys)
+            at = first[new]
+            self._learn(keys[new], [lower[a:b].decode() for a, b in zip(starts[at].tolist(), ends[at].tolist())])
+            ids, sizes = self.table.spell(keys, places)
+            before = np.concatenate([[0], np.cumsum(sizes)])[np.searchsorted(starts, np.append(firsts, len(data)))]
+            yield part, ids, np.diff(before)
 
 
 @lru_cache(2)
@@ -209,12 +242,11 @@ def write_shards(docs: DataFrame, path: str, definition: str, end_id: int = END_
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(definition)
         bits = max(encoder.bits, end_id.bit_length())
-        end = np.array([end_id], "<u4").tobytes()
-        doc_ids, parts, size, shard = [], [], 0, 0
+        end = np.array([end_id], "<u4")
+        doc_ids, lengths, parts, size, shard = [], [], [], 0, 0
 
         def close():
-            ids = np.frombuffer(b"".join(parts), "<u4")
-            lengths = [len(p) // 4 for p in parts]
+            ids = np.concatenate(parts)
             small = ids.astype(np.uint16) if bits <= 16 else ids
             matrix = WaveletMatrix.build(small, bits).to_bytes()
             return pa.RecordBatch.from_pydict({
@@ -224,22 +256,24 @@ def write_shards(docs: DataFrame, path: str, definition: str, end_id: int = END_
 
         part = 0
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                piece = batch.slice(at, 500)
+            for piece, ids, sizes in encoder.encode(batch):
                 part = piece.column("part")[0].as_py()
-                for doc_id, ids in zip(piece.column("doc_id").to_pylist(), encoder.encode(piece.column("text").to_pylist())):
+                at = 0
+                for doc_id, n in zip(piece.column("doc_id").to_pylist(), sizes.tolist()):
                     doc_ids.append(doc_id)
-                    parts.append(ids + end)
-                    size += len(parts[-1]) // 4
+                    lengths.append(n + 1)
+                    parts += [ids[at:at + n], end]
+                    at += n
+                    size += n + 1
                     if size >= shard_tokens:
                         yield close()
-                        doc_ids, parts, size, shard = [], [], 0, shard + 1
+                        doc_ids, lengths, parts, size, shard = [], [], [], 0, shard + 1
         if doc_ids:
             yield close()
 
     ordered = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
                .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text"))
-    (ordered.select(F.spark_partition_id().alias("part"), "doc_id", "text").mapInArrow(build, SHARDS)
+    (ordered.select(F.spark_partition_id().alias("part"), "doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(build, SHARDS)
      .write.option("compression", "zstd").parquet(path))
 
 

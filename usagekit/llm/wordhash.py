@@ -57,11 +57,21 @@ def byte_set(characters: bytes) -> np.ndarray:
     return np.isin(np.arange(256), np.frombuffer(characters, np.uint8))
 
 
-def find_words(data: np.ndarray, breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First and last-plus-one byte and hash of each run of bytes outside ``breaks``."""
+def find_words(data: np.ndarray, breaks: np.ndarray,
+               between_sets: tuple[np.ndarray, np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First and last-plus-one byte and hash of each run of bytes outside ``breaks``.
+
+    Runs are also cut where a byte of the first of ``between_sets`` stands before one of the second.
+    """
     inside = np.concatenate([[False], ~breaks[data], [False]])
-    edges = np.flatnonzero(inside[1:] != inside[:-1])
-    starts, ends = edges[::2], edges[1::2]
+    if between_sets is None:
+        edges = np.flatnonzero(inside[1:] != inside[:-1])
+        starts, ends = edges[::2], edges[1::2]
+    else:
+        cut = np.zeros(len(data) + 1, bool)
+        cut[1:-1] = between_sets[0][data[:-1]] & between_sets[1][data[1:]]
+        starts = np.flatnonzero(inside[1:] & (cut | ~inside[:-1]))
+        ends = np.flatnonzero(inside[:-1] & (cut | ~inside[1:]))
     return starts, ends, mix(between(running(_BYTES[data]), starts, ends))
 
 
