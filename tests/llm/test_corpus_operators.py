@@ -48,6 +48,16 @@ def test_transducer_equals_library(library):
         assert decoder.decode(ids, part=3) == library.decode(ids, skip_special_tokens=False)
 
 
+def test_encoder_keeps_a_bounded_number_of_words(library, monkeypatch):
+    monkeypatch.setattr(bpe, "CACHED_WORDS", 40)
+    encoder = bpe.Encoder(bpe.tokenizer_text())
+    text = " ".join(f"the, word{chr(97 + n % 26)}{chr(97 + n // 26)}. {n}!" for n in range(300))
+    assert encoder.encode(text) == library.encode(text, add_special_tokens=False).ids
+    for known in (encoder.chunks, encoder.words, encoder.pieces):
+        assert 0 < len(known) + len(known.earlier) <= 40
+    assert "the," in encoder.chunks or "the," in encoder.chunks.earlier
+
+
 def test_batch_encoder_equals_the_library():
     library = Tokenizer.from_str(bpe.tokenizer_text())
     library.no_truncation()

@@ -29,8 +29,8 @@ from usagekit.llm.storage import ship_package
 from usagekit.sources.tables import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-# Per Python worker. They only save work, and never limit what is encoded.
-CACHED_WORDS = 300_000
+# Per Python worker, which keeps them for its next tasks. They only save work, and never limit what is encoded.
+CACHED_WORDS = 100_000
 # Letters that normalisation keeps, then punctuation.
 PLAIN = re.compile("([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)([.,;:!?]*)")
 SEPARATORS = re.compile("[\x1c-\x1f]")
@@ -112,16 +112,20 @@ class MergeTransducer:
 
 
 class KnownChunks(dict):
-    """Packed ids of the chunks met so far, worked out by ``encode`` when missing."""
+    """Packed ids of the pieces of text met so far, worked out by ``encode`` when missing."""
 
     def __init__(self, encode: Callable[[str], list[int]]):
         super().__init__()
-        self.encode = encode
+        self.encode, self.earlier = encode, {}
 
     def __missing__(self, chunk: str) -> bytes:
-        ids = array("i", self.encode(chunk)).tobytes()
+        ids = self.earlier.pop(chunk, None)
+        if ids is None:
+            ids = array("i", self.encode(chunk)).tobytes()
         if len(chunk) <= LONG_WORD:
-            if len(self) >= CACHED_WORDS:
+            # Pieces that come again while the next ones gather are kept, the others dropped.
+            if len(self) >= CACHED_WORDS // 2:
+                self.earlier = dict(self)
                 self.clear()
             self[chunk] = ids
         return ids
@@ -148,8 +152,8 @@ class Encoder:
                        for t, i in self.vocab.items()}
         # Splitting at white space first changes nothing when the file drops white space anyway.
         self.by_chunk = not any(self.splitter.pre_tokenize_str(self._normal(c)) for c in (" ", "\n"))
-        self.words = lru_cache(CACHED_WORDS)(self._word)
-        self.pieces = lru_cache(CACHED_WORDS)(self._piece)
+        self.words = KnownChunks(self._word)
+        self.pieces = KnownChunks(self._piece)
         # Whether case is dropped and punctuation stands alone, so that all forms of a word share its ids.
         self.by_word = self.by_chunk and all(
             self._piece(f"{word}é,".capitalize()) == self._word(byte_names(f"{word}é")) + self._piece(",") for word in ("the", "ça"))
@@ -167,14 +171,14 @@ class Encoder:
 
     def _piece(self, text: str) -> list[int]:
         """Ids of a text without special tokens."""
-        ids: list[int] = []
+        ids = array("i")
         for word, _ in self.splitter.pre_tokenize_str(self._normal(text)):
-            ids += self.words(word) if len(word) <= LONG_WORD else self._word(word)
-        return ids
+            ids.frombytes(self.words[word])
+        return ids.tolist()
 
     def _chunk(self, text: str) -> list[int]:
         if self.by_word and len(text) <= LONG_WORD and (plain := PLAIN.fullmatch(text)):
-            return self.words(byte_names(plain[1].lower())) + (self.pieces(plain[2]) if plain[2] else [])
+            return array("i", self.words[byte_names(plain[1].lower())] + (self.pieces[plain[2]] if plain[2] else b"")).tolist()
         if not self.special_pattern or not self.special_pattern.search(text):
             return self._piece(text)
         parts = self.special_pattern.split(text)
