@@ -65,6 +65,16 @@ def test_late_restarted_and_replayed_batches_leave_the_batch_result(spark, scrat
     assert state["packages", "pkg0", "app_name"] == "Test App"
 
 
+def test_only_rejected_records_are_held_with_their_text(spark, scratch, monkeypatch):
+    batch, held = spark.createDataFrame(_report_rows(), REPORT), []
+    persist = type(batch).persist
+    monkeypatch.setattr(type(batch), "persist", lambda df: held.append(df) or persist(df))
+    tables = usage_store.usage_tables(scratch)
+    usage_store.update_store(batch, 0, tables, spark.createDataFrame([], REGISTRY), spark.createDataFrame([], PACKAGES))
+    texts = [r.value for df in held if "value" in df.columns for r in df.where("value IS NOT NULL").collect()]
+    assert texts and texts == [r.value for r in tables.read(spark, "quarantine").collect()]
+
+
 def test_parts_are_merged_while_readers_get_the_same_rows(spark, scratch):
     def merged(rows):
         return rows.groupBy("key").agg(F.sum("n").alias("n"))

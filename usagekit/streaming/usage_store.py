@@ -97,10 +97,13 @@ def update_store(batch: DataFrame, batch_id: int, tables: VersionedTables, regis
         return df
 
     try:
-        decoded = hold(parse_records(batch, report_schema(kept_fields(EXTRA), ["starts"]), keep=[*POSITION, "arrival_ts", "value"]))
+        decoded = parse_records(batch, report_schema(kept_fields(EXTRA), ["starts"]), keep=[*POSITION, "arrival_ts", "value"])
+        # Only rejected records need their text again, so that of all others isn't held.
+        decoded = decoded.withColumn("reason", rejection_reason())
+        decoded = hold(decoded.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value"))))
         if decoded.isEmpty():
             return
-        kept = hold(kept_from_records(decoded.where("is_object"), EXTRA, ["starts"]))
+        kept = kept_from_records(decoded.where("is_object"), EXTRA, ["starts"])
         new_hours = hour_firsts(kept, CARRY)
         users = hold(new_hours.select(*USER).distinct())
         before = hold(tables.read(spark, "hours").join(users, USER, "left_semi"))
@@ -116,7 +119,7 @@ def update_store(batch: DataFrame, batch_id: int, tables: VersionedTables, regis
             "counters": _changes(before, after, launches, known),
             "users": registry_rows(moved),
             "packages": package_firsts(kept).join(packages.select("pkg_id"), "pkg_id", "left_anti"),
-            "quarantine": decoded.select(*POSITION, "value", rejection_reason().alias("reason")).where("reason IS NOT NULL"),
+            "quarantine": decoded.where("reason IS NOT NULL").select(*POSITION, "value", "reason"),
             "hours": after.join(before.select(*slot), slot, "left_anti"),
             "launches": launches,
         })
