@@ -200,6 +200,25 @@ def test_likelihood_base_score(docs):
     assert (empty.n_tokens, empty.n_known, empty.bits_per_byte) == (1, 1, None)
 
 
+def test_likelihood_depends_on_word_order(spark):
+    # Made-up sentences, always in the same order; the last text has the words of the one before it in another order.
+    pick = random.Random(5)
+    rows = [(k, " ".join(pick.choice(["the cat sat on a mat", "my dog ran to our house"]) for _ in range(20))) for k in range(60)]
+    ordered = rows[0][1].split()
+    rows += [(60, " ".join(ordered)), (61, " ".join(pick.sample(ordered, len(ordered))))]
+    found = {r.doc_id: r for r in mixing.score_documents(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 60).collect()}
+    assert found[60].base_score == pytest.approx(found[61].base_score)
+    assert found[60].score > found[61].score / 2 and found[60].score > found[60].base_score / 2
+
+
+def test_word_probabilities_add_up_to_one():
+    tree = mixing.WordCodes(np.array([50.0, 20, 9, 4, 3, 1]))
+    tables = np.random.default_rng(1).normal(size=(mixing.CONTEXTS, 1 << mixing.TABLE_BITS)).astype(np.float32)
+    texts = np.array([(2, 0, word) for word in range(6)])
+    scores = mixing.score_words(texts.ravel(), np.full(6, 3), tree, tables, mixing.FIRST_WEIGHTS)
+    assert (10 ** scores[2::3]).sum() == pytest.approx(1, abs=1e-4)
+
+
 def test_rollups_count_each_batch_once(spark, docs):
     counts = rollups.count_tokens(docs, bpe.tokenizer_text(), "v1")
     store = work_path(spark, "rollups")

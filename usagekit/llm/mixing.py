@@ -1,21 +1,23 @@
-"""Language-model scores by logistic mixing of hashed contexts.
-
-A word is spelled bit by bit. For each bit, the preceding letters of the word
-(one to six of them) look up how often it was 1 after the same letters. The
-answers are mixed as log-odds with weights chosen by how many of the contexts
-are known, learned online, and the result is corrected by how such
-predictions turned out. Spelling covers words never seen; words seen in
-training are also predicted by their own frequency among texts of one class
-(such as a language). Which class a text belongs to is not given: its score
-adds up the probabilities under all of them.
-
-Counts are gathered from all training documents, and each distinct word is
-spelled once, whatever the number of texts it stands in.
+"""Language-model scores by logistic mixing of contexts.
+
+The running text is predicted word by word, and each word bit by bit: common
+words have a binary code, shorter for more frequent ones, and all others share
+one code. For each bit, the frequency of words and three contexts (the word
+before, the two words before, the last very common word before those) say how
+often it was 1 there in the training texts. The answers are mixed as log-odds
+with learned weights, chosen by how many of the contexts are known.
+
+Words without a code of their own are told apart by frequency and, so that new
+ones are covered, by spelling: the preceding letters of the word (one to six of
+them) predict its next bit in the same way, corrected by how such predictions
+turned out. Each distinct word is spelled once, whatever the number of texts it
+stands in.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import heapq
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,12 +35,15 @@ GROUP_BYTES = 32 << 20     # of texts whose words are numbered together
 PART_WORDS = 2048          # words between two updates of the weights
 RATE = 0.5
 BUCKETS = 33               # of log-odds from -8 to 8 in the correction
-CLASSES = 8                # most frequent classes told apart; all others count as one more
-SMOOTHING = 2000           # words of all classes added to each class
 FOLDS, HELD_OUT = 7, 2
 
+COMMON = 1 << 16           # words with a code of their own
+VERY_COMMON = 512          # words that serve as context from further back
+CONTEXTS = 3               # of preceding words
+TOKENS_AT_ONCE = 50_000
+
 SLOTS = len(ORDERS) << TABLE_BITS
-BLOCK_SLOTS = 1 << 16      # sent to the driver as one row
+BLOCK = 1 << 16            # numbers of a summed array that are sent as one row
 
 
 def _contexts(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
@@ -121,34 +126,209 @@ class Speller:
         return np.add.reduceat(total, starts)
 
 
-def number_words(docs: DataFrame, classes: int) -> DataFrame:
+class WordCodes:
+    """Binary codes of the common words, shorter for more frequent ones. The code after the last stands for all other words.
+
+    ``weights`` are the frequencies of all codes. Every bit of a code belongs
+    to a node: what is left to decide after the bits before it.
+    """
+
+    def __init__(self, weights: np.ndarray):
+        size = len(weights)
+        heap = [(w, k) for k, w in enumerate(weights.tolist())]
+        heapq.heapify(heap)
+        parent, side = np.full(2 * size - 1, -1), np.zeros(2 * size - 1, np.uint8)
+        odds = np.zeros(size - 1)
+        for node in range(size - 1):
+            (zero, a), (one, b) = heapq.heappop(heap), heapq.heappop(heap)
+            parent[[a, b]], side[b], odds[node] = size + node, 1, np.log(one / zero)
+            heapq.heappush(heap, (zero + one, size + node))
+        code, at, steps = np.arange(size), np.arange(size), []
+        while len(at):
+            inner = parent[at] >= 0
+            code, at = code[inner], at[inner]
+            steps.append((code, parent[at] - size, side[at]))
+            at = parent[at]
+        codes, nodes, bits = map(np.concatenate, zip(*steps))
+        order = np.argsort(codes, kind="stable")
+        self.nodes, self.bits = nodes[order].astype(np.uint32), bits[order]
+        self.lengths = np.bincount(codes, minlength=size)
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.odds = odds.astype(np.float32)
+
+
+# By number of known contexts: for the frequency of words, then for each context.
+FIRST_WEIGHTS = np.array([[1, 0, 0, 0], [0.5, 0.7, 0.7, 0.7], [0.3, 0.5, 0.5, 0.5], [0.2, 0.4, 0.4, 0.4]])
+
+
+def _word_contexts(codes: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
+    """A hash per context and word. ``starts`` says where texts start: contexts don't reach beyond."""
+    place = np.arange(len(codes), dtype=np.int32)
+    first = np.repeat(starts.astype(np.int32), np.diff(starts, append=len(codes)))
+
+    def word_at(where: np.ndarray) -> np.ndarray:
+        return np.where(where >= first, codes[np.maximum(where, 0)] + 1, 0).astype(np.uint32)
+
+    last = np.maximum.accumulate(np.where(codes < VERY_COMMON, place, -1))
+    before, earlier = word_at(place - 1), word_at(place - 2)
+    common = word_at(np.concatenate([[-1, -1], last[:-2]])[:len(codes)])
+    return [before * np.uint32(0x9E3779B1), before * np.uint32(0x85EBCA77) ^ (earlier * np.uint32(0xC2B2AE3D) + np.uint32(1)),
+            common * np.uint32(0x27D4EB2F) + np.uint32(2)]
+
+
+def _word_bits(codes: np.ndarray, lengths: np.ndarray, tree: WordCodes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]]:
+    """The bits of texts with ``lengths`` words, some at a time.
+
+    Gives where the bits of each word start, their nodes, their values, and their slots in the table of each context.
+    """
+    ends = np.cumsum(lengths)
+    text = 0
+    while text < len(lengths):
+        low = ends[text] - lengths[text]
+        after = max(text + 1, int(np.searchsorted(ends, low + TOKENS_AT_ONCE, "right")))
+        some = codes[low:ends[after - 1]]
+        hashes = _word_contexts(some, ends[text:after] - lengths[text:after] - low)
+        for at in range(0, len(some), TOKENS_AT_ONCE):
+            part = some[at:at + TOKENS_AT_ONCE]
+            size = tree.lengths[part]
+            heads = np.cumsum(size) - size
+            place = np.arange(size.sum()) + np.repeat(tree.starts[part] - heads, size)
+            nodes = tree.nodes[place]
+            mark = nodes * np.uint32(0x165667B1)
+            slots = [((np.repeat(h[at:at + TOKENS_AT_ONCE], size) ^ mark) * np.uint32(0x9E3779B1) >> np.uint32(32 - TABLE_BITS)).astype(np.int64)
+                     for h in hashes]
+            yield heads, nodes, tree.bits[place], slots
+        text = after
+
+
+def _table_odds(seen: np.ndarray) -> np.ndarray:
+    """Log-odds of each slot; ``seen`` counts its zeros and ones. Slots never seen have 0."""
+    counts = seen.astype(np.float32) + np.float32(1)
+    return np.log(counts[..., 1] / counts[..., 0])
+
+
+def _answers(nodes: np.ndarray, slots: list[np.ndarray], tree: WordCodes, tables: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """Log-odds by frequency and by each context, and how many contexts have an answer."""
+    odds = [tree.odds[nodes], *(table[slot] for table, slot in zip(tables, slots))]
+    return odds, sum((one != 0).astype(np.int8) for one in odds[1:])
+
+
+def _mixed(odds: list[np.ndarray], known: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    chosen = weights.astype(np.float32)
+    return np.clip(sum(one * chosen[:, k][known] for k, one in enumerate(odds)), -14, 14)
+
+
+def learn_contexts(groups: DataFrame, words: list[bytes], tree: WordCodes) -> tuple[Broadcast, np.ndarray]:
+    """Log-odds of all contexts in the training texts of ``groups`` (see :func:`number_words`), and the weights to mix them with.
+
+    The tables, of fixed size, come as a broadcast variable.
+    """
+    shared = groups.sparkSession.sparkContext.broadcast((words, tree))
+    size = CONTEXTS + 1
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, tree = shared.value
+        code_of = {word: k for k, word in enumerate(words)}
+        seen = np.zeros((CONTEXTS, 2 << TABLE_BITS), np.int64)
+        slope, bend = np.zeros((size, size)), np.zeros((size, size, size))
+        tables, done, looked = None, 0, 0
+        for batch in batches:
+            for row in range(batch.num_rows):
+                lengths = batch.column("lengths")[row].values.to_numpy()
+                trained = batch.column("trained")[row].values.to_numpy(zero_copy_only=False)
+                own = np.array([code_of.get(word, len(words)) for word in batch.column("words")[row].values.to_pylist()])
+                codes = own[_numbers(batch.column("codes")[row].as_py(), lengths)[np.repeat(trained, lengths)]]
+                for heads, nodes, bits, slots in _word_bits(codes, lengths[trained], tree):
+                    # Weights are learned from how well the texts before predict the next ones.
+                    if done > 1.2 * looked:
+                        tables, looked = _table_odds(seen.reshape(CONTEXTS, -1, 2)), done
+                    if tables is not None:
+                        odds, known = _answers(nodes, slots, tree, tables)
+                        p = 1 / (1 + np.exp(-_mixed(odds, known, FIRST_WEIGHTS)))
+                        for k in range(size):
+                            at = np.flatnonzero(known == k)
+                            each, chance = np.stack([one[at] for one in odds]), p[at]
+                            slope[k] += each @ (bits[at] - chance)
+                            bend[k] += (each * (chance * (1 - chance))) @ each.T
+                    for k, slot in enumerate(slots):
+                        seen[k] += np.bincount(slot << 1 | bits, minlength=2 << TABLE_BITS)
+                    done += len(heads)
+        yield from _pieces(seen, slope, bend)
+
+    seen, slope, bend = _summed(groups.select("lengths", "trained", "codes", "words"), count,
+                                (CONTEXTS, 1 << TABLE_BITS, 2), (size, size), (size, size, size))
+    weights = np.stack([w + np.linalg.solve(b + 100 * np.eye(size), s) for w, s, b in zip(FIRST_WEIGHTS, slope, bend)])
+    return groups.sparkSession.sparkContext.broadcast((tree, _table_odds(seen))), weights
+
+
+def score_words(codes: np.ndarray, lengths: np.ndarray, tree: WordCodes, tables: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Log10 probability of each word's code after the words before it, in texts with ``lengths`` words."""
+    found = []
+    for heads, nodes, bits, slots in _word_bits(codes, lengths, tree):
+        wrong = _mixed(*_answers(nodes, slots, tree, tables), weights) * (1 - 2 * bits.astype(np.float32))
+        found.append(np.add.reduceat(np.log(1 + np.exp(wrong)), heads, dtype=float) / -np.log(10))
+    return np.concatenate(found)
+
+
+def _numbers(packed: bytes, lengths: np.ndarray) -> np.ndarray:
+    return np.frombuffer(pa.decompress(packed, 4 * int(lengths.sum()), "zstd"), np.uint32)
+
+
+def _pieces(*arrays: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Arrays in pieces, for :func:`_summed`; those of zeros are left out."""
+    for k, array in enumerate(arrays):
+        flat = array.reshape(-1)
+        for at in range(0, len(flat), BLOCK):
+            piece = flat[at:at + BLOCK]
+            if piece.any():
+                packed = pa.compress(piece.astype(float).tobytes(), "zstd", asbytes=True)
+                yield pa.RecordBatch.from_pydict({"k": pa.array([k], pa.int32()), "at": [at], "n": [len(piece)], "cells": pa.array([packed], pa.binary())})
+
+
+def _summed(rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], *shapes: tuple[int, ...]) -> list[np.ndarray]:
+    """The sums of the arrays that ``work`` makes of each partition. Their sizes don't grow with the rows."""
+
+    def add(pieces: pa.Table) -> pa.Table:
+        n = pieces.column("n")[0].as_py()
+        total = np.zeros(n)
+        for cells in pieces.column("cells"):
+            total += np.frombuffer(pa.decompress(cells.as_py(), 8 * n, "zstd"))
+        return pieces.slice(0, 1).set_column(3, "cells", pa.array([total.tobytes()], pa.binary()))
+
+    schema = "k int, at bigint, n bigint, cells binary"
+    # A task sends its arrays once, however much it has read.
+    few = rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+    sums = [np.zeros(int(np.prod(shape))) for shape in shapes]
+    for row in few.mapInArrow(work, schema).groupBy("k", "at").applyInArrow(add, schema).toLocalIterator():
+        sums[row["k"]][row["at"]:row["at"] + row["n"]] = np.frombuffer(row["cells"])
+    return [each.reshape(shape) for each, shape in zip(sums, shapes)]
+
+
+def number_words(docs: DataFrame) -> DataFrame:
     """Texts as numbers of words, in groups of about GROUP_BYTES.
 
-    ``docs`` has doc_id, text (binary) and kind: the class of a training text,
-    null for others. A row per group: its documents (doc_ids, trained, sizes
-    in bytes, lengths in tokens), the distinct words with their count in the
-    training texts of each class, and the number of the word at each place. A
-    text ends with the empty word.
+    ``docs`` has doc_id, text (binary) and trained. A row per group: its
+    documents (doc_ids, trained, sizes in bytes, lengths in tokens), the
+    distinct words with their count in the training texts, and the number of
+    the word at each place. A text ends with the empty word.
     """
-    counts = [f"count_{k}" for k in range(classes)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, group = TaskContext.get().partitionId(), 0
         rows, known, codes, size = [], {}, [], 0
 
         def close():
-            doc_ids, kinds, sizes, lengths = zip(*rows)
-            found = {name: [c for c, kind in zip(codes, kinds) if kind == k] for k, name in enumerate(counts)}
-            arrays = {"doc_ids": (doc_ids, pa.int64()), "trained": ([k is not None for k in kinds], pa.bool_()),
-                      "sizes": (sizes, pa.int64()), "lengths": (lengths, pa.int64()), "words": (list(known), pa.binary())}
-            arrays |= {name: (np.bincount(np.concatenate(c or [np.zeros(0, np.int64)]), minlength=len(known)), pa.int64())
-                       for name, c in found.items()}
+            doc_ids, trained, sizes, lengths = zip(*rows)
+            learned = np.concatenate([np.zeros(0, np.uint32), *(c for c, own in zip(codes, trained) if own)])
+            arrays = {"doc_ids": (doc_ids, pa.int64()), "trained": (trained, pa.bool_()), "sizes": (sizes, pa.int64()),
+                      "lengths": (lengths, pa.int64()), "words": (list(known), pa.binary()),
+                      "counts": (np.bincount(learned, minlength=len(known)), pa.int64())}
             return pa.RecordBatch.from_pydict(
                 {"part": pa.array([(task << 32) + group], pa.int64()), "codes": pa.array([pa.compress(np.concatenate(codes).tobytes(), "zstd", asbytes=True)], pa.binary())}
                 | {name: pa.array([values], pa.list_(kind)) for name, (values, kind) in arrays.items()})
 
         for batch in batches:
-            for doc_id, text, kind in zip(batch.column("doc_id"), batch.column("text"), batch.column("kind")):
+            for doc_id, text, trained in zip(batch.column("doc_id"), batch.column("text"), batch.column("trained")):
                 data = text.as_py() or b""
                 tokens = data.lower().split()
                 tokens.append(b"")
@@ -156,7 +336,7 @@ def number_words(docs: DataFrame, classes: int) -> DataFrame:
                     if word not in known:
                         known[word] = len(known)
                 codes.append(np.fromiter(map(known.__getitem__, tokens), np.uint32, len(tokens)))
-                rows.append((doc_id.as_py(), kind.as_py(), len(data), len(tokens)))
+                rows.append((doc_id.as_py(), trained.as_py(), len(data), len(tokens)))
                 size += len(data)
                 if size >= GROUP_BYTES:
                     yield close()
@@ -165,9 +345,8 @@ def number_words(docs: DataFrame, classes: int) -> DataFrame:
         if rows:
             yield close()
 
-    listed = "".join(f", {name} array<bigint>" for name in counts)
     return docs.mapInArrow(run, "part bigint, codes binary, doc_ids array<bigint>, trained array<boolean>, sizes array<bigint>, "
-                                "lengths array<bigint>, words array<binary>" + listed)
+                                "lengths array<bigint>, words array<binary>, counts array<bigint>")
 
 
 def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,10 +371,7 @@ def learn_spelling(words: DataFrame) -> tuple[Broadcast, np.ndarray, np.ndarray]
                 many = []
         if many:
             add(many, ones, rows)
-        used = np.flatnonzero(rows)
-        for at in range(0, len(used), 1 << 18):
-            slot = used[at:at + (1 << 18)]
-            yield pa.RecordBatch.from_pydict({"slot": slot.astype(np.int32), "ones": ones[slot].astype(np.int64), "rows": rows[slot].astype(np.int64)})
+        yield from _pieces(ones, rows)
 
     def add(many, ones, rows):
         letters, _, hashes = _contexts(many)
@@ -206,19 +382,7 @@ def learn_spelling(words: DataFrame) -> tuple[Broadcast, np.ndarray, np.ndarray]
                 rows[own] += np.bincount(slot - low, minlength=1 << TABLE_BITS)
                 ones[own] += np.bincount(slot[value > 0] - low, minlength=1 << TABLE_BITS)
 
-    def pack(cells: pa.Table) -> pa.Table:
-        """The cells of one stretch of the tables as one row."""
-        block, slot = divmod(cells.column("slot").to_numpy(), BLOCK_SLOTS)
-        both = np.zeros((2, BLOCK_SLOTS), np.float32)
-        both[0, slot], both[1, slot] = cells.column("ones").to_numpy(), cells.column("rows").to_numpy()
-        return pa.table({"block": pa.array(block[:1], pa.int32()), "cells": pa.array([both.tobytes()], pa.binary())})
-
-    cells = words.mapInArrow(count, "slot int, ones bigint, rows bigint").groupBy("slot").agg(F.sum("ones").alias("ones"), F.sum("rows").alias("rows"))
-    blocks = cells.groupBy(F.floor(F.col("slot") / BLOCK_SLOTS)).applyInArrow(pack, "block int, cells binary")
-    tables = np.zeros((2, SLOTS), np.float32)
-    for row in blocks.toLocalIterator():
-        low = row["block"] * BLOCK_SLOTS
-        tables[:, low:low + BLOCK_SLOTS] = np.frombuffer(row["cells"], np.float32).reshape(2, -1)
+    tables = np.stack(_summed(words, count, (SLOTS,), (SLOTS,))).astype(np.float32)
     shared = words.sparkSession.sparkContext.broadcast(tables)
 
     def tune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -239,64 +403,55 @@ def learn_spelling(words: DataFrame) -> tuple[Broadcast, np.ndarray, np.ndarray]
     return shared, (sums[:cut] / sums[-1]).reshape(start.weights.shape), sums[cut:-1].reshape(start.hits.shape)
 
 
-def score_documents(docs: DataFrame, training: Column, kind: str = "lang") -> DataFrame:
-    """Score every row of ``docs`` (doc_id, text, kind), learning from those for which ``training`` is true.
+def score_documents(docs: DataFrame, training: Column) -> DataFrame:
+    """Score every row of ``docs`` (doc_id, text), learning from those for which ``training`` is true.
 
     Returns doc_id, trained, n_tokens, n_known, train_tokens, base_score (the
     frequency model with one added to each count), score (log10 probability of
     the text) and bits_per_byte. A null text counts as empty: only its end is
-    scored, and its bits_per_byte are null. The column ``kind`` only sorts
-    training texts into classes; a null is a class like any other.
+    scored, and its bits_per_byte are null.
     """
-    spark = docs.sparkSession
-    ship_package(spark)
-    kinds = docs.where(training).groupBy(F.coalesce(F.col(kind).cast("string"), F.lit("")).alias("kind")).agg(F.count("*").alias("n"))
-    names = [row["kind"] for row in kinds.orderBy(F.desc("n"), "kind").limit(CLASSES).collect()]
-    classes = len(names) + 1
-    place = F.array_position(F.array(*map(F.lit, names)).cast("array<string>"), F.coalesce(F.col(kind).cast("string"), F.lit("")))
-    place = F.when(training, F.when(place > 0, place - 1).otherwise(len(names)).cast("int"))
+    ship_package(docs.sparkSession)
     groups = saved(number_words(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"),
-                                            place.alias("kind")), classes), "numbered")
-    counts = [f"count_{k}" for k in range(classes)]
-    listed = groups.select("part", F.posexplode(F.arrays_zip("words", *counts)).alias("code", "w")).select(
-        "part", "code", F.col("w.words").alias("word"), *(F.col(f"w.{c}").alias(c) for c in counts))
-    vocabulary = listed.groupBy("word").agg(*(F.sum(c).alias(c) for c in counts))
-    vocabulary = saved(vocabulary.withColumn("count", sum((F.col(c) for c in counts), F.lit(0))), "vocabulary")
-    facts = vocabulary.where("count > 0").agg(F.sum("count").alias("n"), F.count("*").alias("v"), F.count_if(F.col("count") == 1).alias("once"),
-                                              *(F.sum(c).alias(c) for c in counts)).first()
+                                            F.coalesce(training, F.lit(False)).alias("trained"))), "numbered")
+    listed = groups.select("part", F.posexplode(F.arrays_zip("words", "counts")).alias("code", "w")).select(
+        "part", "code", F.col("w.words").alias("word"), F.col("w.counts").alias("count"))
+    vocabulary = saved(listed.groupBy("word").agg(F.sum("count").alias("count")), "vocabulary")
+    learned = vocabulary.where("count > 0")
+    facts = learned.agg(F.sum("count").alias("n"), F.count("*").alias("v"), F.count_if(F.col("count") == 1).alias("once")).first()
     n, v = facts["n"] or 0, facts["v"]
-    sizes = np.array([facts[c] or 0 for c in counts], float)
-    # The share of words seen once estimates how often a new word comes next.
-    new = min(1.0, max(facts["once"] or 0, 1) / (n + 1))
-    shared, weights, hits = learn_spelling(vocabulary.where("count > 0").select("word"))
+    common = learned.orderBy(F.desc("count"), "word").limit(COMMON).collect() or [{"word": b"", "count": 1}]
+    words = [bytes(row["word"]) for row in common]
+    frequent = [row["count"] for row in common]
+    # The number of words seen once estimates how often a new word comes next.
+    rare, new = max(n - sum(frequent), 0), max(facts["once"], 1)
+    contexts, mixing = learn_contexts(groups, words, WordCodes(np.array([*frequent, rare + new], float)))
+    shared, weights, hits = learn_spelling(learned.select("word"))
+    coded = docs.sparkSession.sparkContext.broadcast(words)
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        speller = Speller(*shared.value, weights, hits)
+        speller, others = Speller(*shared.value, weights, hits), len(coded.value)
+        code_of = {word: k for k, word in enumerate(coded.value)}
         for part in _parts(batches):
-            count = part.column("count").to_numpy()
-            spelled = new * np.exp(speller.spell(part.column("word").to_pylist()))
-            own = np.stack([part.column(c).to_numpy() for c in counts], axis=1)
-            seen = (own + SMOOTHING * count[:, None] / max(n, 1)) / (sizes + SMOOTHING)
-            score = np.log10((1 - new) * seen + spelled[:, None] + 1e-300)
-            yield pa.RecordBatch.from_arrays([part.column("word"), part.column("count"), pa.array(list(score.astype(np.float32)))],
-                                             ["word", "count", "scores"])
-
-    weighed = vocabulary.mapInArrow(weigh, "word binary, count bigint, scores array<float>")
-    values = listed.select("part", "code", "word").join(weighed, "word").select(F.col("part").alias("of"), "code", "count", "scores")
-    # Logarithm of the chance that a text belongs to a class.
-    chance = np.log10((sizes + 1) / (sizes + 1).sum())
+            texts, count = part.column("word").to_pylist(), part.column("count").to_numpy()
+            code = np.array([code_of.get(word, others) for word in texts], np.int32)
+            # A word without a code of its own is one of the rare ones or a new one.
+            own = np.log10((count + new * np.exp(speller.spell(texts))) / (rare + new) + 1e-300)
+            yield pa.RecordBatch.from_arrays([part.column("word"), part.column("count"), pa.array(code), pa.array(np.where(code < others, 0, own))],
+                                             ["word", "count", "word_code", "own"])
+
+    weighed = vocabulary.mapInArrow(weigh, "word binary, count bigint, word_code int, own double")
+    values = listed.select("part", "code", "word").join(weighed, "word").select(F.col("part").alias("of"), "code", "count", "word_code", "own")
 
     def add_up(group: pa.Table, words: pa.Table) -> pa.Table:
         row = group.to_pylist()[0]
         order = np.argsort(words.column("code").to_numpy())
-        count = words.column("count").to_numpy()[order]
-        scores = words.column("scores").combine_chunks().flatten().to_numpy().reshape(-1, classes)[order].astype(float)
-        codes = np.frombuffer(pa.decompress(row["codes"], 4 * sum(row["lengths"]), "zstd"), np.uint32)
-        starts = np.cumsum(row["lengths"]) - row["lengths"]
+        count, code, own = (words.column(c).to_numpy()[order] for c in ("count", "word_code", "own"))
+        lengths = np.array(row["lengths"])
+        codes = _numbers(row["codes"], lengths)
+        starts = np.cumsum(lengths) - lengths
         total = lambda each: np.add.reduceat(each[codes], starts)
-        each = np.stack([total(scores[:, k]) for k in range(classes)]) + chance[:, None]
-        best = each.max(axis=0)
-        points = best + np.log10((10 ** (each - best)).sum(axis=0))
+        points = total(own) + np.add.reduceat(score_words(code[codes], lengths, *contexts.value, mixing), starts)
         size = np.array(row["sizes"], float)
         return pa.table({
             "doc_id": pa.array(row["doc_ids"], pa.int64()), "trained": pa.array(row["trained"], pa.bool_()),
