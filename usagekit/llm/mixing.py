@@ -17,7 +17,9 @@ stands in.
 from __future__ import annotations
 
 import heapq
+from collections import defaultdict
 from collections.abc import Callable, Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +42,7 @@ FOLDS, HELD_OUT = 7, 2
 COMMON = 1 << 16           # words with a code of their own
 VERY_COMMON = 512          # words that serve as context from further back
 CONTEXTS = 3               # of preceding words
-TOKENS_AT_ONCE = 50_000
+TOKENS_AT_ONCE = 10_000    # whose bits fit into the processor's cache
 
 SLOTS = len(ORDERS) << TABLE_BITS
 BLOCK = 1 << 16            # numbers of a summed array that are sent as one row
@@ -192,10 +194,11 @@ def _word_bits(codes: np.ndarray, lengths: np.ndarray, tree: WordCodes) -> Itera
             part = some[at:at + TOKENS_AT_ONCE]
             size = tree.lengths[part]
             heads = np.cumsum(size) - size
-            place = np.arange(size.sum()) + np.repeat(tree.starts[part] - heads, size)
+            word = np.repeat(np.arange(len(part)), size)
+            place = np.arange(len(word)) + (tree.starts[part] - heads)[word]
             nodes = tree.nodes[place]
             mark = nodes * np.uint32(0x165667B1)
-            slots = [((np.repeat(h[at:at + TOKENS_AT_ONCE], size) ^ mark) * np.uint32(0x9E3779B1) >> np.uint32(32 - TABLE_BITS)).astype(np.int64)
+            slots = [((h[at:at + TOKENS_AT_ONCE][word] ^ mark) * np.uint32(0x9E3779B1) >> np.uint32(32 - TABLE_BITS)).astype(np.int64)
                      for h in hashes]
             yield heads, nodes, tree.bits[place], slots
         text = after
@@ -226,7 +229,7 @@ def learn_contexts(groups: DataFrame, words: list[bytes], tree: WordCodes) -> tu
     shared = groups.sparkSession.sparkContext.broadcast((words, tree))
     size = CONTEXTS + 1
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, tree = shared.value
         code_of = {word: k for k, word in enumerate(words)}
         seen = np.zeros((CONTEXTS, 2 << TABLE_BITS), np.int64)
@@ -240,7 +243,7 @@ def learn_contexts(groups: DataFrame, words: list[bytes], tree: WordCodes) -> tu
                 codes = own[_numbers(batch.column("codes")[row].as_py(), lengths)[np.repeat(trained, lengths)]]
                 for heads, nodes, bits, slots in _word_bits(codes, lengths[trained], tree):
                     # Weights are learned from how well the texts before predict the next ones.
-                    if done > 1.2 * looked:
+                    if done > 1.5 * looked:
                         tables, looked = _table_odds(seen.reshape(CONTEXTS, -1, 2)), done
                     if tables is not None:
                         odds, known = _answers(nodes, slots, tree, tables)
@@ -251,11 +254,11 @@ def learn_contexts(groups: DataFrame, words: list[bytes], tree: WordCodes) -> tu
                             slope[k] += each @ (bits[at] - chance)
                             bend[k] += (each * (chance * (1 - chance))) @ each.T
                     for k, slot in enumerate(slots):
-                        seen[k] += np.bincount(slot << 1 | bits, minlength=2 << TABLE_BITS)
+                        np.add.at(seen[k], slot << 1 | bits, 1)
                     done += len(heads)
         yield from _pieces(seen, slope, bend)
 
-    seen, slope, bend = _summed(groups.select("lengths", "trained", "codes", "words"), count,
+    seen, slope, bend = _summed(groups.select("lengths", "trained", "codes", "words"), count_bits,
                                 (CONTEXTS, 1 << TABLE_BITS, 2), (size, size), (size, size, size))
     weights = np.stack([w + np.linalg.solve(b + 100 * np.eye(size), s) for w, s, b in zip(FIRST_WEIGHTS, slope, bend)])
     return groups.sparkSession.sparkContext.broadcast((tree, _table_odds(seen))), weights
@@ -315,7 +318,7 @@ def number_words(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, group = TaskContext.get().partitionId(), 0
-        rows, known, codes, size = [], {}, [], 0
+        rows, known, codes, size = [], defaultdict(count().__next__), [], 0
 
         def close():
             doc_ids, trained, sizes, lengths = zip(*rows)
@@ -332,16 +335,13 @@ def number_words(docs: DataFrame) -> DataFrame:
                 data = text.as_py() or b""
                 tokens = data.lower().split()
                 tokens.append(b"")
-                for word in tokens:
-                    if word not in known:
-                        known[word] = len(known)
                 codes.append(np.fromiter(map(known.__getitem__, tokens), np.uint32, len(tokens)))
                 rows.append((doc_id.as_py(), trained.as_py(), len(data), len(tokens)))
                 size += len(data)
                 if size >= GROUP_BYTES:
                     yield close()
                     group += 1
-                    rows, known, codes, size = [], {}, [], 0
+                    rows, known, codes, size = [], defaultdict(count().__next__), [], 0
         if rows:
             yield close()
 
@@ -361,7 +361,7 @@ def learn_spelling(words: DataFrame) -> tuple[Broadcast, np.ndarray, np.ndarray]
     The tables, of fixed size, come as a broadcast variable.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ones, rows = np.zeros(SLOTS, np.int32), np.zeros(SLOTS, np.int32)
         many = []
         for part in _parts(batches):
@@ -382,7 +382,7 @@ def learn_spelling(words: DataFrame) -> tuple[Broadcast, np.ndarray, np.ndarray]
                 rows[own] += np.bincount(slot - low, minlength=1 << TABLE_BITS)
                 ones[own] += np.bincount(slot[value > 0] - low, minlength=1 << TABLE_BITS)
 
-    tables = np.stack(_summed(words, count, (SLOTS,), (SLOTS,))).astype(np.float32)
+    tables = np.stack(_summed(words, count_bits, (SLOTS,), (SLOTS,))).astype(np.float32)
     shared = words.sparkSession.sparkContext.broadcast(tables)
 
     def tune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
