@@ -18,6 +18,7 @@ import re
 from array import array
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -80,16 +81,16 @@ class MergeTransducer:
     def merge(self, symbols: list[int]) -> list[int]:
         """Apply the merges by rank, leftmost first, until none fits."""
         get, none = self.rank.get, len(self.merged)
-        symbols = list(symbols)
-        ranks = [get(pair, none) for pair in zip(symbols, symbols[1:])]
+        symbols, merged = list(symbols), self.merged
+        ranks = list(map(get, zip(symbols, symbols[1:]), repeat(none)))
         while ranks and (best := min(ranks)) < none:
             at = ranks.index(best)
-            symbols[at:at + 2] = [self.merged[best]]
-            del ranks[at]
+            symbols[at] = token = merged[best]
+            del symbols[at + 1], ranks[at]
             if at:
-                ranks[at - 1] = get((symbols[at - 1], symbols[at]), none)
+                ranks[at - 1] = get((symbols[at - 1], token), none)
             if at < len(ranks):
-                ranks[at] = get((symbols[at], symbols[at + 1]), none)
+                ranks[at] = get((token, symbols[at + 1]), none)
         return symbols
 
     def stream(self, symbols: Iterable[int], length: dict[int, int]) -> Iterator[int]:
@@ -114,14 +115,14 @@ class MergeTransducer:
 class KnownChunks(dict):
     """Packed ids of the pieces of text met so far, worked out by ``encode`` when missing."""
 
-    def __init__(self, encode: Callable[[str], list[int]]):
+    def __init__(self, encode: Callable[[str], bytes]):
         super().__init__()
         self.encode, self.earlier = encode, {}
 
     def __missing__(self, chunk: str) -> bytes:
         ids = self.earlier.pop(chunk, None)
         if ids is None:
-            ids = array("i", self.encode(chunk)).tobytes()
+            ids = self.encode(chunk)
         if len(chunk) <= LONG_WORD:
             # Pieces that come again while the next ones gather are kept, the others dropped.
             if len(self) >= CACHED_WORDS // 2:
@@ -162,27 +163,24 @@ class Encoder:
     def _normal(self, text: str) -> str:
         return self.normalizer.normalize_str(text) if self.normalizer else text
 
-    def _word(self, word: str) -> list[int]:
+    def _word(self, word: str) -> bytes:
         ends = [*word[:-1], word[-1] + self.suffix]
         symbols = [self.vocab[c] for c in ends if c in self.vocab]
         if len(symbols) <= self.transducer.window:
-            return self.transducer.merge(symbols)
-        return list(self.transducer.stream(symbols, self.length))
+            return array("i", self.transducer.merge(symbols)).tobytes()
+        return array("i", self.transducer.stream(symbols, self.length)).tobytes()
 
-    def _piece(self, text: str) -> list[int]:
+    def _piece(self, text: str) -> bytes:
         """Ids of a text without special tokens."""
-        ids = array("i")
-        for word, _ in self.splitter.pre_tokenize_str(self._normal(text)):
-            ids.frombytes(self.words[word])
-        return ids.tolist()
+        return b"".join([self.words[word] for word, _ in self.splitter.pre_tokenize_str(self._normal(text))])
 
-    def _chunk(self, text: str) -> list[int]:
+    def _chunk(self, text: str) -> bytes:
         if self.by_word and len(text) <= LONG_WORD and (plain := PLAIN.fullmatch(text)):
-            return array("i", self.words[byte_names(plain[1].lower())] + (self.pieces[plain[2]] if plain[2] else b"")).tolist()
+            return self.words[byte_names(plain[1].lower())] + (self.pieces[plain[2]] if plain[2] else b"")
         if not self.special_pattern or not self.special_pattern.search(text):
             return self._piece(text)
         parts = self.special_pattern.split(text)
-        return [i for p in parts if p for i in ([self.special[p]] if p in self.special else self._piece(p))]
+        return b"".join([array("i", [self.special[p]]).tobytes() if p in self.special else self._piece(p) for p in parts if p])
 
     def encode(self, text: str | None) -> list[int]:
         return np.frombuffer(self.packed(text), np.int32).tolist()
@@ -193,7 +191,7 @@ class Encoder:
             return b""
         # Four control characters separate words for Python only.
         if not self.by_chunk or SEPARATORS.search(text):
-            return array("i", self._chunk(text)).tobytes()
+            return self._chunk(text)
         return b"".join(map(self.chunks.__getitem__, text.split()))
 
     def encode_all(self, texts: list[str | None]) -> pa.ListArray:
