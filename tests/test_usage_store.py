@@ -75,6 +75,15 @@ def test_only_rejected_records_are_held_with_their_text(spark, scratch, monkeypa
     assert texts and texts == [r.value for r in tables.read(spark, "quarantine").collect()]
 
 
+def test_a_batch_finds_first_reports_per_day_once_before_and_once_after_it(spark, scratch, monkeypatch):
+    calls, day_firsts = [], usage.day_firsts
+    for module in (usage, usage_store):
+        monkeypatch.setattr(module, "day_firsts", lambda *given: calls.append(given) or day_firsts(*given))
+    usage_store.update_store(spark.createDataFrame(_report_rows(), REPORT), 0, usage_store.usage_tables(scratch),
+                             spark.createDataFrame([], REGISTRY), spark.createDataFrame([], PACKAGES))
+    assert len(calls) == 2
+
+
 def test_parts_are_merged_while_readers_get_the_same_rows(spark, scratch):
     def merged(rows):
         return rows.groupBy("key").agg(F.sum("n").alias("n"))

@@ -23,7 +23,7 @@ from usagekit.operators.records import POSITION, parse_records
 from usagekit.plans.reports import rejection_reason
 from usagekit.plans.store import added_counters
 from usagekit.plans.usage import (DIMS, METRIC_COLUMNS, ORDER, USER, day_firsts, hour_firsts, kept_fields,
-                                  kept_from_records, metrics_from_parts, package_firsts, registry_rows, start_hourly,
+                                  kept_from_records, metrics_from_firsts, package_firsts, registry_rows, start_hourly,
                                   user_firsts)
 from usagekit.schemas import report_schema
 from usagekit.streaming.versions import Table, VersionedTables
@@ -73,10 +73,14 @@ def usage_tables(folder: str, parts_merged: int = 8) -> VersionedTables:
     return VersionedTables(os.path.join(folder, "tables"), TABLES, parts_merged)
 
 
-def _changes(before: DataFrame, after: DataFrame, launches: DataFrame, known: DataFrame) -> DataFrame:
-    """Signed changes of all counters of the users in a batch; launches only ever add."""
-    new = metrics_from_parts(after, launches, known).select(*METRIC_COLUMNS)
-    old = metrics_from_parts(before, launches.where("false"), known)
+def _changes(before: list[DataFrame], after: list[DataFrame], launches: DataFrame, known: DataFrame) -> DataFrame:
+    """Signed changes of all counters of the users in a batch; launches only ever add.
+
+    ``before`` and ``after`` are the first reports per hour, day and user.
+    """
+    starts = launches.groupBy(*DIMS, "day", "bucket").agg(F.sum("starts").alias("starts"))
+    new = metrics_from_firsts(*after, starts, known).select(*METRIC_COLUMNS)
+    old = metrics_from_firsts(*before, starts.where("false"), known)
     return _summed(new.unionByName(old.withColumn("value", -F.col("value")).select(*METRIC_COLUMNS)))
 
 
@@ -104,7 +108,7 @@ def update_store(batch: DataFrame, batch_id: int, tables: VersionedTables, regis
         if decoded.isEmpty():
             return
         kept = kept_from_records(decoded.where("is_object"), EXTRA, ["starts"])
-        new_hours = hour_firsts(kept, CARRY)
+        new_hours = hold(hour_firsts(kept, CARRY))
         users = hold(new_hours.select(*USER).distinct())
         before = hold(tables.read(spark, "hours").join(users, USER, "left_semi"))
         after = hold(TABLES["hours"].merged(before.unionByName(new_hours)))
@@ -112,11 +116,13 @@ def update_store(batch: DataFrame, batch_id: int, tables: VersionedTables, regis
         launched = kept.where(F.size("starts") > 0).select(*POSITION, *DIMS, "day", "starts").distinct()
         launches = hold(start_hourly(launched, POSITION).join(tables.rows(spark, "launches").select(*POSITION), POSITION, "left_anti"))
 
-        first_before, first_after = (user_firsts(day_firsts(hours, CARRY), CARRY) for hours in (before, after))
+        # Counters and registry both need the first reports per day and user.
+        days_before, days_after = (hold(day_firsts(hours, CARRY)) for hours in (before, after))
+        first_before, first_after = (hold(user_firsts(days, CARRY)) for days in (days_before, days_after))
         moved = first_after.join(known, USER, "left_anti").join(first_before.select(*USER, *ORDER), [*USER, *ORDER], "left_anti")
         slot = [*USER, "day", "hour", *ORDER]
         tables.extend(spark, batch_id, {
-            "counters": _changes(before, after, launches, known),
+            "counters": _changes([before, days_before, first_before], [after, days_after, first_after], launches, known),
             "users": registry_rows(moved),
             "packages": package_firsts(kept).join(packages.select("pkg_id"), "pkg_id", "left_anti"),
             "quarantine": decoded.where("reason IS NOT NULL").select(*POSITION, "value", "reason"),
