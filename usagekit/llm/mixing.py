@@ -194,11 +194,11 @@ def _word_bits(codes: np.ndarray, lengths: np.ndarray, tree: WordCodes) -> Itera
             part = some[at:at + TOKENS_AT_ONCE]
             size = tree.lengths[part]
             heads = np.cumsum(size) - size
-            word = np.repeat(np.arange(len(part)), size)
-            place = np.arange(len(word)) + (tree.starts[part] - heads)[word]
+            place = np.repeat(tree.starts[part] - heads, size)
+            place += np.arange(len(place))
             nodes = tree.nodes[place]
             mark = nodes * np.uint32(0x165667B1)
-            slots = [((h[at:at + TOKENS_AT_ONCE][word] ^ mark) * np.uint32(0x9E3779B1) >> np.uint32(32 - TABLE_BITS)).astype(np.int64)
+            slots = [((np.repeat(h[at:at + TOKENS_AT_ONCE], size) ^ mark) * np.uint32(0x9E3779B1) >> np.uint32(32 - TABLE_BITS)).astype(np.int64)
                      for h in hashes]
             yield heads, nodes, tree.bits[place], slots
         text = after
@@ -212,13 +212,18 @@ def _table_odds(seen: np.ndarray) -> np.ndarray:
 
 def _answers(nodes: np.ndarray, slots: list[np.ndarray], tree: WordCodes, tables: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
     """Log-odds by frequency and by each context, and how many contexts have an answer."""
-    odds = [tree.odds[nodes], *(table[slot] for table, slot in zip(tables, slots))]
+    # Every slot is within its table; "clip" spares the check.
+    odds = [tree.odds[nodes], *(table.take(slot, mode="clip") for table, slot in zip(tables, slots))]
     return odds, sum((one != 0).astype(np.int8) for one in odds[1:])
 
 
 def _mixed(odds: list[np.ndarray], known: np.ndarray, weights: np.ndarray) -> np.ndarray:
     chosen = weights.astype(np.float32)
-    return np.clip(sum(one * chosen[:, k][known] for k, one in enumerate(odds)), -14, 14)
+    total = sum(one * weight for one, weight in zip(odds, chosen[CONTEXTS]))
+    # Most bits have an answer from every context; only the others need weights of their own.
+    few = np.flatnonzero(known < CONTEXTS)
+    total[few] = sum(one[few] * chosen[known[few], k] for k, one in enumerate(odds))
+    return np.clip(total, -14, 14, out=total)
 
 
 def learn_contexts(groups: DataFrame, words: list[bytes], tree: WordCodes) -> tuple[Broadcast, np.ndarray]:
@@ -239,7 +244,7 @@ def learn_contexts(groups: DataFrame, words: list[bytes], tree: WordCodes) -> tu
             for row in range(batch.num_rows):
                 lengths = batch.column("lengths")[row].values.to_numpy()
                 trained = batch.column("trained")[row].values.to_numpy(zero_copy_only=False)
-                own = np.array([code_of.get(word, len(words)) for word in batch.column("words")[row].values.to_pylist()])
+                own = np.array([code_of.get(word, len(words)) for word in batch.column("words")[row].values.to_pylist()], np.int32)
                 codes = own[_numbers(batch.column("codes")[row].as_py(), lengths)[np.repeat(trained, lengths)]]
                 for heads, nodes, bits, slots in _word_bits(codes, lengths[trained], tree):
                     # Weights are learned from how well the texts before predict the next ones.
@@ -366,7 +371,7 @@ def learn_spelling(words: DataFrame) -> tuple[Broadcast, np.ndarray, np.ndarray]
         many = []
         for part in _parts(batches):
             many += part.column("word").to_pylist()
-            if len(many) >= 50_000:
+            if len(many) >= 25_000:
                 add(many, ones, rows)
                 many = []
         if many:
@@ -375,12 +380,16 @@ def learn_spelling(words: DataFrame) -> tuple[Broadcast, np.ndarray, np.ndarray]
 
     def add(many, ones, rows):
         letters, _, hashes = _contexts(many)
+        places = [[] for _ in ORDERS]
         for _, value, slots in _bits(letters, hashes):
             for k, slot in enumerate(slots):
-                low = k << TABLE_BITS
-                own = slice(low, low + (1 << TABLE_BITS))
-                rows[own] += np.bincount(slot - low, minlength=1 << TABLE_BITS)
-                ones[own] += np.bincount(slot[value > 0] - low, minlength=1 << TABLE_BITS)
+                places[k].append((slot - (k << TABLE_BITS) << 1 | value).astype(np.int32))
+        # Each count passes over the whole table of its order, so all eight bits are counted at once.
+        for k, place in enumerate(places):
+            own = slice(k << TABLE_BITS, k + 1 << TABLE_BITS)
+            zero, one = np.bincount(np.concatenate(place), minlength=2 << TABLE_BITS).reshape(-1, 2).T
+            rows[own] += zero + one
+            ones[own] += one
 
     tables = np.stack(_summed(words, count_bits, (SLOTS,), (SLOTS,))).astype(np.float32)
     shared = words.sparkSession.sparkContext.broadcast(tables)
