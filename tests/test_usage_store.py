@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import os
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
@@ -84,6 +86,42 @@ def test_a_batch_finds_first_reports_per_day_once_before_and_once_after_it(spark
     assert len(calls) == 2
 
 
+def _report(position, time, user, version="v1", app="appA"):
+    fields = {"reportTime": time, "appKey": app, "pkgId": "pkg0", "clientIdMd5": user, "appVersion": version}
+    return position, 0, datetime.fromisoformat(time[:10]), None, json.dumps(fields)
+
+
+def test_a_batch_holds_no_stored_reports_of_other_days(spark, scratch, monkeypatch):
+    tables, empty = usage_store.usage_tables(scratch), (spark.createDataFrame([], REGISTRY), spark.createDataFrame([], PACKAGES))
+    held = []
+    for batch, day in enumerate(("2026-03-10", "2026-03-11")):
+        rows = spark.createDataFrame([_report(batch, f"{day} 08:00:00", "md5-a")], REPORT)
+        if batch:
+            persist = type(rows).persist
+            monkeypatch.setattr(type(rows), "persist", lambda df: held.append(df) or persist(df))
+        usage_store.update_store(rows, batch, tables, *empty)
+    days = {str(r.day) for df in held if {"day", "hour"} <= {*df.columns} for r in df.where("client_id_md5 = 'md5-a'").collect()}
+    assert days == {"2026-03-11"}
+
+
+def test_odd_rows_count_as_in_the_batch_job(spark, scratch):
+    # Made-up records: texts that are no reports, missing and blank fields, copies, and earlier reports that arrive late.
+    first = [_report(5, "2026-03-10 09:30:00", "md5-a"), _report(6, "2026-03-11 10:00:00", "md5-a", None), _report(7, "2026-03-10 09:30:00", ""),
+             _report(8, "2026-03-10 09:00:00", None), (9, 0, datetime(2026, 3, 10), None, None), (10, 0, datetime(2026, 3, 10), None, "[]"),
+             _report(11, "2026-03-10 09:00:00", "md5-r")]
+    late = [first[0], first[1], first[4], _report(4, "2026-03-10 09:30:00", "md5-a", "v2"), _report(3, "2026-03-11 08:00:00", "md5-a", ""),
+            _report(12, "2026-03-10 09:30:00", "", "v3"), _report(2, "2026-03-10 07:00:00", "md5-r")]
+    registry = spark.createDataFrame([("k", "appA", "pkg0", "md5-r", None, None, "v0", "c1"), ("n", None, "pkg0", "md5-a", None, None, None, None)],
+                                     REGISTRY)
+    packages, tables = spark.createDataFrame([], PACKAGES), usage_store.usage_tables(os.path.join(scratch, "store"), 2)
+    for batch, rows in enumerate((first, [], late, [(20, 0, datetime(2026, 3, 12), None, "{}")], late)):
+        usage_store.update_store(spark.createDataFrame(rows, REPORT), batch, tables, registry, packages)
+    kept = usage.kept_reports(spark.createDataFrame([*first, *late], REPORT), usage_store.EXTRA, ["starts"])
+    same(usage_store.read_metrics(spark, os.path.join(scratch, "store")), usage.daily_metrics(kept, registry).select(*usage.METRIC_COLUMNS))
+    users = usage.user_firsts(usage.hour_firsts(kept, usage_store.CARRY), usage_store.CARRY)
+    same(usage_store.read_registry(spark, os.path.join(scratch, "store"), registry), registry.unionByName(usage.registry_additions(users, registry)))
+
+
 def test_parts_are_merged_while_readers_get_the_same_rows(spark, scratch):
     def merged(rows):
         return rows.groupBy("key").agg(F.sum("n").alias("n"))

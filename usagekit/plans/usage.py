Usage store: compare a batch only with stored reports of its own days

Symptom: report_stream_store aggregated all stored hours again in each micro-batch, and counted its users' metrics twice, before and after the batch.
Evidence: On 255 thousand reports it shuffled 512 MB, took 3749 task seconds and 2345 JVM CPU seconds per GB of input, and 0.46 GB of disk.
Fix: First reports of a batch are joined with the stored ones of the same users and days. Only those that move are counted, in one pass, with a sign. A user's first report overall comes from the stored registry rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1684 -> 1378 s, shuffle 5.08 -> 3.03 GB, spill 0.00 -> 0.00 GB, read 9.63 -> 7.60 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 304 -> 168 MB; at 6 GB of input CPU 5272 -> 4204 s, shuffle 29.24 -> 16.79 GB, spill 0.00 -> 0.00 GB, read 55.09 -> 46.39 GB, longest task 28 -> 30 s, peak JVM execution memory of a task 537 -> 503 MB; with hot keys, at 1 GB of input CPU 1870 -> 1443 s, shuffle 5.08 -> 3.03 GB, spill 0.00 -> 0.00 GB, read 9.51 -> 7.56 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 304 -> 168 MB.

@@ -106,9 +106,10 @@ def user_firsts(days: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
             .select(*USER, "first.*"))
 
 
-def _count_by(df: DataFrame, bucket: str | None, name: str) -> DataFrame:
+def _count_by(df: DataFrame, bucket: str | None, name: str, change: str | None = None) -> DataFrame:
+    """Rows per dims, day and ``bucket``, or the sum of their ``change``."""
     keys = [*DIMS, "day"] + ([bucket] if bucket else [])
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
+    return df.groupBy(*keys).agg((F.sum(change) if change else F.count(F.lit(1))).alias(name))
 
 
 def _with_all_bucket(hourly: DataFrame, value: str) -> DataFrame:
@@ -118,9 +119,9 @@ def _with_all_bucket(hourly: DataFrame, value: str) -> DataFrame:
     return hourly.unionByName(day_total)
 
 
-def hourly_active(hours: DataFrame) -> DataFrame:
+def hourly_active(hours: DataFrame, change: str | None = None) -> DataFrame:
     """Users per dims, day and hour from hourly firsts."""
-    return _count_by(hours, "hour", "users")
+    return _count_by(hours, "hour", "users", change)
 
 
 def daily_active(days: DataFrame) -> DataFrame:
@@ -128,16 +129,16 @@ def daily_active(days: DataFrame) -> DataFrame:
     return _count_by(days, None, "users")
 
 
-def first_hour_active(days: DataFrame) -> DataFrame:
+def first_hour_active(days: DataFrame, change: str | None = None) -> DataFrame:
     """Users per dims, day and hour of their first report that day."""
-    return _count_by(days, "hour", "users")
+    return _count_by(days, "hour", "users", change)
 
 
-def new_user_counts(users: DataFrame, registry: DataFrame) -> DataFrame:
+def new_user_counts(users: DataFrame, registry: DataFrame, change: str | None = None) -> DataFrame:
     """Users absent from the registry, counted at their first report, by hour and 'all'."""
     known = registry.select(*USER)
     fresh = users.join(known, on=USER, how="left_anti")
-    hourly = _count_by(fresh, "hour", "users").withColumnRenamed("hour", "bucket")
+    hourly = _count_by(fresh, "hour", "users", change).withColumnRenamed("hour", "bucket")
     return _with_all_bucket(hourly, "users")
 
 
@@ -192,22 +193,26 @@ def metrics_from_parts(hours: DataFrame, starts_hourly: DataFrame, registry: Dat
 
 
 def metrics_from_firsts(hours: DataFrame, days: DataFrame, users: DataFrame, starts_hourly: DataFrame,
-                        registry: DataFrame) -> DataFrame:
-    """Metric rows from the first reports per hour, day and user, each complete, and hourly launch counts."""
-    uniq = first_hour_active(days)
+                        registry: DataFrame, change: str | None = None) -> DataFrame:
+    """Metric rows from the first reports per hour, day and user, each complete, and hourly launch counts.
+
+    ``change`` names a column of the first reports that is 1 for those to add
+    and -1 for those to take away; the rows are then signed changes.
+    """
+    uniq = first_hour_active(days, change)
     # Each user-day has exactly one first hour, so the day's users are the sum over its first hours.
     daily = uniq.groupBy(*DIMS, "day").agg(F.sum("users").alias("users"))
     parts = [
-        metric_rows(hourly_active(hours), "active_user", "users", "hour"),
+        metric_rows(hourly_active(hours, change), "active_user", "users", "hour"),
         metric_rows(daily, "active_user", "users", F.lit(ALL_BUCKET)),
         metric_rows(uniq, "active_user_uniq", "users", "hour"),
-        metric_rows(new_user_counts(users, registry), "new_user", "users", "bucket"),
+        metric_rows(new_user_counts(users, registry, change), "new_user", "users", "bucket"),
         metric_rows(_with_all_bucket(starts_hourly, "starts"), "start_times", "starts", "bucket"),
     ]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.where(F.col("value") > 0)
+    return out.where("value != 0" if change else "value > 0")
 
 
 def metric_row_key(df: DataFrame) -> Column:

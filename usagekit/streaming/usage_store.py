@@ -1,9 +1,9 @@
 """The usage store fed by the report stream: counters, user registry and package dictionary.
 
 The report topic arrives as a stream of (topic_partition, msg_offset,
-arrival_ts, value) rows, in any order and however late a partition is. For the
-users in a batch, the hourly first reports known before it are compared with
-those known after it. The difference becomes signed counter changes, so that a
+arrival_ts, value) rows, in any order and however late a partition is. A
+batch's first reports per user and hour, day and overall are compared with the
+stored ones. Those that come earlier become signed counter changes, so that a
 late report moves a user's count to where it belongs. All tables of the store
 switch to the new version together; stops, restarts and replayed batches don't
 change them.
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from usagekit.functions.columns import hour_text
 from usagekit.operators.keyed import columns_to_cells
 from usagekit.operators.records import POSITION, parse_records
 from usagekit.plans.reports import rejection_reason
@@ -73,15 +74,17 @@ def usage_tables(folder: str, parts_merged: int = 8) -> VersionedTables:
     return VersionedTables(os.path.join(folder, "tables"), TABLES, parts_merged)
 
 
-def _changes(before: list[DataFrame], after: list[DataFrame], launches: DataFrame, known: DataFrame) -> DataFrame:
-    """Signed changes of all counters of the users in a batch; launches only ever add.
+def _moves(firsts: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
+    """The first reports of a batch that are new or earlier than the stored ones, with ``change`` 1.
 
-    ``before`` and ``after`` are the first reports per hour, day and user.
+    Stored ones that they replace follow with ``change`` -1.
     """
-    starts = launches.groupBy(*DIMS, "day", "bucket").agg(F.sum("starts").alias("starts"))
-    new = metrics_from_firsts(*after, starts, known).select(*METRIC_COLUMNS)
-    old = metrics_from_firsts(*before, starts.where("false"), known)
-    return _summed(new.unionByName(old.withColumn("value", -F.col("value")).select(*METRIC_COLUMNS)))
+    names = [name for name in firsts.columns if name not in keys]
+    new, old = (rows.select(*keys, F.struct(F.lit(change).alias("change"), *names).alias(side))
+                for rows, change, side in ((firsts, 1, "new"), (stored, -1, "old")))
+    order = {side: F.struct(*(f"{side}.{name}" for name in ORDER)) for side in ("new", "old")}
+    moved = new.join(old, keys, "left").where(F.col("old").isNull() | (order["new"] < order["old"]))
+    return moved.select(*keys, F.explode(F.array("new", "old")).alias("first")).where("first IS NOT NULL").select(*keys, "first.*")
 
 
 def update_store(batch: DataFrame, batch_id: int, tables: VersionedTables, registry: DataFrame, packages: DataFrame) -> None:
@@ -109,24 +112,29 @@ def update_store(batch: DataFrame, batch_id: int, tables: VersionedTables, regis
             return
         kept = kept_from_records(decoded.where("is_object"), EXTRA, ["starts"])
         new_hours = hold(hour_firsts(kept, CARRY))
-        users = hold(new_hours.select(*USER).distinct())
-        before = hold(tables.read(spark, "hours").join(users, USER, "left_semi"))
-        after = hold(TABLES["hours"].merged(before.unionByName(new_hours)))
-        known = hold(registry.select(*USER).join(users, USER, "left_semi"))
+        new_users = hold(user_firsts(new_hours, CARRY).join(registry.select(*USER), USER, "left_anti"))
         launched = kept.where(F.size("starts") > 0).select(*POSITION, *DIMS, "day", "starts").distinct()
         launches = hold(start_hourly(launched, POSITION).join(tables.rows(spark, "launches").select(*POSITION), POSITION, "left_anti"))
 
-        # Counters and registry both need the first reports per day and user.
-        days_before, days_after = (hold(day_firsts(hours, CARRY)) for hours in (before, after))
-        first_before, first_after = (hold(user_firsts(days, CARRY)) for days in (days_before, days_after))
-        moved = first_after.join(known, USER, "left_anti").join(first_before.select(*USER, *ORDER), [*USER, *ORDER], "left_anti")
-        slot = [*USER, "day", "hour", *ORDER]
+        # Reports move no first reports of other days, so stored hours of other days are not read.
+        first_day, last_day = new_hours.agg(F.min("day"), F.max("day")).first()
+        same_days = tables.rows(spark, "hours").where(F.col("day").between(first_day, last_day))
+        old_hours = hold(TABLES["hours"].merged(same_days.join(new_hours, [*USER, "day"], "left_semi")))
+        old_users = TABLES["users"].merged(tables.rows(spark, "users").join(new_users, USER, "left_semi")).withColumn(
+            "day", F.col("reg_date")).withColumn("hour", hour_text("report_time"))
+        hours = hold(_moves(new_hours, old_hours, [*USER, "day", "hour"]))
+        days = _moves(day_firsts(new_hours), day_firsts(old_hours), [*USER, "day"])
+        users = hold(_moves(new_users, old_users, USER))
+
+        starts = launches.groupBy(*DIMS, "day", "bucket").agg(F.sum("starts").alias("starts"))
+        # Registered users are no longer among the new ones.
+        counters = metrics_from_firsts(hours, days, users, starts, registry.where("false"), "change")
         tables.extend(spark, batch_id, {
-            "counters": _changes([before, days_before, first_before], [after, days_after, first_after], launches, known),
-            "users": registry_rows(moved),
+            "counters": _summed(counters),
+            "users": registry_rows(users.where("change = 1")),
             "packages": package_firsts(kept).join(packages.select("pkg_id"), "pkg_id", "left_anti"),
             "quarantine": decoded.where("reason IS NOT NULL").select(*POSITION, "value", "reason"),
-            "hours": after.join(before.select(*slot), slot, "left_anti"),
+            "hours": hours.where("change = 1"),
             "launches": launches,
         })
     finally:
