@@ -104,6 +104,22 @@ def test_a_batch_holds_no_stored_reports_of_other_days(spark, scratch, monkeypat
     assert days == {"2026-03-11"}
 
 
+def test_copies_of_launches_are_sought_on_the_days_of_a_batch(spark, scratch, monkeypatch):
+    tables, scans, rows = usage_store.usage_tables(scratch), [], spark.createDataFrame(_report_rows(), REPORT)
+    persist, empty = type(rows).persist, (spark.createDataFrame([], REGISTRY), spark.createDataFrame([], PACKAGES))
+    usage_store.update_store(rows, 0, tables, *empty)
+
+    def recorded(df):
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
+        scans.extend(part for part in plan.split("Join LeftAnti")[1:] if "bucket" in part)
+        return persist(df)
+
+    monkeypatch.setattr(type(rows), "persist", recorded)
+    usage_store.update_store(rows, 1, tables, *empty)
+    assert scans and all("(day#" in scan for scan in scans)
+    assert {r.value for r in tables.read(spark, "counters").where("metric = 'start_times' AND bucket = 'all'").collect()} == {1}
+
+
 def test_odd_rows_count_as_in_the_batch_job(spark, scratch):
     # Made-up records: texts that are no reports, missing and blank fields, copies, and earlier reports that arrive late.
     first = [_report(5, "2026-03-10 09:30:00", "md5-a"), _report(6, "2026-03-11 10:00:00", "md5-a", None), _report(7, "2026-03-10 09:30:00", ""),

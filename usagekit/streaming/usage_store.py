@@ -113,13 +113,16 @@ def update_store(batch: DataFrame, batch_id: int, tables: VersionedTables, regis
         kept = kept_from_records(decoded.where("is_object"), EXTRA, ["starts"])
         new_hours = hold(hour_firsts(kept, CARRY))
         new_users = hold(user_firsts(new_hours, CARRY).join(registry.select(*USER), USER, "left_anti"))
-        launched = kept.where(F.size("starts") > 0).select(*POSITION, *DIMS, "day", "starts").distinct()
-        launches = hold(start_hourly(launched, POSITION).join(tables.rows(spark, "launches").select(*POSITION), POSITION, "left_anti"))
 
-        # Reports move no first reports of other days, so stored hours of other days are not read.
+        # Reports have their copies and move first reports only on their own days, so rows of other days are not read.
         first_day, last_day = new_hours.agg(F.min("day"), F.max("day")).first()
-        same_days = tables.rows(spark, "hours").where(F.col("day").between(first_day, last_day))
-        old_hours = hold(TABLES["hours"].merged(same_days.join(new_hours, [*USER, "day"], "left_semi")))
+
+        def same_days(name: str) -> DataFrame:
+            return tables.rows(spark, name).where(F.col("day").between(first_day, last_day))
+
+        launched = kept.where(F.size("starts") > 0).select(*POSITION, *DIMS, "day", "starts").distinct()
+        launches = hold(start_hourly(launched, POSITION).join(same_days("launches").select(*POSITION), POSITION, "left_anti"))
+        old_hours = hold(TABLES["hours"].merged(same_days("hours").join(new_hours, [*USER, "day"], "left_semi")))
         old_users = TABLES["users"].merged(tables.rows(spark, "users").join(new_users, USER, "left_semi")).withColumn(
             "day", F.col("reg_date")).withColumn("hour", hour_text("report_time"))
         hours = hold(_moves(new_hours, old_hours, [*USER, "day", "hour"]))
